@@ -47,7 +47,7 @@ def accepted_pages(pages: DataFrame) -> DataFrame:
     (a page has a handful of attempts), so no key can be hot.
     """
     good = pages.where(good_attempt())
-    return first_by(good, PAGE_KEY, ["attempt", "fetched_at", "url"], ACCEPTED_COLUMNS)
+    return first_by(good, PAGE_KEY, ["attempt", "fetched_at", "url"], ACCEPTED_COLUMNS).select(*ACCEPTED_COLUMNS)
 
 
 def resource_pages(accepted: DataFrame, resource: str) -> DataFrame:
