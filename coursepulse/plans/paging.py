@@ -26,20 +26,21 @@ def retry_backlog(pages: DataFrame) -> DataFrame:
         *PAGE_KEY,
         "attempt",
         "status",
-        good_attempt().alias("good"),
-        ((F.col("status") == 200) & ~F.col("resource").isin(*HTML_RESOURCES) & ~F.coalesce(valid_json("body"), F.lit(False))).alias(
-            "bad_body"
-        ),
+        F.coalesce(good_attempt(), F.lit(False)).alias("good"),
+        (
+            (F.col("status") == 200)
+            & ~F.col("resource").isin(*HTML_RESOURCES)
+            & ~F.coalesce(valid_json("body"), F.lit(False))
+        ).alias("bad_body"),
     )
     agg = marked.groupBy(*PAGE_KEY).agg(
         F.count_distinct("attempt").alias("attempts"),
         F.bool_or("good").alias("ok"),
         F.max_by(F.struct("status", "bad_body"), "attempt").alias("_last"),
     )
-    limit = F.col("resource").cast("string")
     limit_expr = F.lit(DEFAULT_ATTEMPT_LIMIT)
     for res, n in ATTEMPT_LIMITS.items():
-        limit_expr = F.when(limit == res, F.lit(n)).otherwise(limit_expr)
+        limit_expr = F.when(F.col("resource") == res, F.lit(n)).otherwise(limit_expr)
     last_status = F.col("_last.status")
     retryable_activity = (last_status == 500) | F.coalesce(F.col("_last.bad_body"), F.lit(False))
     state = (
