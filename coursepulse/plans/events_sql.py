@@ -134,3 +134,20 @@ FROM hourly_loaded
 UNION ALL
 SELECT 'media_loaded', coalesce(max(created_at), TIMESTAMPTZ '2020-03-01 00:00:00+00') FROM media_loaded
 """
+
+HOURLY_MEDIA_STARTS_STREAM = MEDIA_STARTS_CTE + """
+SELECT date_trunc('hour', event_time) AS window_start, course_id,
+       max(event_time) AS event_time_utc_latest, count(*) AS event_count
+FROM starts WHERE course_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+# One row per event id; bad JSON, null events and rows without an id are left out.
+CALIPER_EVENT_DEDUP_STREAM = """
+SELECT event_id, event_time, ed_app, type, action, event FROM (
+    SELECT json_extract_string(event, '$.id') AS event_id, *,
+           row_number() OVER (PARTITION BY json_extract_string(event, '$.id') ORDER BY event_time, event, ed_app NULLS LAST, type NULLS LAST, action NULLS LAST) AS rn
+    FROM caliper_events
+    WHERE event IS NOT NULL AND json_valid(event) AND json_extract_string(event, '$.id') IS NOT NULL)
+WHERE rn = 1
+"""

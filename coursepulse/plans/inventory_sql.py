@@ -220,3 +220,49 @@ SECTION_KEY_DUPLICATES = """
 SELECT canvas_id, count(*) AS copies, count(DISTINCT sis_source_id) AS "values"
 FROM section_dim GROUP BY canvas_id HAVING count(*) >= 2
 """
+
+COURSE_CATALOG_LOAD = PUBLISH_CTE + """
+SELECT c.canvas_id, c.sis_id, c.name, c.account_id, c.term_id, c.created_at,
+       coalesce(k.carried_at, CASE WHEN n.canvas_id IS NOT NULL THEN p.published_at END) AS published_at,
+       c.workflow_state
+FROM cur c
+LEFT JOIN carried k ON k.canvas_id = c.canvas_id
+LEFT JOIN needing n ON n.canvas_id = c.canvas_id
+LEFT JOIN pub p ON p.canvas_id = c.canvas_id
+"""
+
+STAGE_COUNTS = PUBLISH_CTE + """
+, nrec AS (
+    SELECT unnest(json_extract(body, '$.data.course.enrollmentsConnection.nodes[*]')) AS n
+    FROM acc WHERE resource = 'enrollments' AND request_key IN (SELECT CAST(canvas_id AS VARCHAR) FROM cur)
+),
+urec AS (
+    SELECT request_key, unnest(json_extract(body, '$[*]')) AS r
+    FROM acc WHERE resource = 'activity'
+      AND request_key IN (SELECT CAST(canvas_id AS VARCHAR) FROM cur WHERE workflow_state = 'available')
+),
+urows AS (
+    SELECT CAST(request_key AS BIGINT) AS course_id,
+           CAST(try_strptime(json_extract_string(r, '$.date'), '%Y-%m-%d') AS DATE) AS date,
+           TRY_CAST(json_extract(r, '$.views') AS INTEGER) AS views,
+           TRY_CAST(json_extract(r, '$.participations') AS INTEGER) AS participations
+    FROM urec
+),
+dates AS (
+    SELECT c.canvas_id,
+           coalesce(k.carried_at, CASE WHEN n.canvas_id IS NOT NULL THEN p.published_at END) AS published_at
+    FROM cur c
+    LEFT JOIN carried k ON k.canvas_id = c.canvas_id
+    LEFT JOIN needing n ON n.canvas_id = c.canvas_id
+    LEFT JOIN pub p ON p.canvas_id = c.canvas_id
+)
+SELECT 'course_records' AS stage, count(*) AS rows FROM cflat
+UNION ALL SELECT 'course_records_with_students', count(*) FROM cflat WHERE total_students <> 0
+UNION ALL SELECT 'courses_retained', count(*) FROM cur
+UNION ALL SELECT 'enrollment_nodes', count(*) FROM nrec
+UNION ALL SELECT 'enrollments', count(DISTINCT TRY_CAST(json_extract_string(n, '$._id') AS BIGINT)) FROM nrec
+UNION ALL SELECT 'sections', count(DISTINCT TRY_CAST(json_extract_string(n, '$.section._id') AS BIGINT)) FROM nrec
+UNION ALL SELECT 'usage_records', count(*) FROM urows
+UNION ALL SELECT 'usage_rows', count(*) FROM (SELECT DISTINCT * FROM urows)
+UNION ALL SELECT 'courses_with_published_at', count(*) FROM dates WHERE published_at IS NOT NULL
+"""

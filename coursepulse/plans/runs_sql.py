@@ -67,3 +67,17 @@ SELECT g.resource, g.request_key, g.page_no, g.attempts, g.ok, l.last_status,
             ELSE 'retry' END AS state
 FROM g JOIN l USING (resource, request_key, page_no)
 """
+
+# The sample audited run: a catalog run with two sources, ids continuing the tables.
+RUN_AUDIT = """
+WITH j AS (SELECT coalesce(max(id), 0) + 1 AS job_run_id FROM job_history),
+     s AS (SELECT coalesce(max(id), 0) AS m FROM source_status)
+SELECT j.job_run_id, 'course_catalog' AS job_name,
+       TIMESTAMPTZ '2025-12-19 06:00:00+00' AS started_at, TIMESTAMPTZ '2025-12-19 06:42:10+00' AS finished_at,
+       s.m + 1 AS status_id, 'LMS_API' AS data_source_name, TIMESTAMPTZ '2025-12-19 06:42:10+00' AS data_updated_at
+FROM j, s
+UNION ALL
+SELECT j.job_run_id, 'course_catalog', TIMESTAMPTZ '2025-12-19 06:00:00+00', TIMESTAMPTZ '2025-12-19 06:42:10+00',
+       s.m + 2, 'LMS_WAREHOUSE', TIMESTAMPTZ '2025-12-18 06:12:45.123456+00'
+FROM j, s
+"""
