@@ -20,7 +20,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
@@ -110,11 +110,14 @@ class Store:
         group: str,
         tables: dict[str, DataFrame],
         check: Callable[[dict[str, DataFrame]], DataFrame] | None = None,
+        blocking: Callable[[], Column] | None = None,
     ) -> str:
         """Write every table of a group as a new snapshot, check it, then publish.
 
-        ``check`` receives the written tables and returns violation rows; any
-        row rejects the snapshot (it stays unpublished and invisible).
+        ``check`` receives the written tables and returns violation rows, which
+        are stored with the snapshot as ``_violations``. Rows matching
+        ``blocking`` (all rows when it is None) reject the snapshot: it stays
+        unpublished and readers keep the previous one.
         """
         sid = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         written = {}
@@ -123,7 +126,10 @@ class Store:
             df.write.mode("overwrite").parquet(p)
             written[name] = self.spark.read.schema(df.schema).parquet(p)
         if check is not None:
-            bad = check(written)
+            vpath = self._snapshot_path(group, sid, "_violations")
+            check(written).write.mode("overwrite").parquet(vpath)
+            found = self.spark.read.parquet(vpath)
+            bad = found if blocking is None else found.where(blocking())
             if not bad.isEmpty():
                 sample = [r.asDict() for r in bad.limit(20).collect()]
                 raise SnapshotRejected(f"{group} snapshot {sid} not published: {sample}")
@@ -134,6 +140,15 @@ class Store:
         entry.write.mode("append").parquet(self._log_path(group))
         return sid
 
+    def published_violations(self, group: str) -> DataFrame | None:
+        sid = self.published_id(group)
+        if sid is None:
+            return None
+        try:
+            return self.spark.read.parquet(self._snapshot_path(group, sid, "_violations"))
+        except AnalysisException:
+            return None
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV folder with a header line; nulls become empty fields."""

@@ -93,7 +93,7 @@ def run_course_catalog(store: Store, inputs, settings: Settings = DEFAULTS) -> D
     fresh = runs.warehouse_freshness(inputs.warehouse_meta)
     freshness = time_of(fresh, F.col("data_updated_at"))
     tables = build_inventory(inputs.api_pages, inputs.section_dim, prior, settings)
-    store.publish(INVENTORY_GROUP, tables, check=_inventory_check)
+    store.publish(INVENTORY_GROUP, tables, check=_inventory_check, blocking=_inventory_blocking)
     record_run(
         store,
         "course_catalog",
@@ -104,10 +104,16 @@ def run_course_catalog(store: Store, inputs, settings: Settings = DEFAULTS) -> D
 
 
 def _inventory_check(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rules a snapshot must pass. Warehouse SIS ids are not deduplicated by
-    design, so repeated section ids are reported elsewhere, not here."""
-    v = rp.built_table_violations(tables)
-    return v.where(~((F.col("table_name") == "course_section") & (F.col("rule") == "canvas_id:unique")))
+    return rp.built_table_violations(tables)
+
+
+def _inventory_blocking():
+    """Breaks that reject a snapshot: a null or repeated primary key. Sections
+    may repeat by design (the warehouse is not deduplicated), and length,
+    name-uniqueness and foreign-key breaks are stored with the snapshot for
+    review rather than dropping courses from it."""
+    key_rule = F.col("rule").isin("canvas_id:not_null", "canvas_id:unique", "course_id:not_null")
+    return key_rule & ~((F.col("table_name") == "course_section") & (F.col("rule") == "canvas_id:unique"))
 
 
 # ------------------------------------------------------------------- media
