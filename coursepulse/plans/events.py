@@ -33,6 +33,15 @@ def course_id_text(settings: Settings = DEFAULTS) -> Column:
     return F.get_json_object(F.col("event"), settings.course_id_path)
 
 
+def with_course_text(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the course id text as column ``_raw``, parsed once per row.
+
+    The one-element ``inline`` is a plan barrier: filters on ``_raw`` stay above
+    it, so the JSON is not parsed again for the filter and for the projection.
+    """
+    return events.select("*", F.inline(F.array(F.struct(course_id_text(settings).alias("_raw")))))
+
+
 def media_start_events(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Qualifying media starts with their course id; repeats kept.
 
@@ -40,31 +49,28 @@ def media_start_events(events: DataFrame, settings: Settings = DEFAULTS) -> Data
     after trimming white space; bad JSON, absent, null or malformed values drop
     the event.
     """
-    starts = events.where(start_filter(settings)).select(
+    raw = with_course_text(events.where(start_filter(settings)), settings)
+    starts = raw.select("event_time", padded_ascii_int("_raw").alias("course_id"), "event")
+    starts = starts.where(F.col("course_id").isNotNull())
+    return starts.select(
         "event_time",
-        padded_ascii_int(course_id_text(settings)).alias("course_id"),
+        "course_id",
         F.get_json_object(F.col("event"), EVENT_ACTOR_PATH).alias("actor"),
         "event",
     )
-    return starts.where(F.col("course_id").isNotNull())
 
 
 def media_start_rejects(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Media starts dropped only for their course id, with the reason."""
-    raw = course_id_text(settings)
-    parsed = padded_ascii_int(raw)
+    raw = with_course_text(events.where(start_filter(settings)), settings)
+    rejected = raw.where(padded_ascii_int("_raw").isNull())
     bad_json = F.col("event").isNull() | F.try_parse_json(F.col("event")).isNull()
     reason = (
         F.when(bad_json, F.lit("bad_json"))
-        .when(raw.isNull(), F.lit("missing"))
+        .when(F.col("_raw").isNull(), F.lit("missing"))
         .otherwise(F.lit("malformed"))
     )
-    rejected = events.where(start_filter(settings)).where(parsed.isNull())
-    return rejected.select(
-        "event_time",
-        reason.alias("reason"),
-        F.when(reason == "malformed", raw).alias("raw"),
-    )
+    return rejected.select("event_time", reason.alias("reason"), F.when(reason == "malformed", F.col("_raw")).alias("raw"))
 
 
 def bounded(starts: DataFrame, after: dt.datetime | Column | None, before: dt.datetime | Column | None) -> DataFrame:

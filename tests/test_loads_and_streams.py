@@ -83,7 +83,11 @@ def test_page_stream_restart_adds_nothing(spark, small, scratch):
     ingest.ingest_pages(spark, small, sink, ckpt, "api_pages.parquet")
     first = ingest.bronze_pages(spark, sink).count()
     ingest.ingest_pages(spark, small, sink, ckpt, "api_pages.parquet")
-    assert ingest.bronze_pages(spark, sink).count() == first == ep.accepted_pages(spark, small).count()
+    assert ingest.bronze_pages(spark, sink).count() == first
+    key = ["resource", "request_key", "page_no", "attempt", "body"]
+    streamed = sorted(map(tuple, ingest.bronze_pages(spark, sink).select(*key).collect()))
+    batch = sorted(map(tuple, ep.accepted_pages(spark, small).select(*key).collect()))
+    assert streamed == batch
     assert spark.read.parquet(f"{sink}/candidates").select("batch_id").distinct().count() == 1
 
 
