@@ -72,9 +72,11 @@ def media_start_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_media_starts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported in load order: latest start time, then course."""
     c = _ctx(spark, folder)
     cutoff = c.settings.as_of.replace(hour=0, minute=0, second=0, microsecond=0)
-    return ev.hourly_rollup(ev.bounded(c.starts(), c.settings.first_mark, cutoff))
+    rolled = ev.hourly_rollup(ev.bounded(c.starts(), c.settings.first_mark, cutoff))
+    return rolled.orderBy("event_time_utc_latest", "course_id")
 
 
 def hourly_media_starts_distinct_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,6 +319,16 @@ def course_engagement_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def term_course_counts(spark: SparkSession, folder: str) -> DataFrame:
+    c = _ctx(spark, folder)
+    acc = c.accepted()
+    return rp.term_course_counts(c.courses(acc), inv.course_records(acc, c.settings))
+
+
+def hourly_loaded_split_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.hourly_loaded_split_hours(_ctx(spark, folder).t.hourly_loaded)
+
+
 # ------------------------------------------------------------------ checks
 
 

@@ -249,3 +249,29 @@ def course_delete_cascade(snapshot: DataFrame, kept_terms) -> DataFrame:
     return removed.select(
         "canvas_id", "term_id", "account_id", F.lit("deleted").alias("action"), F.lit("term").alias("cause")
     )
+
+
+def term_course_counts(courses: DataFrame, records: DataFrame) -> DataFrame:
+    """Per term and state: retained courses, and their listed students.
+
+    Students are the listing's ``total_students`` of the record each course was
+    retained from (its last record with students).
+    """
+    last = records.where(F.col("total_students") != 0).groupBy("canvas_id").agg(
+        F.max_by("total_students", F.struct("key_seq", "page_no", "pos")).alias("students")
+    )
+    joined = courses.join(last, "canvas_id", "left")
+    return joined.groupBy("term_id", "workflow_state").agg(
+        F.count(F.lit(1)).alias("courses"), F.sum("students").cast("long").alias("students")
+    )
+
+
+def hourly_loaded_split_hours(hourly: DataFrame) -> DataFrame:
+    """Hours and courses loaded in more than one row: late events that arrived
+    after an earlier run had already loaded their hour add a second row."""
+    agg = hourly.groupBy("event_hour_utc", "course_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("event_count").cast("long").alias("event_count"),
+        F.max("event_time_utc_latest").alias("event_time_utc_latest"),
+    )
+    return agg.where(F.col("rows") > 1)

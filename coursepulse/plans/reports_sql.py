@@ -3,10 +3,18 @@ input tables registered as views under their names. Tests compare each report
 with its statement."""
 
 from coursepulse.plans.events_sql import MEDIA_STARTS_CTE
-from coursepulse.plans.inventory_sql import ACCEPTED_CTE, NODES_CTE, PUBLISH_CTE, USAGE_CTE
+from coursepulse.plans.inventory_sql import ACCEPTED_CTE, COURSES_CTE, NODES_CTE, PUBLISH_CTE, USAGE_CTE
 from coursepulse.plans.placements_sql import TOOLS_CTE
 
 _STARTS = MEDIA_STARTS_CTE.replace("WITH cand AS", ", cand AS")
+_COURSE_COUNTS_CTE = COURSES_CTE + """
+, last_students AS (
+    SELECT canvas_id, total_students AS students FROM (
+        SELECT *, row_number() OVER (PARTITION BY canvas_id ORDER BY key_seq DESC, page_no DESC, pos DESC) AS rn
+        FROM cflat WHERE total_students <> 0 AND canvas_id IS NOT NULL)
+    WHERE rn = 1
+)
+"""
 _TOOLS = TOOLS_CTE[len(ACCEPTED_CTE):]
 
 DAILY_ACTIVE_COURSES = USAGE_CTE + """
@@ -183,3 +191,15 @@ chain(request_key, page_no, next_url, depth, visited) AS (
 )
 SELECT request_key, page_no, CAST(depth AS INTEGER) AS depth FROM chain
 """
+
+TERM_COURSE_COUNTS = _COURSE_COUNTS_CTE + """
+SELECT c.term_id, c.workflow_state, count(*) AS courses, sum(l.students) AS students
+FROM cur c LEFT JOIN last_students l ON l.canvas_id = c.canvas_id
+GROUP BY 1, 2
+"""
+
+HOURLY_LOADED_SPLIT_HOURS = """
+SELECT event_hour_utc, course_id, count(*) AS rows, sum(event_count) AS event_count,
+       max(event_time_utc_latest) AS event_time_utc_latest
+FROM hourly_loaded GROUP BY 1, 2 HAVING count(*) > 1
+"""
