@@ -534,18 +534,18 @@ def last_job_runs(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------- jobs with output
 
 
-def _store(c: Context, purpose: str):
-    return loads.new_store(c.spark, scratch_path(c.spark, purpose), c.t)
+def _store(c: Context, purpose: str, tables=loads.RUN_TABLES, prior_course: bool = False):
+    return loads.new_store(c.spark, scratch_path(c.spark, purpose), c.t, tables, prior_course)
 
 
 def course_catalog_load(spark: SparkSession, folder: str) -> DataFrame:
     c = _ctx(spark, folder)
-    return loads.run_course_catalog(_store(c, "catalog"), c.t, c.settings)
+    return loads.run_course_catalog(_store(c, "catalog", prior_course=True), c.t, c.settings)
 
 
 def media_usage_load(spark: SparkSession, folder: str) -> DataFrame:
     c = _ctx(spark, folder)
-    return loads.run_media_usage(_store(c, "media"), c.t, c.settings)
+    return loads.run_media_usage(_store(c, "media", loads.MEDIA_TABLES), c.t, c.settings)
 
 
 def tool_placement_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -565,7 +565,7 @@ RESET_REQUEST = ("hourly_loaded", "media_loaded", "media_course_loaded", "lti_zo
 
 def reset_loaded_tables(spark: SparkSession, folder: str) -> DataFrame:
     c = _ctx(spark, folder)
-    return loads.reset_tables(_store(c, "reset"), RESET_REQUEST)
+    return loads.reset_tables(_store(c, "reset", loads.MEDIA_TABLES), RESET_REQUEST)
 
 
 # Parameters of the sample audited run: a catalog run and its two sources.

@@ -39,13 +39,19 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def bootstrap(store: Store, inputs) -> None:
-    """First use of a store: copy the loaded tables of an input folder into it,
-    and publish the previous course table as the inventory snapshot."""
-    for name in APPENDED_TABLES:
+# Tables each job needs in its store.
+RUN_TABLES = ("job_history", "source_status")
+MEDIA_TABLES = ("hourly_loaded", "media_loaded", "media_course_loaded", *RUN_TABLES)
+
+
+def bootstrap(store: Store, inputs, tables=tuple(APPENDED_TABLES), prior_course: bool = True) -> None:
+    """First use of a store: copy the named loaded tables of an input folder
+    into it and, for the inventory, publish the previous course table as the
+    current snapshot. Tables already in the store are left alone."""
+    for name in tables:
         if not store.exists(name):
             store.write(name, getattr(inputs, name))
-    if store.published_id(INVENTORY_GROUP) is None:
+    if prior_course and store.published_id(INVENTORY_GROUP) is None:
         store.publish(INVENTORY_GROUP, {"course": conform(inputs.course_snapshot, schemas.COURSE)})
 
 
@@ -63,10 +69,27 @@ def record_run(store: Store, job_name: str, started: dt.datetime, sources) -> Da
 # --------------------------------------------------------------- inventory
 
 
-def build_inventory(pages: DataFrame, section_dim: DataFrame, prior: DataFrame, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
-    """The six inventory tables from one set of accepted pages."""
+def build_inventory(
+    pages: DataFrame,
+    section_dim: DataFrame,
+    prior: DataFrame,
+    settings: Settings = DEFAULTS,
+    staging: str | None = None,
+) -> dict[str, DataFrame]:
+    """The six inventory tables from one set of accepted pages.
+
+    With ``staging`` (a folder on shared storage), the accepted pages are
+    written once, partitioned by resource, and every table reads only its
+    resource's files; the retained-course list, which five tables depend on, is
+    checkpointed. Without it the plan recomputes them per table.
+    """
     accepted = accepted_pages(pages)
+    if staging is not None:
+        accepted.write.mode("overwrite").partitionBy("resource").parquet(f"{staging}/accepted")
+        accepted = accepted.sparkSession.read.parquet(f"{staging}/accepted")
     courses = inv.current_courses(accepted, settings)
+    if staging is not None:
+        courses = courses.checkpoint(eager=True)
     nodes = inv.enrollment_nodes(accepted, courses)
     dates = inv.course_publish_dates(courses, prior, inv.latest_publish_event(accepted))
     return {
@@ -92,7 +115,8 @@ def run_course_catalog(store: Store, inputs, settings: Settings = DEFAULTS) -> D
         prior = store.spark.createDataFrame([], schemas.COURSE)
     fresh = runs.warehouse_freshness(inputs.warehouse_meta)
     freshness = time_of(fresh, F.col("data_updated_at"))
-    tables = build_inventory(inputs.api_pages, inputs.section_dim, prior, settings)
+    staging = f"{store.root}/_staging/{started:%Y%m%dT%H%M%S%f}"
+    tables = build_inventory(inputs.api_pages, inputs.section_dim, prior, settings, staging=staging)
     store.publish(INVENTORY_GROUP, tables, check=_inventory_check, blocking=_inventory_blocking)
     record_run(
         store,
@@ -222,7 +246,7 @@ def reset_tables(store: Store, names) -> DataFrame:
     return store.spark.createDataFrame(rows, "table_name string, emptied boolean, rows_before bigint")
 
 
-def new_store(spark: SparkSession, root: str, inputs) -> Store:
+def new_store(spark: SparkSession, root: str, inputs, tables=tuple(APPENDED_TABLES), prior_course: bool = True) -> Store:
     store = Store(spark, root)
-    bootstrap(store, inputs)
+    bootstrap(store, inputs, tables, prior_course)
     return store
