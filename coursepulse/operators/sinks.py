@@ -3,7 +3,8 @@ truncate and snapshot-publish semantics, plus CSV export.
 
 Layout under the store root::
 
-    <root>/<table>/                       appended tables (one folder each)
+    <root>/tables/<table>/<version>/       appended tables, one folder per version
+    <root>/_versions/<table>/              version log: the last row is current
     <root>/snapshots/<group>/<id>/<table>  a full replacement of a table group
     <root>/_published/<group>/             publish log: one row per published id
 
@@ -36,21 +37,46 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Current version per table as this store last read or wrote it.
+        self._known: dict[str, str] = {}
 
     # ----------------------------------------------------------- tables
+    # A table is a series of version folders; the version log names the
+    # current one. Replacing or emptying a table writes a new version, so no
+    # job deletes files, and readers of an older version are not disturbed.
+    def _versions_path(self, name: str) -> str:
+        return f"{self.root}/_versions/{name}"
+
+    def _current_version(self, name: str) -> str | None:
+        if name in self._known:
+            return self._known[name]
+        try:
+            log = self.spark.read.parquet(self._versions_path(name))
+        except AnalysisException:
+            return None
+        version = log.agg(F.max("version").alias("v")).first()["v"]
+        if version is not None:
+            self._known[name] = version
+        return version
+
+    def _new_version(self, name: str) -> str:
+        return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+    def _version_path(self, name: str, version: str) -> str:
+        return f"{self.root}/tables/{name}/{version}"
+
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        version = self._current_version(name)
+        if version is None:
+            raise FileNotFoundError(f"table {name} is not in the store")
+        return self._version_path(name, version)
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        return self._current_version(name) is not None
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         if self.exists(name):
@@ -58,13 +84,23 @@ class Store:
         return self.spark.createDataFrame([], schema)
 
     def write(self, name: str, df: DataFrame) -> None:
-        """Create or replace a table (never one that the plan of ``df`` reads)."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        """Create or replace a table as a new version."""
+        version = self._new_version(name)
+        df.write.mode("errorifexists").parquet(self._version_path(name, version))
+        entry = self.spark.createDataFrame(
+            [(name, version, dt.datetime.now(dt.timezone.utc))], "name string, version string, created_at timestamp"
+        )
+        entry.write.mode("append").parquet(self._versions_path(name))
+        self._known[name] = version
 
     def append(self, name: str, df: DataFrame, skip_empty: bool = True) -> bool:
-        """Append rows; an empty frame appends nothing. Returns whether rows were written."""
+        """Append rows to the current version; an empty frame appends nothing.
+        Returns whether rows were written."""
         if skip_empty and df.isEmpty():
             return False
+        if not self.exists(name):
+            self.write(name, df)
+            return True
         df.write.mode("append").parquet(self.path(name))
         return True
 
@@ -79,8 +115,9 @@ class Store:
         return new
 
     def truncate(self, name: str, schema: StructType) -> None:
-        """Leave the table empty with its schema; nothing cascades."""
-        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
+        """Leave the table empty with its schema (a new, empty version);
+        nothing cascades."""
+        self.write(name, self.spark.createDataFrame([], schema))
 
     # -------------------------------------------------------- snapshots
     def _log_path(self, group: str) -> str:
@@ -123,11 +160,11 @@ class Store:
         written = {}
         for name, df in tables.items():
             p = self._snapshot_path(group, sid, name)
-            df.write.mode("overwrite").parquet(p)
+            df.write.mode("errorifexists").parquet(p)
             written[name] = self.spark.read.schema(df.schema).parquet(p)
         if check is not None:
             vpath = self._snapshot_path(group, sid, "_violations")
-            check(written).write.mode("overwrite").parquet(vpath)
+            check(written).write.mode("errorifexists").parquet(vpath)
             found = self.spark.read.parquet(vpath)
             bad = found if blocking is None else found.where(blocking())
             if not bad.isEmpty():
@@ -151,5 +188,8 @@ class Store:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV folder with a header line; nulls become empty fields."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", '""').csv(path)
+    """CSV folder with a header line; nulls become empty fields. The folder
+    must not exist yet."""
+    df.write.mode("errorifexists").option("header", True).option("nullValue", "").option(
+        "emptyValue", '""'
+    ).csv(path)

@@ -85,7 +85,7 @@ def build_inventory(
     """
     accepted = accepted_pages(pages)
     if staging is not None:
-        accepted.write.mode("overwrite").partitionBy("resource").parquet(f"{staging}/accepted")
+        accepted.write.mode("errorifexists").partitionBy("resource").parquet(f"{staging}/accepted")
         accepted = accepted.sparkSession.read.parquet(f"{staging}/accepted")
     courses = inv.current_courses(accepted, settings)
     if staging is not None:
