@@ -1,4 +1,4 @@
-"""Table contracts as jobs that return the violating rows.
+"""Table rules as jobs that return the violating rows.
 
 Parquet keeps no keys or length limits, so the rules of the published tables
 are checked before publishing: column rules in one pass over the table, keys by
