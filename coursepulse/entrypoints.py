@@ -55,7 +55,7 @@ class Context:
     # placements
     def placement_inputs(self):
         acc = self.accepted()
-        courses = pl.course_tool_set(acc, self.settings)
+        courses = pl.tool_courses(acc, self.settings)
         tabs = pl.course_tabs(acc, courses)
         return acc, courses, tabs
 
@@ -308,7 +308,7 @@ def course_engagement_summary(spark: SparkSession, folder: str) -> DataFrame:
     acc = c.accepted()
     courses = c.courses(acc)
     nodes = c.nodes(acc, courses)
-    tool_courses = pl.course_tool_set(acc, c.settings)
+    tool_courses = pl.tool_courses(acc, c.settings)
     kept = pl.kept_tabs(pl.course_tabs(acc, tool_courses), tool_courses, c.t.tool_type)
     return rp.course_engagement_summary(
         courses,

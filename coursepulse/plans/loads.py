@@ -195,7 +195,7 @@ def run_media_usage(store: Store, inputs, settings: Settings = DEFAULTS) -> Data
 
 def build_placements(pages: DataFrame, tool_type: DataFrame, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
     accepted = accepted_pages(pages)
-    courses = pl.course_tool_set(accepted, settings)
+    courses = pl.tool_courses(accepted, settings)
     tabs = pl.course_tabs(accepted, courses)
     placed = pl.placement_tabs(tabs, courses, tool_type).checkpoint(eager=True)
     return {

@@ -20,19 +20,20 @@ from coursepulse.settings import DEFAULTS, MEETING_TIME_FORMAT, Settings
 from coursepulse.sources.landed import explode_records, resource_pages
 
 
-def course_tool_set(accepted: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Published courses of the configured terms in listing order, then extra
-    requested courses not already listed (extras skip the published test).
+# Listing order of a surveyed course: listed before extra, then where it was listed.
+COURSE_ORDER = ["_group", "_key_seq", "_page_no", "_pos"]
 
-    A course listed twice counts once, at its first position; ``course_order``
-    numbers the result from 1.
-    """
+
+def tool_courses(accepted: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Published courses of the configured terms, then extra requested courses
+    not already listed (extras skip the published test); one row per course at
+    its first position, with the order columns ``COURSE_ORDER``."""
     pages = resource_pages(accepted, "tool_courses")
     recs = explode_records(pages, ArrayType(schemas.TOOL_COURSE_RECORD)).select(
         "request_key",
-        "key_seq",
-        "page_no",
-        "pos",
+        F.col("key_seq").alias("_key_seq"),
+        F.col("page_no").alias("_page_no"),
+        F.col("pos").alias("_pos"),
         F.col("rec.id").alias("course_id"),
         F.col("rec.account_id").alias("account_id"),
         F.col("rec.name").alias("name"),
@@ -50,10 +51,13 @@ def course_tool_set(accepted: DataFrame, settings: Settings = DEFAULTS) -> DataF
         .join(listed.select("course_id"), "course_id", "left_anti")
         .withColumn("_group", F.lit(1))
     )
-    order = ["_group", "key_seq", "page_no", "pos"]
     both = listed.unionByName(extras)
-    first = first_by(both, ["course_id"], order, ["account_id", "name", *order])
-    numbered = sequence_ids(first, order, id_col="course_order", start=1)
+    return first_by(both, ["course_id"], COURSE_ORDER, ["account_id", "name", *COURSE_ORDER])
+
+
+def course_tool_set(accepted: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Surveyed courses numbered from 1 (``course_order``) in listing order."""
+    numbered = sequence_ids(tool_courses(accepted, settings), COURSE_ORDER, id_col="course_order", start=1)
     return numbered.select("course_id", "account_id", "name", F.col("course_order").cast("int").alias("course_order"))
 
 
@@ -89,8 +93,14 @@ def kept_tabs(tabs: DataFrame, courses: DataFrame, tool_type: DataFrame) -> Data
 
 
 def placement_tabs(tabs: DataFrame, courses: DataFrame, tool_type: DataFrame) -> DataFrame:
-    """Kept tabs numbered from 1 by course order, then page and tab position."""
-    return sequence_ids(kept_tabs(tabs, courses, tool_type), ["course_order", "page_no", "pos"], id_col="id", start=1)
+    """Kept tabs numbered from 1 by course order, then page and tab position.
+
+    ``courses`` come from :func:`tool_courses`; ordering by their listing key
+    gives the same ids as ordering by the dense course number, without
+    numbering the courses first.
+    """
+    order = [*COURSE_ORDER, "page_no", "pos"]
+    return sequence_ids(kept_tabs(tabs, courses, tool_type), order, id_col="id", start=1)
 
 
 def lti_placements(placed: DataFrame) -> DataFrame:

@@ -153,7 +153,7 @@ def test_tabs_meetings_and_dense_ids(spark, pages_df):
     ]
     tool_type = spark.createDataFrame([(25194, "Zoom", "Conferencing")], schemas.TOOL_TYPE)
     acc = accepted_pages(pages_df(rows))
-    courses = pl.course_tool_set(acc)
+    courses = pl.tool_courses(acc)
     tab_rows = pl.course_tabs(acc, courses)
     placed = pl.placement_tabs(tab_rows, courses, tool_type)
     got = sorted((r.id, r.course_id, r.placement_type_id) for r in pl.lti_placements(placed).collect())
