@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,18 @@ from pyspark.errors import AnalysisException
 from coursepulse.operators.checks import conform
 
 
+def run_concurrently(actions: Sequence[Callable[[], object]]) -> list:
+    """Run independent Spark actions as concurrent jobs from driver threads.
+
+    Each action is its own job; the scheduler shares executors among them, so
+    a group of small writes does not wait on each other. Errors propagate.
+    """
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(len(actions), 8)) as pool:
+        return [f.result() for f in [pool.submit(a) for a in actions]]
+
+
 class SnapshotRejected(RuntimeError):
     """Raised when a table group fails its checks; nothing is published."""
 
@@ -157,11 +170,9 @@ class Store:
         unpublished and readers keep the previous one.
         """
         sid = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        written = {}
-        for name, df in tables.items():
-            p = self._snapshot_path(group, sid, name)
-            df.write.mode("errorifexists").parquet(p)
-            written[name] = self.spark.read.schema(df.schema).parquet(p)
+        paths = {name: self._snapshot_path(group, sid, name) for name in tables}
+        run_concurrently([lambda df=df, p=paths[name]: df.write.mode("errorifexists").parquet(p) for name, df in tables.items()])
+        written = {name: self.spark.read.schema(df.schema).parquet(paths[name]) for name, df in tables.items()}
         if check is not None:
             vpath = self._snapshot_path(group, sid, "_violations")
             check(written).write.mode("errorifexists").parquet(vpath)

@@ -14,7 +14,7 @@ from coursepulse import schemas
 from coursepulse.operators.checks import conform, orphans
 from coursepulse.operators.ordering import sequence_ids
 from coursepulse.operators.scalars import max_long, max_time, time_of
-from coursepulse.operators.sinks import Store, write_csv
+from coursepulse.operators.sinks import Store, run_concurrently, write_csv
 from coursepulse.plans import events as ev
 from coursepulse.plans import inventory as inv
 from coursepulse.plans import media as md
@@ -48,9 +48,8 @@ def bootstrap(store: Store, inputs, tables=tuple(APPENDED_TABLES), prior_course:
     """First use of a store: copy the named loaded tables of an input folder
     into it and, for the inventory, publish the previous course table as the
     current snapshot. Tables already in the store are left alone."""
-    for name in tables:
-        if not store.exists(name):
-            store.write(name, getattr(inputs, name))
+    missing = [name for name in tables if not store.exists(name)]
+    run_concurrently([lambda n=name: store.write(n, getattr(inputs, n)) for name in missing])
     if prior_course and store.published_id(INVENTORY_GROUP) is None:
         store.publish(INVENTORY_GROUP, {"course": conform(inputs.course_snapshot, schemas.COURSE)})
 
