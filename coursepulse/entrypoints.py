@@ -243,8 +243,10 @@ def pending_enrollment_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Nine counts over one checkpoint of the accepted pages, so the raw
+    responses are scanned once rather than once per stage."""
     c = _ctx(spark, folder)
-    acc = c.accepted()
+    acc = c.accepted().checkpoint(eager=True)
     records = inv.course_records(acc, c.settings)
     courses = c.courses(acc)
     nodes = c.nodes(acc, courses)
@@ -304,9 +306,11 @@ def sections_missing_sis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def course_engagement_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Five facts per course from four resources: the accepted pages and the
+    course list are checkpointed once and shared by every branch."""
     c = _ctx(spark, folder)
-    acc = c.accepted()
-    courses = c.courses(acc)
+    acc = c.accepted().checkpoint(eager=True)
+    courses = c.courses(acc).checkpoint(eager=True)
     nodes = c.nodes(acc, courses)
     tool_courses = pl.tool_courses(acc, c.settings)
     kept = pl.kept_tabs(pl.course_tabs(acc, tool_courses), tool_courses, c.t.tool_type)
@@ -336,12 +340,14 @@ def course_column_violations(spark: SparkSession, folder: str) -> DataFrame:
     return rp.course_column_violations(_ctx(spark, folder).t.course_snapshot)
 
 
-def _built_tables(c: Context) -> dict[str, DataFrame]:
-    return loads.build_inventory(c.t.api_pages, c.t.section_dim, c.t.course_snapshot, c.settings)
-
-
 def built_table_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.built_table_violations(_built_tables(_ctx(spark, folder)))
+    """Checks of the six tables an inventory run would publish. The tables are
+    built once (accepted pages staged, tables checkpointed) and every rule
+    reads them, instead of each rule rebuilding its table."""
+    c = _ctx(spark, folder)
+    staging = scratch_path(c.spark, "inventory-staging")
+    tables = loads.build_inventory(c.t.api_pages, c.t.section_dim, c.t.course_snapshot, c.settings, staging=staging)
+    return rp.built_table_violations({name: df.checkpoint(eager=True) for name, df in tables.items()})
 
 
 def account_unique_violations(spark: SparkSession, folder: str) -> DataFrame:
