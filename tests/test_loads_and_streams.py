@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursepulse import schemas
-from coursepulse.operators.sinks import SnapshotRejected, Store
+from coursepulse.operators.sinks import SnapshotRejected
 from coursepulse.plans import loads
 from coursepulse.sources.tables import Tables
 from coursepulse.streaming import ingest
