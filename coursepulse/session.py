@@ -29,17 +29,23 @@ def shared_dir(spark: SparkSession) -> str:
     Used for reliable checkpoints and for tables written mid-job. The folder
     must be set by the cluster (or by a test); it is never invented here.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a remote (Connect) session: the server owns the context
+    if sc is not None and sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_KEY, None)
+    if not configured and sc is not None:
+        configured = sc.getConf().get(CHECKPOINT_KEY, None)
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder all executors share"
         )
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir()
+    if sc is not None:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
+    return configured
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
