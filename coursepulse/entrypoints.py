@@ -329,6 +329,13 @@ def term_course_counts(spark: SparkSession, folder: str) -> DataFrame:
     return rp.term_course_counts(c.courses(acc), inv.course_records(acc, c.settings))
 
 
+def daily_course_activity(spark: SparkSession, folder: str) -> DataFrame:
+    c = _ctx(spark, folder)
+    acc = c.accepted()
+    usage = inv.course_usage_table(inv.activity_rows(acc, c.courses(acc)))
+    return rp.daily_course_activity(usage, c.starts())
+
+
 def hourly_loaded_split_hours(spark: SparkSession, folder: str) -> DataFrame:
     return rp.hourly_loaded_split_hours(_ctx(spark, folder).t.hourly_loaded)
 

@@ -275,3 +275,24 @@ def hourly_loaded_split_hours(hourly: DataFrame) -> DataFrame:
         F.max("event_time_utc_latest").alias("event_time_utc_latest"),
     )
     return agg.where(F.col("rows") > 1)
+
+
+def daily_course_activity(usage: DataFrame, starts: DataFrame) -> DataFrame:
+    """Per course and day: LMS views and participations next to media starts.
+
+    Both sides are reduced to one row per (course, day) before the full outer
+    join, so the hot course's events never reach the join; a day present on
+    one side only gets zeros on the other.
+    """
+    lms = usage.groupBy("course_id", "date").agg(
+        F.sum("views").cast("long").alias("views"), F.sum("participations").cast("long").alias("participations")
+    )
+    media = starts.groupBy("course_id", F.to_date("event_time").alias("date")).agg(
+        F.count(F.lit(1)).alias("media_starts")
+    )
+    joined = lms.join(media, ["course_id", "date"], "full")
+    return joined.select(
+        "course_id",
+        "date",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("views", "participations", "media_starts")],
+    )

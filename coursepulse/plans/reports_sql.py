@@ -203,3 +203,16 @@ SELECT event_hour_utc, course_id, count(*) AS rows, sum(event_count) AS event_co
        max(event_time_utc_latest) AS event_time_utc_latest
 FROM hourly_loaded GROUP BY 1, 2 HAVING count(*) > 1
 """
+
+DAILY_COURSE_ACTIVITY = USAGE_CTE + _STARTS + """
+, u AS (SELECT DISTINCT * FROM urows),
+lms AS (SELECT course_id, date, sum(views) AS views, sum(participations) AS participations FROM u GROUP BY 1, 2),
+media AS (
+    SELECT course_id, CAST(timezone('UTC', event_time) AS DATE) AS date, count(*) AS media_starts
+    FROM starts WHERE course_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT coalesce(l.course_id, m.course_id) AS course_id, coalesce(l.date, m.date) AS date,
+       coalesce(l.views, 0) AS views, coalesce(l.participations, 0) AS participations,
+       coalesce(m.media_starts, 0) AS media_starts
+FROM lms l FULL OUTER JOIN media m ON l.course_id = m.course_id AND l.date = m.date
+"""
