@@ -118,3 +118,27 @@ def test_run_audit_ids_continue(spark, small):
     assert [(r.job_run_id, r.status_id, r.data_source_name) for r in got] == [
         (next_job, next_status, "LMS_API"), (next_job, next_status + 1, "LMS_WAREHOUSE")]
     assert got[0].data_updated_at == got[0].finished_at
+
+
+def test_dedup_across_micro_batches(spark, scratch):
+    from conftest import t
+
+    app = "https://media.campus.example.edu/caliper/info/app/VideoEdApp"
+
+    def ev(eid, when, action="Started"):
+        return (when, app, "MediaEvent", action, f'{{"id": "{eid}", "action": "{action}"}}')
+
+    first = [ev("a", t(2025, 9, 1, 5)), ev("a", t(2025, 9, 1, 4)), ev("b", t(2025, 9, 2))]
+    # a later copy of "a" and "b" (redelivered two days later), and a new id
+    second = [ev("a", t(2025, 9, 3)), ev("b", t(2025, 9, 2)), ev("c", t(2025, 9, 4)),
+              (t(2025, 9, 4), app, "MediaEvent", "Started", None)]
+    src = f"{scratch}/src"
+    spark.createDataFrame(first, schemas.CALIPER_EVENTS).coalesce(1).write.parquet(f"{src}/part=1")
+    spark.createDataFrame(second, schemas.CALIPER_EVENTS).coalesce(1).write.parquet(f"{src}/part=2")
+    sink, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    ingest.dedup_events(spark, f"{src}/part=*", sink, ckpt, "*.parquet", max_files=1)
+    out = {r.event_id: r.event_time for r in ingest.deduplicated_events(spark, sink).collect()}
+    assert out.keys() == {"a", "b", "c"}
+    assert out["a"].day == 1 and out["a"].hour == 4
+    assert spark.read.parquet(f"{sink}/events").select("batch_id").distinct().count() == 2
+    assert ingest.quarantined_events(spark, sink).count() == 1
