@@ -62,33 +62,56 @@ def url_course_ids(accepted: DataFrame) -> DataFrame:
     return pages.select("resource", "request_key", "page_no", url_course_id("url").alias("course_id"))
 
 
-def audit_page_chain(accepted: DataFrame, max_depth: int = 10_000) -> DataFrame:
-    """Audit pages reachable from page 1 of each course by next links.
-
-    Breadth-first over joins: each round moves every chain one link forward, so
-    the rounds equal the longest chain, not the number of pages. Each page has
-    at most one next link, so a frontier holds at most one page per course; a
-    page already reached ends its chain. The reached set is checkpointed each
-    round to keep the plan short.
+def audit_page_chain(accepted: DataFrame) -> DataFrame:
+    """Audit pages reachable from page 1 of each course by next links, with
+    their depth (page 1 is depth 1); a chain stops at a missing link or page,
+    or when a page repeats.
+
+    Pointer jumping, so the rounds grow with the logarithm of the longest
+    chain rather than its length (a large course may have a very long log):
+
+    * ``jump`` maps each page to the page ``2^k`` links ahead (null past the end);
+    * round k moves every reached page ``2^k`` links ahead and keeps, per page,
+      its smallest depth -- after round k all pages at depth up to ``2^(k+1)``
+      are known, each at its first occurrence;
+    * it stops when a round reaches no new page; ``jump`` then doubles itself.
+
+    Each round joins on (course, page) and is checkpointed to keep plans short.
+    A next link matching several pages of a course follows the lowest page.
     """
     pages = resource_pages(accepted, "audit").select(
         "request_key", "page_no", "url", next_link("link_header").alias("next_url")
     )
-    reached = pages.where(F.col("page_no") == 1).select("request_key", "page_no", "next_url", F.lit(1).alias("depth"))
-    reached = reached.checkpoint(eager=True)
-    frontier = reached
-    targets = pages.select("request_key", F.col("url").alias("next_url"), F.col("page_no").alias("to_page"))
-    depth = 1
-    while depth < max_depth:
-        step = frontier.where(F.col("next_url").isNotNull()).join(targets, ["request_key", "next_url"])
-        step = step.select("request_key", F.col("to_page").alias("page_no"))
-        new = step.join(reached.select("request_key", "page_no"), ["request_key", "page_no"], "left_anti")
-        new = new.join(pages.select("request_key", "page_no", "next_url"), ["request_key", "page_no"])
-        new = new.dropDuplicates(["request_key", "page_no"]).withColumn("depth", F.lit(depth + 1))
-        new = new.checkpoint(eager=True)
-        if new.isEmpty():
+    targets = pages.select("request_key", F.col("url").alias("next_url"), F.col("page_no").alias("_to"))
+    succ = (
+        pages.where(F.col("next_url").isNotNull())
+        .join(targets, ["request_key", "next_url"])
+        .groupBy("request_key", "page_no")
+        .agg(F.min("_to").alias("to"))
+    )
+    jump = pages.select("request_key", "page_no").join(succ, ["request_key", "page_no"], "left").checkpoint(eager=True)
+    reach = pages.where(F.col("page_no") == 1).select("request_key", "page_no", F.lit(1).alias("depth"))
+    reach = reach.groupBy("request_key", "page_no").agg(F.min("depth").alias("depth")).checkpoint(eager=True)
+    known = reach.count()
+    step = 1
+    while True:
+        moved = reach.join(jump, ["request_key", "page_no"]).where(F.col("to").isNotNull()).select(
+            "request_key", F.col("to").alias("page_no"), (F.col("depth") + F.lit(step)).alias("depth")
+        )
+        merged = (
+            reach.unionByName(moved)
+            .groupBy("request_key", "page_no")
+            .agg(F.min("depth").alias("depth"))
+            .checkpoint(eager=True)
+        )
+        now = merged.count()
+        reach = merged
+        if now == known:
             break
-        reached = reached.unionByName(new).checkpoint(eager=True)
-        frontier = new
-        depth += 1
-    return reached.select("request_key", "page_no", F.col("depth").cast("int").alias("depth"))
+        known = now
+        ahead = jump.select("request_key", F.col("page_no").alias("to"), F.col("to").alias("_next"))
+        jump = jump.join(ahead, ["request_key", "to"], "left").select(
+            "request_key", "page_no", F.col("_next").alias("to")
+        ).checkpoint(eager=True)
+        step *= 2
+    return reach.select("request_key", "page_no", F.col("depth").cast("int").alias("depth"))

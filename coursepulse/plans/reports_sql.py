@@ -188,6 +188,7 @@ chain(request_key, page_no, next_url, depth, visited) AS (
     SELECT a.request_key, a.page_no, a.next_url, c.depth + 1, list_append(c.visited, a.page_no)
     FROM chain c JOIN ap a ON a.request_key = c.request_key AND a.url = c.next_url
     WHERE NOT list_contains(c.visited, a.page_no)
+      AND a.page_no = (SELECT min(b.page_no) FROM ap b WHERE b.request_key = c.request_key AND b.url = c.next_url)
 )
 SELECT request_key, page_no, CAST(depth AS INTEGER) AS depth FROM chain
 """

@@ -159,3 +159,32 @@ def test_paging_progress_and_pending_requests(spark, pages_df):
     assert prog == {1: (1, "p1", False), 2: (2, "p2", True)}
     pending = sorted(tuple(r) for r in inv.pending_enrollment_requests(acc, inv.current_courses(acc)).collect())
     assert pending == [(1, "unfinished", "p1"), (3, "unstarted", None)]
+
+
+def test_audit_chain_matches_a_walk(spark, pages_df):
+    from coursepulse.plans.paging import audit_page_chain
+
+    def url(key, n):
+        return f"https://lms.example.test/audit/{key}?page={n}"
+
+    def link(key, n):
+        return None if n is None else f'<{url(key, n)}>; rel="next", <{url(key, 1)}>; rel="first"'
+
+    # Course "long": 1 -> 2 -> ... -> 37 (end); course "loop": 1 -> 2 -> 3 -> 2, and
+    # page 9 -> 3 off the chain; course "late": no page 1.
+    nexts = {("long", n): (n + 1 if n < 37 else None) for n in range(1, 38)}
+    nexts.update({("loop", 1): 2, ("loop", 2): 3, ("loop", 3): 2, ("loop", 9): 3})
+    nexts.update({("late", 2): 3, ("late", 3): None})
+    body = '{"events": []}'
+    rows = [page("audit", k, body, page_no=n, url=url(k, n), link=link(k, nx)) for (k, n), nx in nexts.items()]
+    got = {(r.request_key, r.page_no): r.depth for r in audit_page_chain(accepted_pages(pages_df(rows))).collect()}
+    expected = {}
+    for key in ("long", "loop", "late"):
+        if (key, 1) not in nexts:
+            continue
+        seen, cur, depth = set(), 1, 1
+        while cur is not None and cur not in seen and (key, cur) in nexts:
+            seen.add(cur)
+            expected[(key, cur)] = depth
+            cur, depth = nexts[(key, cur)], depth + 1
+    assert got == expected
