@@ -133,8 +133,31 @@ def course_column_violations(course: DataFrame) -> DataFrame:
     return checks.column_violations(course, ["canvas_id"], course_rules())
 
 
+INT32 = (-(2**31), 2**31 - 1)
+
+
+def _int32(*columns: str) -> list[checks.Rule]:
+    """Identifiers stored as 32-bit integers must fit them."""
+    return [checks.int_range(c, *INT32) for c in columns]
+
+
 def table_rules() -> dict[str, list[checks.Rule]]:
-    """Column rules of every published inventory table (keys and text lengths)."""
+    """Column rules of every published inventory table (keys, text lengths and
+    32-bit integer columns)."""
+    rules = _table_rules()
+    for name, cols in {
+        "term": ("canvas_id",),
+        "account": ("canvas_id",),
+        "course": ("canvas_id", "account_id", "term_id"),
+        "course_section": ("canvas_id",),
+        "enrollment": ("canvas_id", "course_id", "course_section_id"),
+        "canvas_course_usage": ("course_id",),
+    }.items():
+        rules[name] = rules[name] + _int32(*cols)
+    return rules
+
+
+def _table_rules() -> dict[str, list[checks.Rule]]:
     return {
         "term": [checks.not_null("canvas_id"), checks.not_null("name"), checks.max_length("name", 100)],
         "account": [

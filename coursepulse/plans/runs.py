@@ -65,7 +65,9 @@ def audit_rows(
     the status table in the order given. A source without a data time gets the
     finish time. Only the two maximum ids are brought to the driver.
     """
-    for _, t in sources:
+    for name, t in sources:
+        if name not in SOURCE_NAMES:
+            raise ValueError(f"unknown data source {name!r}; expected one of {SOURCE_NAMES}")
         if t is not None and (t.tzinfo is None or t.utcoffset() != dt.timedelta(0)):
             raise ValueError("source data times must be UTC-aware")
     ids = max_long(history, "id")

@@ -51,6 +51,8 @@ def test_failed_snapshot_keeps_the_previous_one(spark, small, scratch):
     expected = ep.course_catalog_load  # same rows as the job run from scratch
     assert course.count() == expected(spark, small).count()
     assert store.published_id(loads.INVENTORY_GROUP) != before
+    stored = store.published_violations(loads.INVENTORY_GROUP)
+    assert stored is not None and set(stored.columns) == {"table_name", "key_value", "rule"}
     again = loads.run_course_catalog(store, inputs)
     cols = course.columns
     assert sorted(map(tuple, again.select(*cols).collect()), key=str) == sorted(map(tuple, course.collect()), key=str)
