@@ -86,8 +86,11 @@ def hourly_media_starts_distinct_events(spark: SparkSession, folder: str) -> Dat
 
 
 def hourly_media_starts_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Appends the hourly rows after the stored mark to a store seeded with the
+    folder's loaded hourly table; returns the appended rows."""
     c = _ctx(spark, folder)
-    return loads.hourly_increment(c.t.caliper_events, c.t.hourly_loaded, c.settings)
+    store = _store(c, "hourly", ("hourly_loaded",))
+    return loads.load_hourly(store, c.t.caliper_events, c.settings)
 
 
 def media_start_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -457,16 +460,22 @@ def approx_media_duration_quantiles(spark: SparkSession, folder: str) -> DataFra
 
 
 def media_catalog_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserts newly listed media into a store seeded with the folder's loaded
+    media; returns the inserted rows."""
     c = _ctx(spark, folder)
-    loaded = c.t.media_loaded
-    mark = max_time(loaded, "created_at", c.settings.first_mark)
-    return md.catalog_increment(_objects(c), loaded, mark)
+    store = _store(c, "media-catalog", ("media_loaded",))
+    return loads.load_media_catalog(store, _objects(c), loads.media_mark(store, c.settings))
 
 
 def media_course_links_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserts new media, then their new course links, into a store seeded with
+    the folder's loaded tables; returns the inserted links."""
     c = _ctx(spark, folder)
-    mark = max_time(c.t.media_loaded, "created_at", c.settings.first_mark)
-    return md.links_increment(_objects(c), c.t.media_course_loaded, mark, c.settings)
+    store = _store(c, "media-links", ("media_loaded", "media_course_loaded"))
+    objects = _objects(c)
+    mark = loads.media_mark(store, c.settings)
+    loads.load_media_catalog(store, objects, mark)
+    return loads.load_media_links(store, objects, mark, c.settings)
 
 
 # -------------------------------------------------------------- placements

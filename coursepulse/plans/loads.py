@@ -158,32 +158,54 @@ def hourly_increment(events: DataFrame, hourly: DataFrame, settings: Settings =
     return ev.hourly_rollup(starts)
 
 
+def load_hourly(store: Store, events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Append hourly rows after the stored (exclusive) mark with fresh ids
+    continuing the table; an empty increment appends nothing. Returns the
+    appended rows without their ids."""
+    hourly = store.read("hourly_loaded", schemas.HOURLY_LOADED)
+    rows = hourly_increment(events, hourly, settings).checkpoint(eager=True)
+    if rows.isEmpty():
+        return rows
+    next_id = max_long(hourly, "id") + 1
+    with_ids = sequence_ids(rows, ["event_time_utc_latest", "course_id", "event_hour_utc"], "id", next_id)
+    store.append("hourly_loaded", conform(with_ids, schemas.HOURLY_LOADED))
+    return rows
+
+
+def media_mark(store: Store, settings: Settings = DEFAULTS):
+    """The inclusive media mark, read before this run inserts anything."""
+    return max_time(store.read("media_loaded", schemas.MEDIA_LOADED), "created_at", settings.first_mark)
+
+
+def load_media_catalog(store: Store, objects: DataFrame, mark) -> DataFrame:
+    """Insert media listed at or after the mark whose id is not loaded yet;
+    existing rows are never changed. Returns the inserted rows."""
+    media = store.read("media_loaded", schemas.MEDIA_LOADED)
+    return store.insert_if_absent("media_loaded", md.catalog_increment(objects, media, mark), ["id"], schemas.MEDIA_LOADED)
+
+
+def load_media_links(store: Store, objects: DataFrame, mark, settings: Settings = DEFAULTS) -> DataFrame:
+    """Insert course links of media listed at or after the mark that are not
+    loaded yet. Run after :func:`load_media_catalog`, so every linked medium
+    is in the media table. Returns the inserted rows."""
+    links = store.read("media_course_loaded", schemas.MEDIA_COURSE_LOADED)
+    new_links = md.links_increment(objects, links, mark, settings)
+    return store.insert_if_absent("media_course_loaded", new_links, md.LINK_KEY, schemas.MEDIA_COURSE_LOADED)
+
+
 def run_media_usage(store: Store, inputs, settings: Settings = DEFAULTS) -> DataFrame:
-    """Append new hourly rows with fresh ids, then insert new media and links.
+    """Append new hourly rows with fresh ids, then insert newly listed media and
+    their course links, then record the run.
 
     Increments are computed against the store's tables and materialised before
     being appended, so a rerun with the same ``as_of`` adds nothing.
     """
     started = _now()
-    spark = store.spark
-    hourly = store.read("hourly_loaded", schemas.HOURLY_LOADED)
-    rows = hourly_increment(inputs.caliper_events, hourly, settings).checkpoint(eager=True)
-    appended = spark.createDataFrame([], rows.schema)
-    if not rows.isEmpty():
-        next_id = max_long(hourly, "id") + 1
-        with_ids = sequence_ids(rows, ["event_time_utc_latest", "course_id", "event_hour_utc"], "id", next_id)
-        with_ids = conform(with_ids, schemas.HOURLY_LOADED)
-        store.append("hourly_loaded", with_ids)
-        appended = rows
-    accepted = accepted_pages(inputs.api_pages)
-    objects = md.media_objects(accepted)
-    media = store.read("media_loaded", schemas.MEDIA_LOADED)
-    media_mark = max_time(media, "created_at", settings.first_mark)
-    new_media = md.catalog_increment(objects, media, media_mark)
-    store.insert_if_absent("media_loaded", new_media, ["id"], schemas.MEDIA_LOADED)
-    links = store.read("media_course_loaded", schemas.MEDIA_COURSE_LOADED)
-    new_links = md.links_increment(objects, links, media_mark, settings)
-    store.insert_if_absent("media_course_loaded", new_links, md.LINK_KEY, schemas.MEDIA_COURSE_LOADED)
+    appended = load_hourly(store, inputs.caliper_events, settings)
+    objects = md.media_objects(accepted_pages(inputs.api_pages))
+    mark = media_mark(store, settings)
+    load_media_catalog(store, objects, mark)
+    load_media_links(store, objects, mark, settings)
     latest_event = max_time(inputs.caliper_events, "event_time")
     record_run(store, "media_usage", started, [("EVENT_STORE", latest_event), ("MEDIA_API", None)])
     return appended

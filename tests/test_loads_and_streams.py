@@ -144,3 +144,23 @@ def test_dedup_across_micro_batches(spark, scratch):
     assert out["a"].day == 1 and out["a"].hour == 4
     assert spark.read.parquet(f"{sink}/events").select("batch_id").distinct().count() == 2
     assert ingest.quarantined_events(spark, sink).count() == 1
+
+
+def test_incremental_steps_insert_and_rerun_adds_nothing(spark, small, scratch):
+    from coursepulse.plans import media as md
+    from coursepulse.sources.landed import accepted_pages
+
+    inputs = Tables(spark, small)
+    store = loads.new_store(spark, f"{scratch}/store", inputs, loads.MEDIA_TABLES, False)
+    objects = md.media_objects(accepted_pages(inputs.api_pages))
+    mark = loads.media_mark(store)
+    media = loads.load_media_catalog(store, objects, mark)
+    links = loads.load_media_links(store, objects, mark)
+    loaded_ids = store.read("media_loaded").select(F.col("id").alias("media_id"))
+    assert links.join(loaded_ids, "media_id", "left_anti").count() == 0
+    assert store.read("media_loaded").count() == inputs.media_loaded.count() + media.count()
+    assert loads.load_media_catalog(store, objects, loads.media_mark(store)).count() == 0
+    assert loads.load_media_links(store, objects, mark).count() == 0
+    hourly = loads.load_hourly(store, inputs.caliper_events)
+    assert hourly.count() > 0
+    assert loads.load_hourly(store, inputs.caliper_events).count() == 0
