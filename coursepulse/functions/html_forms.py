@@ -13,6 +13,7 @@ from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 FORM_FIELDS_SCHEMA = "request_key string, action string, name string, value string"
 
@@ -71,5 +72,10 @@ def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def launch_form_fields(pages: DataFrame) -> DataFrame:
-    """One row per (request_key, input name) of each page's first form."""
-    return pages.select("request_key", "body").mapInPandas(_rows, FORM_FIELDS_SCHEMA)
+    """One row per (request_key, input name) of each page's first form.
+
+    Pages without a form tag give no rows, so they are dropped by a JVM-side
+    test before any page reaches Python.
+    """
+    with_form = pages.where(F.lower(F.col("body")).contains("<form"))
+    return with_form.select("request_key", "body").mapInPandas(_rows, FORM_FIELDS_SCHEMA)
