@@ -65,3 +65,44 @@ def test_conform_and_cascades(spark):
     remap = spark.createDataFrame([(10, 11)], "old_key long, new_key long")
     moved = {r.canvas_id: r.term_id for r in checks.cascade_update(courses, "term_id", remap).collect()}
     assert moved == {1: 11, 2: 20, 3: None}
+
+
+def test_course_delete_cascade_by_brute_force(spark):
+    from conftest import t
+
+    rows = [(1, None, "a", 10, 5201, None, None, "available"),
+            (2, None, "b", 10, 4999, None, None, "available"),
+            (3, None, "c", 11, 4999, None, None, "deleted"),
+            (4, None, "d", 11, 5204, t(2025, 1, 1), None, "completed")]
+    snap = spark.createDataFrame(rows, schemas.COURSE)
+    kept_terms = (5201, 5202, 5203, 5204)
+    got = sorted(tuple(r) for r in rp.course_delete_cascade(snap, kept_terms).collect())
+    expected = sorted((r[0], r[4], r[3], "deleted", "term") for r in rows if r[4] not in kept_terms)
+    assert got == expected
+
+
+def test_built_table_violations_on_small_tables(spark):
+    term = spark.createDataFrame([(5201, "T", 1, None, None), (5201, "T", 1, None, None)], schemas.TERM)
+    account = spark.createDataFrame([(10, "Dept", None), (11, "Dept", None)], schemas.ACCOUNT)
+    course = spark.createDataFrame(
+        [(1, None, "x" * 300, 10, 5201, None, None, "available"), (2, None, "ok", 99, 5299, None, None, "odd")],
+        schemas.COURSE,
+    )
+    section = spark.createDataFrame([(900, "s", None)], schemas.COURSE_SECTION)
+    enrollment = spark.createDataFrame([(5, 3, 901, 7, "active", "StudentEnrollment")], schemas.ENROLLMENT)
+    usage = spark.createDataFrame([(1, None, 1, 1), (8, None, 1, 1)], schemas.COURSE_USAGE)
+    tables = {"term": term, "account": account, "course": course, "course_section": section,
+              "enrollment": enrollment, "canvas_course_usage": usage}
+    got = sorted(tuple(r) for r in rp.built_table_violations(tables).collect())
+    assert got == sorted([
+        ("term", "5201", "canvas_id:unique"),
+        ("term", "T", "name:unique"),
+        ("account", "Dept", "name:unique"),
+        ("course", "1", "name:length"),
+        ("course", "2", "workflow_state:allowed"),
+        ("course", "2", "term_id:foreign_key"),
+        ("course", "2", "account_id:foreign_key"),
+        ("enrollment", "5", "course_id:foreign_key"),
+        ("enrollment", "5", "course_section_id:foreign_key"),
+        ("canvas_course_usage", "8", "course_id:foreign_key"),
+    ])
