@@ -106,3 +106,14 @@ def test_built_table_violations_on_small_tables(spark):
         ("enrollment", "5", "course_section_id:foreign_key"),
         ("canvas_course_usage", "8", "course_id:foreign_key"),
     ])
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch):
+    import os
+
+    from coursepulse.__main__ import job_names, main
+
+    assert "hourly_media_starts" in job_names() and "Context" not in job_names()
+    out = f"{scratch}/hourly"
+    assert main(["hourly_media_starts", os.path.join(data_root, "sf0.001"), out], spark=spark) == 0
+    assert spark.read.parquet(out).count() > 0
