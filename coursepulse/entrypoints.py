@@ -75,14 +75,16 @@ def hourly_media_starts(spark: SparkSession, folder: str) -> DataFrame:
     """Exported in load order: latest start time, then course."""
     c = _ctx(spark, folder)
     cutoff = c.settings.as_of.replace(hour=0, minute=0, second=0, microsecond=0)
-    rolled = ev.hourly_rollup(ev.bounded(c.starts(), c.settings.first_mark, cutoff))
+    events = ev.bounded(c.t.caliper_events, c.settings.first_mark, cutoff)
+    rolled = ev.hourly_rollup(ev.media_start_events(events, c.settings))
     return rolled.orderBy("event_time_utc_latest", "course_id")
 
 
 def hourly_media_starts_distinct_events(spark: SparkSession, folder: str) -> DataFrame:
     c = _ctx(spark, folder)
     cutoff = c.settings.as_of.replace(hour=0, minute=0, second=0, microsecond=0)
-    return ev.hourly_rollup_distinct_events(ev.bounded(c.starts(), c.settings.first_mark, cutoff))
+    events = ev.bounded(c.t.caliper_events, c.settings.first_mark, cutoff)
+    return ev.hourly_rollup_distinct_events(ev.media_start_events(events, c.settings))
 
 
 def hourly_media_starts_incremental(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,12 +74,25 @@ def media_start_rejects(events: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
 
 def bounded(starts: DataFrame, after: dt.datetime | Column | None, before: dt.datetime | Column | None) -> DataFrame:
-    """Starts strictly after ``after`` and strictly before ``before``."""
+    """Rows strictly after ``after`` and strictly before ``before``.
+
+    The time predicates reach the Parquet scan. When the table carries an
+    ``event_date`` partition column (an event log laid out by day), matching
+    date predicates are added so whole partitions are pruned -- an incremental
+    run then reads only the days after its mark.
+    """
     cond = F.lit(True)
+    partitioned = "event_date" in starts.columns
     if after is not None:
-        cond = cond & (F.col("event_time") > (after if isinstance(after, Column) else F.lit(after)))
+        lo = after if isinstance(after, Column) else F.lit(after)
+        cond = cond & (F.col("event_time") > lo)
+        if partitioned:
+            cond = cond & (F.col("event_date") >= F.to_date(lo))
     if before is not None:
-        cond = cond & (F.col("event_time") < (before if isinstance(before, Column) else F.lit(before)))
+        hi = before if isinstance(before, Column) else F.lit(before)
+        cond = cond & (F.col("event_time") < hi)
+        if partitioned:
+            cond = cond & (F.col("event_date") <= F.to_date(hi))
     return starts.where(cond)
 
 

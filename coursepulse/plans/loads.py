@@ -154,7 +154,7 @@ def hourly_increment(events: DataFrame, hourly: DataFrame, settings: Settings =
     """Hourly rows strictly after the stored mark and before the as_of day."""
     mark = max_time(hourly, "event_time_utc_latest", settings.first_mark)
     cutoff = settings.as_of.astimezone(dt.timezone.utc).replace(hour=0, minute=0, second=0, microsecond=0)
-    starts = ev.bounded(ev.media_start_events(events, settings), mark, cutoff)
+    starts = ev.media_start_events(ev.bounded(events, mark, cutoff), settings)
     return ev.hourly_rollup(starts)
 
 

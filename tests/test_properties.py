@@ -58,3 +58,18 @@ def test_runs_split_at_midnight_equal_one_run(spark, data_root, scratch):
     ids = split.read("hourly_loaded").select("id")
     assert ids.count() == ids.distinct().count()
     assert split.read("hourly_loaded").agg(F.count("*")).first()[0] > t.hourly_loaded.count()
+
+
+def test_date_partitioned_events_are_pruned(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    events = spark.read.parquet(f"{src}/caliper_events.parquet")
+    events.withColumn("event_date", F.to_date("event_time")).write.partitionBy("event_date").parquet(
+        f"{scratch}/caliper_events.parquet"
+    )
+    spark.read.parquet(f"{src}/hourly_loaded.parquet").write.parquet(f"{scratch}/hourly_loaded.parquet")
+    laid_out = Tables(spark, scratch)
+    plain = Tables(spark, src)
+    pruned = loads.hourly_increment(laid_out.caliper_events, laid_out.hourly_loaded)
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date" in plan.split("PartitionFilters")[1][:200]
+    assert rows(pruned) == rows(loads.hourly_increment(plain.caliper_events, plain.hourly_loaded))
