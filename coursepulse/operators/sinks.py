@@ -22,7 +22,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
@@ -164,14 +164,27 @@ class Store:
     ) -> str:
         """Write every table of a group as a new snapshot, check it, then publish.
 
-        ``check`` receives the written tables and returns violation rows, which
+        The snapshot also holds ``_row_counts`` (rows per table). ``check`` receives the written tables and returns violation rows, which
         are stored with the snapshot as ``_violations``. Rows matching
         ``blocking`` (all rows when it is None) reject the snapshot: it stays
         unpublished and readers keep the previous one.
         """
         sid = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         paths = {name: self._snapshot_path(group, sid, name) for name in tables}
-        run_concurrently([lambda df=df, p=paths[name]: df.write.mode("errorifexists").parquet(p) for name, df in tables.items()])
+        # Row counts are observed while each table is written: no extra pass.
+        observed = {name: Observation(f"{name}_rows") for name in tables}
+        run_concurrently(
+            [
+                lambda df=df.observe(observed[name], F.count(F.lit(1)).alias("rows")), p=paths[name]: df.write.mode(
+                    "errorifexists"
+                ).parquet(p)
+                for name, df in tables.items()
+            ]
+        )
+        counts = [(name, int(observed[name].get["rows"])) for name in tables]
+        self.spark.createDataFrame(counts, "table_name string, rows bigint").write.mode("errorifexists").parquet(
+            self._snapshot_path(group, sid, "_row_counts")
+        )
         written = {name: self.spark.read.schema(df.schema).parquet(paths[name]) for name, df in tables.items()}
         if check is not None:
             vpath = self._snapshot_path(group, sid, "_violations")
@@ -188,6 +201,10 @@ class Store:
         entry.write.mode("append").parquet(self._log_path(group))
         return sid
 
+    def published_row_counts(self, group: str) -> DataFrame | None:
+        """Row count of each table of the published snapshot."""
+        return self.read_published(group, "_row_counts")
+
     def published_violations(self, group: str) -> DataFrame | None:
         sid = self.published_id(group)
         if sid is None:

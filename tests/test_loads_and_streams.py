@@ -53,6 +53,8 @@ def test_failed_snapshot_keeps_the_previous_one(spark, small, scratch):
     assert store.published_id(loads.INVENTORY_GROUP) != before
     stored = store.published_violations(loads.INVENTORY_GROUP)
     assert stored is not None and set(stored.columns) == {"table_name", "key_value", "rule"}
+    counts = {r.table_name: r.rows for r in store.published_row_counts(loads.INVENTORY_GROUP).collect()}
+    assert counts["course"] == course.count() and len(counts) == 6
     again = loads.run_course_catalog(store, inputs)
     cols = course.columns
     assert sorted(map(tuple, again.select(*cols).collect()), key=str) == sorted(map(tuple, course.collect()), key=str)
