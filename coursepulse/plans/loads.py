@@ -143,8 +143,8 @@ def _inventory_blocking():
 
 
 def load_marks(hourly: DataFrame, media: DataFrame, first_mark: dt.datetime) -> DataFrame:
-    h = hourly.agg(md.high_water_mark(hourly, "event_time_utc_latest", first_mark).alias("mark"))
-    m = media.agg(md.high_water_mark(media, "created_at", first_mark).alias("mark"))
+    h = hourly.agg(md.high_water_mark("event_time_utc_latest", first_mark).alias("mark"))
+    m = media.agg(md.high_water_mark("created_at", first_mark).alias("mark"))
     return h.select(F.lit("hourly_loaded").alias("target"), "mark").unionByName(
         m.select(F.lit("media_loaded").alias("target"), "mark")
     )

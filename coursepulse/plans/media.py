@@ -140,8 +140,8 @@ def duration_quantiles(entries: DataFrame, links: DataFrame, accuracy: int = 100
 # --------------------------------------------------------------- incremental
 
 
-def high_water_mark(table: DataFrame, column: str, default: dt.datetime) -> Column:
-    """Maximum of a time column, or ``default`` for an empty table (as one row)."""
+def high_water_mark(column: str, default: dt.datetime) -> Column:
+    """Aggregate: maximum of a time column, or ``default`` for an empty table."""
     return F.coalesce(F.max(column), F.lit(default))
 
 
