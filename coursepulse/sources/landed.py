@@ -34,7 +34,7 @@ HTML_RESOURCES = ("launch_page",)
 
 def good_attempt(pages: DataFrame | None = None) -> Column:
     """A landed attempt is good when it returned 200 with a usable body:
-    parseable JSON, or any body for HTML resources."""
+    a parseable JSON object or array, or any body for HTML resources."""
     html = F.col("resource").isin(*HTML_RESOURCES)
     return (F.col("status") == 200) & F.col("body").isNotNull() & (html | valid_json("body"))
 

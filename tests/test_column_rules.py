@@ -76,3 +76,9 @@ def test_next_link(spark, headers):
         nxt = [u for u, r in h if r in ('rel="next"', "rel=next")]
         expected.append(nxt[0] if nxt else None)
     assert run(spark, values, C.next_link) == expected
+
+
+def test_valid_json_bodies(spark):
+    # made-up bodies: complete, truncated and bare-scalar documents
+    bodies = ['{"a": [1, {"b": 2}]}', "[]", "[1, 2", '{"a": ', "", "null", "3", None]
+    assert run(spark, bodies, C.valid_json) == [True, True, False, False, False, False, False, False]
