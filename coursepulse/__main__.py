@@ -13,11 +13,14 @@ The output folder must not exist yet.
 from __future__ import annotations
 
 import argparse
+import dataclasses
+import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
 
 from coursepulse import entrypoints
+from coursepulse.settings import DEFAULTS, Settings
 
 
 def job_names() -> list[str]:
@@ -29,15 +32,37 @@ def job_names() -> list[str]:
     )
 
 
+def _terms(text: str | None, default: tuple[int, ...]) -> tuple[int, ...]:
+    return default if not text else tuple(int(t) for t in text.split(","))
+
+
+def run_settings(args: argparse.Namespace) -> Settings:
+    """Deployment settings for one run; ``as_of`` defaults to now."""
+    if args.as_of:
+        as_of = dt.datetime.fromisoformat(args.as_of)
+        as_of = as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)
+    else:
+        as_of = dt.datetime.now(dt.timezone.utc)
+    return dataclasses.replace(
+        DEFAULTS,
+        as_of=as_of.astimezone(dt.timezone.utc),
+        inventory_terms=_terms(args.inventory_terms, DEFAULTS.inventory_terms),
+        placement_terms=_terms(args.placement_terms, DEFAULTS.placement_terms),
+    )
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = argparse.ArgumentParser(prog="coursepulse", description="Run one coursepulse job.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("folder", help="folder holding <table>.parquet for every input table")
     parser.add_argument("output", help="new folder for the result")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    parser.add_argument("--as-of", help="run time (ISO 8601, UTC if no offset); default: now")
+    parser.add_argument("--inventory-terms", help="comma-separated term ids of the course inventory")
+    parser.add_argument("--placement-terms", help="comma-separated term ids whose published courses are surveyed")
     args = parser.parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"coursepulse-{args.job}").getOrCreate()
-    df = getattr(entrypoints, args.job)(spark, args.folder)
+    df = getattr(entrypoints, args.job)(spark, args.folder, run_settings(args))
     writer = df.write.mode("errorifexists")
     if args.format == "csv":
         writer.option("header", True).csv(args.output)

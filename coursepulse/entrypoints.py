@@ -1,4 +1,5 @@
-"""One function per job, each taking ``(spark, folder)``: the folder holds the
+"""One function per job, each taking ``(spark, folder)`` and optionally
+``settings`` (defaults in ``coursepulse.settings``): the folder holds the
 input tables as ``<name>.parquet``. Jobs that write (loads, streams, resets,
 exports) write under a new folder inside the session's shared checkpoint
 folder (``spark.checkpoint.dir``) and return what they wrote.
@@ -60,48 +61,48 @@ class Context:
         return acc, courses, tabs
 
 
-def _ctx(spark, folder) -> Context:
-    return Context(spark, folder)
+def _ctx(spark, folder, settings: Settings = DEFAULTS) -> Context:
+    return Context(spark, folder, settings)
 
 
 # ------------------------------------------------------------ media starts
 
 
-def media_start_events(spark: SparkSession, folder: str) -> DataFrame:
-    return _ctx(spark, folder).starts().select("event_time", "course_id", "actor")
+def media_start_events(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return _ctx(spark, folder, settings).starts().select("event_time", "course_id", "actor")
 
 
-def hourly_media_starts(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_media_starts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Exported in load order: latest start time, then course."""
-    c = _ctx(spark, folder)
+    c = _ctx(spark, folder, settings)
     cutoff = c.settings.as_of.replace(hour=0, minute=0, second=0, microsecond=0)
     events = ev.bounded(c.t.caliper_events, c.settings.first_mark, cutoff)
     rolled = ev.hourly_rollup(ev.media_start_events(events, c.settings))
     return rolled.orderBy("event_time_utc_latest", "course_id")
 
 
-def hourly_media_starts_distinct_events(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def hourly_media_starts_distinct_events(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     cutoff = c.settings.as_of.replace(hour=0, minute=0, second=0, microsecond=0)
     events = ev.bounded(c.t.caliper_events, c.settings.first_mark, cutoff)
     return ev.hourly_rollup_distinct_events(ev.media_start_events(events, c.settings))
 
 
-def hourly_media_starts_incremental(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_media_starts_incremental(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Appends the hourly rows after the stored mark to a store seeded with the
     folder's loaded hourly table; returns the appended rows."""
-    c = _ctx(spark, folder)
+    c = _ctx(spark, folder, settings)
     store = _store(c, "hourly", ("hourly_loaded",))
     return loads.load_hourly(store, c.t.caliper_events, c.settings)
 
 
-def media_start_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def media_start_rejects(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     return ev.media_start_rejects(c.t.caliper_events, c.settings)
 
 
-def events_behind_mark(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def events_behind_mark(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     hourly = c.t.hourly_loaded
     mark = max_time(hourly, "event_time_utc_latest", c.settings.first_mark)
     behind = c.starts().where(F.col("event_time") <= F.lit(mark))
@@ -115,109 +116,109 @@ def events_behind_mark(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def daily_media_starts(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.daily_media_starts(_ctx(spark, folder).starts())
+def daily_media_starts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return ev.daily_media_starts(_ctx(spark, folder, settings).starts())
 
 
-def daily_distinct_viewers(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.daily_distinct_viewers(_ctx(spark, folder).starts())
+def daily_distinct_viewers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return ev.daily_distinct_viewers(_ctx(spark, folder, settings).starts())
 
 
-def approx_daily_distinct_viewers(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.approx_daily_distinct_viewers(_ctx(spark, folder).starts())
+def approx_daily_distinct_viewers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return ev.approx_daily_distinct_viewers(_ctx(spark, folder, settings).starts())
 
 
-def weekly_top_courses_by_starts(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.weekly_top_courses(_ctx(spark, folder).starts())
+def weekly_top_courses_by_starts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return ev.weekly_top_courses(_ctx(spark, folder, settings).starts())
 
 
-def media_starts_by_account_term(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def media_starts_by_account_term(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     return rp.media_starts_by_account_term(ev.starts_per_course(c.starts()), c.courses())
 
 
-def load_marks(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def load_marks(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     return loads.load_marks(c.t.hourly_loaded, c.t.media_loaded, c.settings.first_mark)
 
 
 # ----------------------------------------------------------- landed pages
 
 
-def accepted_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return _ctx(spark, folder).accepted()
+def accepted_pages(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return _ctx(spark, folder, settings).accepted()
 
 
-def retry_backlog(spark: SparkSession, folder: str) -> DataFrame:
-    return paging.retry_backlog(_ctx(spark, folder).t.api_pages)
+def retry_backlog(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return paging.retry_backlog(_ctx(spark, folder, settings).t.api_pages)
 
 
-def next_page_links(spark: SparkSession, folder: str) -> DataFrame:
-    return paging.next_page_links(_ctx(spark, folder).accepted())
+def next_page_links(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return paging.next_page_links(_ctx(spark, folder, settings).accepted())
 
 
-def url_course_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return paging.url_course_ids(_ctx(spark, folder).accepted())
+def url_course_ids(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return paging.url_course_ids(_ctx(spark, folder, settings).accepted())
 
 
-def audit_page_chain(spark: SparkSession, folder: str) -> DataFrame:
-    return paging.audit_page_chain(_ctx(spark, folder).accepted())
+def audit_page_chain(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return paging.audit_page_chain(_ctx(spark, folder, settings).accepted())
 
 
 # --------------------------------------------------------------- inventory
 
 
-def term_table(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def term_table(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     return inv.term_table(c.accepted(), c.settings)
 
 
-def current_courses(spark: SparkSession, folder: str) -> DataFrame:
-    return _ctx(spark, folder).courses()
+def current_courses(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return _ctx(spark, folder, settings).courses()
 
 
-def account_table(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def account_table(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     acc = c.accepted()
     return inv.account_table(acc, c.courses(acc))
 
 
-def enrollment_table(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def enrollment_table(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     acc = c.accepted()
     return inv.enrollment_table(c.nodes(acc, c.courses(acc)))
 
 
-def section_table(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def section_table(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     acc = c.accepted()
     return inv.section_table(c.nodes(acc, c.courses(acc)), c.t.section_dim)
 
 
-def warehouse_section_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def warehouse_section_lookup(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     acc = c.accepted()
     return inv.warehouse_section_lookup(c.nodes(acc, c.courses(acc)), c.t.section_dim)
 
 
-def course_usage_table(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def course_usage_table(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     acc = c.accepted()
     return inv.course_usage_table(inv.activity_rows(acc, c.courses(acc)))
 
 
-def usage_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def usage_duplicate_report(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     acc = c.accepted()
     return inv.usage_duplicate_report(inv.activity_rows(acc, c.courses(acc)))
 
 
-def latest_publish_event(spark: SparkSession, folder: str) -> DataFrame:
-    return inv.latest_publish_event(_ctx(spark, folder).accepted())
+def latest_publish_event(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return inv.latest_publish_event(_ctx(spark, folder, settings).accepted())
 
 
-def courses_needing_publish_date(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def courses_needing_publish_date(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     return inv.courses_needing_publish_date(c.courses(), c.t.course_snapshot)
 
 
@@ -225,32 +226,32 @@ def _publish_dates(c: Context, acc: DataFrame, courses: DataFrame) -> DataFrame:
     return inv.course_publish_dates(courses, c.t.course_snapshot, inv.latest_publish_event(acc))
 
 
-def course_publish_dates(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def course_publish_dates(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     acc = c.accepted()
     return _publish_dates(c, acc, c.courses(acc))
 
 
-def enrollment_paging_progress(spark: SparkSession, folder: str) -> DataFrame:
-    return inv.enrollment_paging_progress(_ctx(spark, folder).accepted())
+def enrollment_paging_progress(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return inv.enrollment_paging_progress(_ctx(spark, folder, settings).accepted())
 
 
-def unstarted_enrollment_requests(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def unstarted_enrollment_requests(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     acc = c.accepted()
     return inv.unstarted_enrollment_requests(acc, c.courses(acc))
 
 
-def pending_enrollment_requests(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def pending_enrollment_requests(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     acc = c.accepted()
     return inv.pending_enrollment_requests(acc, c.courses(acc))
 
 
-def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stage_counts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Nine counts over one checkpoint of the accepted pages, so the raw
     responses are scanned once rather than once per stage."""
-    c = _ctx(spark, folder)
+    c = _ctx(spark, folder, settings)
     acc = c.accepted().checkpoint(eager=True)
     records = inv.course_records(acc, c.settings)
     courses = c.courses(acc)
@@ -272,48 +273,48 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def course_state_changes(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def course_state_changes(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     return rp.course_state_changes(c.courses(), c.t.course_snapshot)
 
 
-def publish_lag_days(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def publish_lag_days(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     acc = c.accepted()
     courses = c.courses(acc)
     return rp.publish_lag_days(courses, _publish_dates(c, acc, courses))
 
 
-def daily_active_courses(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.daily_active_courses(course_usage_table(spark, folder))
+def daily_active_courses(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return rp.daily_active_courses(course_usage_table(spark, folder, settings))
 
 
-def weekly_course_views_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.weekly_course_views_trend(course_usage_table(spark, folder))
+def weekly_course_views_trend(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return rp.weekly_course_views_trend(course_usage_table(spark, folder, settings))
 
 
-def courses_without_usage(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def courses_without_usage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     acc = c.accepted()
     courses = c.courses(acc)
     return rp.courses_without_usage(courses, inv.course_usage_table(inv.activity_rows(acc, courses)))
 
 
-def enrollment_role_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.enrollment_role_counts(enrollment_table(spark, folder))
+def enrollment_role_counts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return rp.enrollment_role_counts(enrollment_table(spark, folder, settings))
 
 
-def sections_missing_sis(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def sections_missing_sis(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     acc = c.accepted()
     nodes = c.nodes(acc, c.courses(acc))
     return rp.sections_missing_sis(inv.section_table(nodes, c.t.section_dim), inv.enrollment_table(nodes))
 
 
-def course_engagement_summary(spark: SparkSession, folder: str) -> DataFrame:
+def course_engagement_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Five facts per course from four resources: the accepted pages and the
     course list are checkpointed once and shared by every branch."""
-    c = _ctx(spark, folder)
+    c = _ctx(spark, folder, settings)
     acc = c.accepted().checkpoint(eager=True)
     courses = c.courses(acc).checkpoint(eager=True)
     nodes = c.nodes(acc, courses)
@@ -328,64 +329,64 @@ def course_engagement_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def term_course_counts(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def term_course_counts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     acc = c.accepted()
     return rp.term_course_counts(c.courses(acc), inv.course_records(acc, c.settings))
 
 
-def daily_course_activity(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def daily_course_activity(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     acc = c.accepted()
     usage = inv.course_usage_table(inv.activity_rows(acc, c.courses(acc)))
     return rp.daily_course_activity(usage, c.starts())
 
 
-def hourly_loaded_split_hours(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.hourly_loaded_split_hours(_ctx(spark, folder).t.hourly_loaded)
+def hourly_loaded_split_hours(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return rp.hourly_loaded_split_hours(_ctx(spark, folder, settings).t.hourly_loaded)
 
 
 # ------------------------------------------------------------------ checks
 
 
-def course_column_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.course_column_violations(_ctx(spark, folder).t.course_snapshot)
+def course_column_violations(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return rp.course_column_violations(_ctx(spark, folder, settings).t.course_snapshot)
 
 
-def built_table_violations(spark: SparkSession, folder: str) -> DataFrame:
+def built_table_violations(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Checks of the six tables an inventory run would publish. The tables are
     built once (accepted pages staged, tables checkpointed) and every rule
     reads them, instead of each rule rebuilding its table."""
-    c = _ctx(spark, folder)
+    c = _ctx(spark, folder, settings)
     staging = scratch_path(c.spark, "inventory-staging")
     tables = loads.build_inventory(c.t.api_pages, c.t.section_dim, c.t.course_snapshot, c.settings, staging=staging)
     return rp.built_table_violations({name: df.checkpoint(eager=True) for name, df in tables.items()})
 
 
-def account_unique_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.account_unique_violations(account_table(spark, folder))
+def account_unique_violations(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return rp.account_unique_violations(account_table(spark, folder, settings))
 
 
-def account_unique_violations_ci(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.account_unique_violations(account_table(spark, folder), case_insensitive=True)
+def account_unique_violations_ci(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return rp.account_unique_violations(account_table(spark, folder, settings), case_insensitive=True)
 
 
-def section_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.section_key_duplicates(_ctx(spark, folder).t.section_dim)
+def section_key_duplicates(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return rp.section_key_duplicates(_ctx(spark, folder, settings).t.section_dim)
 
 
-def media_link_orphans(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def media_link_orphans(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     return rp.media_link_orphans(c.t.media_course_loaded, c.t.media_loaded)
 
 
-def status_run_orphans(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def status_run_orphans(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     return runs.status_run_orphans(c.t.job_history, c.t.source_status)
 
 
-def course_foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def course_foreign_key_orphans(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     acc = c.accepted()
     courses = c.courses(acc)
     return rp.fk_orphans(
@@ -395,8 +396,8 @@ def course_foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def enrollment_foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def enrollment_foreign_key_orphans(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     acc = c.accepted()
     courses = c.courses(acc)
     nodes = c.nodes(acc, courses)
@@ -407,12 +408,12 @@ def enrollment_foreign_key_orphans(spark: SparkSession, folder: str) -> DataFram
     )
 
 
-def conform_course_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.conform_course_snapshot(_ctx(spark, folder).t.course_snapshot)
+def conform_course_snapshot(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return rp.conform_course_snapshot(_ctx(spark, folder, settings).t.course_snapshot)
 
 
-def course_delete_cascade(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def course_delete_cascade(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     return rp.course_delete_cascade(c.t.course_snapshot, c.settings.inventory_terms)
 
 
@@ -423,56 +424,56 @@ def _objects(c: Context) -> DataFrame:
     return md.media_objects(c.accepted())
 
 
-def media_entries(spark: SparkSession, folder: str) -> DataFrame:
-    return md.media_entries(_objects(_ctx(spark, folder)))
+def media_entries(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return md.media_entries(_objects(_ctx(spark, folder, settings)))
 
 
-def media_course_bridge(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def media_course_bridge(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     return md.course_links(_objects(c), c.settings)
 
 
-def rejected_category_ids(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def rejected_category_ids(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     return md.rejected_category_ids(_objects(c), c.settings)
 
 
-def media_window_resume_points(spark: SparkSession, folder: str) -> DataFrame:
-    return md.media_window_resume_points(_objects(_ctx(spark, folder)))
+def media_window_resume_points(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return md.media_window_resume_points(_objects(_ctx(spark, folder, settings)))
 
 
-def media_window_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    return md.media_window_overlap(_objects(_ctx(spark, folder)))
+def media_window_overlap(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return md.media_window_overlap(_objects(_ctx(spark, folder, settings)))
 
 
-def media_links_per_course(spark: SparkSession, folder: str) -> DataFrame:
-    return md.media_links_per_course(media_course_bridge(spark, folder))
+def media_links_per_course(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return md.media_links_per_course(media_course_bridge(spark, folder, settings))
 
 
-def unlinked_media(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def unlinked_media(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     objects = _objects(c)
     return md.unlinked_media(md.media_entries(objects), md.course_links(objects, c.settings))
 
 
-def approx_media_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def approx_media_duration_quantiles(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     objects = _objects(c)
     return md.duration_quantiles(md.media_entries(objects), md.course_links(objects, c.settings))
 
 
-def media_catalog_incremental(spark: SparkSession, folder: str) -> DataFrame:
+def media_catalog_incremental(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Inserts newly listed media into a store seeded with the folder's loaded
     media; returns the inserted rows."""
-    c = _ctx(spark, folder)
+    c = _ctx(spark, folder, settings)
     store = _store(c, "media-catalog", ("media_loaded",))
     return loads.load_media_catalog(store, _objects(c), loads.media_mark(store, c.settings))
 
 
-def media_course_links_incremental(spark: SparkSession, folder: str) -> DataFrame:
+def media_course_links_incremental(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Inserts new media, then their new course links, into a store seeded with
     the folder's loaded tables; returns the inserted links."""
-    c = _ctx(spark, folder)
+    c = _ctx(spark, folder, settings)
     store = _store(c, "media-links", ("media_loaded", "media_course_loaded"))
     objects = _objects(c)
     mark = loads.media_mark(store, c.settings)
@@ -483,8 +484,8 @@ def media_course_links_incremental(spark: SparkSession, folder: str) -> DataFram
 # -------------------------------------------------------------- placements
 
 
-def course_tool_set(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def course_tool_set(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     return pl.course_tool_set(c.accepted(), c.settings)
 
 
@@ -493,65 +494,65 @@ def _placed(c: Context):
     return acc, pl.placement_tabs(tabs, courses, c.t.tool_type)
 
 
-def lti_placements(spark: SparkSession, folder: str) -> DataFrame:
-    _, placed = _placed(_ctx(spark, folder))
+def lti_placements(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    _, placed = _placed(_ctx(spark, folder, settings))
     return pl.lti_placements(placed)
 
 
-def zoom_meetings(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def zoom_meetings(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     acc, placed = _placed(c)
     return pl.zoom_meetings(acc, placed, c.settings)
 
 
-def meetings_per_placement_month(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
-    return pl.meetings_per_placement_month(zoom_meetings(spark, folder), c.settings)
+def meetings_per_placement_month(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
+    return pl.meetings_per_placement_month(zoom_meetings(spark, folder, settings), c.settings)
 
 
-def placements_by_account_tool(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
-    return pl.placements_by_account_tool(lti_placements(spark, folder), c.t.tool_type)
+def placements_by_account_tool(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
+    return pl.placements_by_account_tool(lti_placements(spark, folder, settings), c.t.tool_type)
 
 
-def hidden_tool_tabs(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def hidden_tool_tabs(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     _, _, tabs = c.placement_inputs()
     return pl.hidden_tool_tabs(tabs, c.t.tool_type)
 
 
-def unsupported_tool_tabs(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def unsupported_tool_tabs(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     _, _, tabs = c.placement_inputs()
     return pl.unsupported_tool_tabs(tabs, c.t.tool_type)
 
 
-def missing_meeting_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return pl.missing_meeting_pages(_ctx(spark, folder).accepted())
+def missing_meeting_pages(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return pl.missing_meeting_pages(_ctx(spark, folder, settings).accepted())
 
 
-def launch_script_values(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def launch_script_values(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     return pl.launch_script_values(c.accepted(), c.settings)
 
 
-def launch_form_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return _form_fields(resource_pages(_ctx(spark, folder).accepted(), "launch_page"))
+def launch_form_fields(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return _form_fields(resource_pages(_ctx(spark, folder, settings).accepted(), "launch_page"))
 
 
 # -------------------------------------------------------------------- runs
 
 
-def warehouse_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    return runs.warehouse_freshness(_ctx(spark, folder).t.warehouse_meta)
+def warehouse_freshness(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return runs.warehouse_freshness(_ctx(spark, folder, settings).t.warehouse_meta)
 
 
-def job_run_durations(spark: SparkSession, folder: str) -> DataFrame:
-    return runs.job_run_durations(_ctx(spark, folder).t.job_history)
+def job_run_durations(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return runs.job_run_durations(_ctx(spark, folder, settings).t.job_history)
 
 
-def last_job_runs(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def last_job_runs(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     return runs.last_job_runs(c.t.job_history, c.t.source_status)
 
 
@@ -562,23 +563,23 @@ def _store(c: Context, purpose: str, tables=loads.RUN_TABLES, prior_course: bool
     return loads.new_store(c.spark, scratch_path(c.spark, purpose), c.t, tables, prior_course)
 
 
-def course_catalog_load(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def course_catalog_load(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     return loads.run_course_catalog(_store(c, "catalog", prior_course=True), c.t, c.settings)
 
 
-def media_usage_load(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def media_usage_load(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     return loads.run_media_usage(_store(c, "media", loads.MEDIA_TABLES), c.t, c.settings)
 
 
-def tool_placement_load(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def tool_placement_load(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     return loads.run_tool_placements(_store(c, "placements"), c.t, c.settings)
 
 
-def placement_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def placement_csv_export(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     out = scratch_path(c.spark, "csv")
     return loads.run_tool_placements(_store(c, "placements"), c.t, c.settings, csv_dir=out)
 
@@ -587,8 +588,8 @@ def placement_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 RESET_REQUEST = ("hourly_loaded", "media_loaded", "media_course_loaded", "lti_zoom")
 
 
-def reset_loaded_tables(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def reset_loaded_tables(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     return loads.reset_tables(_store(c, "reset", loads.MEDIA_TABLES), RESET_REQUEST)
 
 
@@ -601,8 +602,8 @@ AUDIT_RUN = {
 }
 
 
-def run_audit(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def run_audit(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     store = _store(c, "audit")
     history = store.read("job_history")
     status = store.read("source_status")
@@ -617,22 +618,22 @@ def run_audit(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------- streaming
 
 
-def accepted_pages_stream(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def accepted_pages_stream(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     root = scratch_path(c.spark, "pages-stream")
     ingest.ingest_pages(c.spark, folder, f"{root}/out", f"{root}/checkpoint", "api_pages.parquet")
     return ingest.bronze_pages(c.spark, f"{root}/out")
 
 
-def caliper_event_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def caliper_event_dedup_stream(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     root = scratch_path(c.spark, "event-dedup")
     ingest.dedup_events(c.spark, folder, f"{root}/out", f"{root}/checkpoint", "caliper_events.parquet")
     return ingest.deduplicated_events(c.spark, f"{root}/out")
 
 
-def hourly_media_starts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    c = _ctx(spark, folder)
+def hourly_media_starts_stream(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    c = _ctx(spark, folder, settings)
     root = scratch_path(c.spark, "hourly-stream")
     ingest.stream_hourly_starts(
         c.spark, folder, f"{root}/out", f"{root}/checkpoint", "caliper_events.parquet", c.settings

@@ -5,6 +5,7 @@ import random
 from coursepulse import schemas
 from coursepulse.operators import checks
 from coursepulse.operators.ordering import first_by, last_by, sequence_ids
+from coursepulse import entrypoints as ep
 from coursepulse.plans import reports as rp
 
 
@@ -114,6 +115,10 @@ def test_command_line_runs_a_job(spark, data_root, scratch):
     from coursepulse.__main__ import job_names, main
 
     assert "hourly_media_starts" in job_names() and "Context" not in job_names()
+    folder = os.path.join(data_root, "sf0.001")
     out = f"{scratch}/hourly"
-    assert main(["hourly_media_starts", os.path.join(data_root, "sf0.001"), out], spark=spark) == 0
-    assert spark.read.parquet(out).count() > 0
+    assert main(["hourly_media_starts", folder, out, "--as-of", "2025-12-19T12:00:00"], spark=spark) == 0
+    assert spark.read.parquet(out).count() == ep.hourly_media_starts(spark, folder).count()
+    early = f"{scratch}/early"
+    assert main(["hourly_media_starts", folder, early, "--as-of", "2025-10-01T00:00:00+00:00"], spark=spark) == 0
+    assert spark.read.parquet(early).count() < spark.read.parquet(out).count()
