@@ -166,3 +166,18 @@ def test_incremental_steps_insert_and_rerun_adds_nothing(spark, small, scratch):
     hourly = loads.load_hourly(store, inputs.caliper_events)
     assert hourly.count() > 0
     assert loads.load_hourly(store, inputs.caliper_events).count() == 0
+
+
+def test_continuous_trigger_matches_run_to_completion(spark, small, scratch):
+    q = ingest.start_hourly_starts(
+        spark, small, f"{scratch}/live", f"{scratch}/live-ckpt", "caliper_events.parquet",
+        trigger={"processingTime": "1 second"},
+    )
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    ingest.stream_hourly_starts(spark, small, f"{scratch}/once", f"{scratch}/once-ckpt", "caliper_events.parquet")
+    live = sorted(map(tuple, spark.read.parquet(f"{scratch}/live").collect()))
+    once = sorted(map(tuple, spark.read.parquet(f"{scratch}/once").collect()))
+    assert live == once
