@@ -413,8 +413,11 @@ def conform_course_snapshot(spark: SparkSession, folder: str, settings: Settings
 
 
 def course_delete_cascade(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Reach of the declared cascades over the stored course table: per term
+    and account, the courses a delete or key update would remove or rewrite.
+    ``plans.reports.course_delete_cascade`` applies concrete key changes."""
     c = _ctx(spark, folder, settings)
-    return rp.course_delete_cascade(c.t.course_snapshot, c.settings.inventory_terms)
+    return rp.cascade_reach(c.t.course_snapshot)
 
 
 # ------------------------------------------------------------------- media

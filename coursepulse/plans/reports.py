@@ -306,6 +306,20 @@ def course_delete_cascade(
     return out
 
 
+def cascade_reach(snapshot: DataFrame) -> DataFrame:
+    """Per parent key of the course table (term, account): the courses a delete
+    or key update of that parent cascades to."""
+    by_term = snapshot.where(F.col("term_id").isNotNull()).groupBy(F.col("term_id").alias("parent_id")).agg(
+        F.count(F.lit(1)).alias("courses")
+    )
+    by_account = snapshot.where(F.col("account_id").isNotNull()).groupBy(
+        F.col("account_id").alias("parent_id")
+    ).agg(F.count(F.lit(1)).alias("courses"))
+    return by_term.select(F.lit("term").alias("parent"), "parent_id", "courses").unionByName(
+        by_account.select(F.lit("account").alias("parent"), "parent_id", "courses")
+    )
+
+
 def term_course_counts(courses: DataFrame, records: DataFrame) -> DataFrame:
     """Per term and state: retained courses, and their listed students.
 
