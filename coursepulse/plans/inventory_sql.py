@@ -266,3 +266,103 @@ UNION ALL SELECT 'usage_records', count(*) FROM urows
 UNION ALL SELECT 'usage_rows', count(*) FROM (SELECT DISTINCT * FROM urows)
 UNION ALL SELECT 'courses_with_published_at', count(*) FROM dates WHERE published_at IS NOT NULL
 """
+
+# Rule breaks of the six tables an inventory run would publish: column rules
+# (not null, text length, allowed states, 32-bit ids), unique keys and foreign keys.
+BUILT_TABLE_VIOLATIONS = NODES_CTE + """
+, uraw AS (
+    SELECT request_key, unnest(json_extract(body, '$[*]')) AS r
+    FROM acc WHERE resource = 'activity'
+      AND request_key IN (SELECT CAST(canvas_id AS VARCHAR) FROM cur WHERE workflow_state = 'available')
+),
+t_term AS (
+    SELECT TRY_CAST(json_extract(body, '$.id') AS BIGINT) AS canvas_id, json_extract_string(body, '$.name') AS name
+    FROM acc WHERE resource = 'term' AND request_key IN ('5201', '5202', '5203', '5204')
+),
+t_account AS (
+    SELECT TRY_CAST(json_extract(body, '$.id') AS BIGINT) AS canvas_id, json_extract_string(body, '$.name') AS name,
+           json_extract_string(body, '$.sis_account_id') AS sis_id
+    FROM acc WHERE resource = 'account'
+      AND request_key IN (SELECT CAST(account_id AS VARCHAR) FROM cur WHERE account_id IS NOT NULL)
+),
+t_section AS (
+    SELECT s.canvas_id, s.name, d.sis_source_id AS sis_id FROM sect s LEFT JOIN section_dim d ON d.canvas_id = s.canvas_id
+),
+t_enrollment AS (
+    SELECT canvas_id, course_id, course_section_id, workflow_state, role_type FROM (
+        SELECT *, row_number() OVER (PARTITION BY canvas_id ORDER BY key_seq DESC, page_no DESC, pos DESC) AS rn
+        FROM nodes WHERE canvas_id IS NOT NULL) WHERE rn = 1
+),
+t_usage AS (
+    SELECT DISTINCT CAST(request_key AS BIGINT) AS course_id,
+           CAST(try_strptime(json_extract_string(r, '$.date'), '%Y-%m-%d') AS DATE) AS date,
+           TRY_CAST(json_extract(r, '$.views') AS INTEGER) AS views,
+           TRY_CAST(json_extract(r, '$.participations') AS INTEGER) AS participations
+    FROM uraw
+),
+lo_hi AS (SELECT -2147483648 AS lo, 2147483647 AS hi)
+SELECT 'term' AS table_name, CAST(canvas_id AS VARCHAR) AS key_value, rule FROM (
+    SELECT canvas_id, 'canvas_id:not_null' AS rule FROM t_term WHERE canvas_id IS NULL
+    UNION ALL SELECT canvas_id, 'name:not_null' FROM t_term WHERE name IS NULL
+    UNION ALL SELECT canvas_id, 'name:length' FROM t_term WHERE length(name) > 100
+    UNION ALL SELECT canvas_id, 'canvas_id:range' FROM t_term, lo_hi WHERE canvas_id < lo OR canvas_id > hi)
+UNION ALL
+SELECT 'account', CAST(canvas_id AS VARCHAR), rule FROM (
+    SELECT canvas_id, 'canvas_id:not_null' AS rule FROM t_account WHERE canvas_id IS NULL
+    UNION ALL SELECT canvas_id, 'name:not_null' FROM t_account WHERE name IS NULL
+    UNION ALL SELECT canvas_id, 'name:length' FROM t_account WHERE length(name) > 100
+    UNION ALL SELECT canvas_id, 'sis_id:length' FROM t_account WHERE length(sis_id) > 256
+    UNION ALL SELECT canvas_id, 'canvas_id:range' FROM t_account, lo_hi WHERE canvas_id < lo OR canvas_id > hi)
+UNION ALL
+SELECT 'course_section', CAST(canvas_id AS VARCHAR), rule FROM (
+    SELECT canvas_id, 'canvas_id:not_null' AS rule FROM t_section WHERE canvas_id IS NULL
+    UNION ALL SELECT canvas_id, 'sis_id:length' FROM t_section WHERE length(sis_id) > 256
+    UNION ALL SELECT canvas_id, 'name:length' FROM t_section WHERE length(name) > 200
+    UNION ALL SELECT canvas_id, 'canvas_id:range' FROM t_section, lo_hi WHERE canvas_id < lo OR canvas_id > hi)
+UNION ALL
+SELECT 'course', CAST(canvas_id AS VARCHAR), rule FROM (
+    SELECT canvas_id, 'canvas_id:not_null' AS rule FROM cur WHERE canvas_id IS NULL
+    UNION ALL SELECT canvas_id, 'name:not_null' FROM cur WHERE name IS NULL
+    UNION ALL SELECT canvas_id, 'account_id:not_null' FROM cur WHERE account_id IS NULL
+    UNION ALL SELECT canvas_id, 'term_id:not_null' FROM cur WHERE term_id IS NULL
+    UNION ALL SELECT canvas_id, 'workflow_state:not_null' FROM cur WHERE workflow_state IS NULL
+    UNION ALL SELECT canvas_id, 'sis_id:length' FROM cur WHERE length(sis_id) > 256
+    UNION ALL SELECT canvas_id, 'name:length' FROM cur WHERE length(name) > 256
+    UNION ALL SELECT canvas_id, 'workflow_state:length' FROM cur WHERE length(workflow_state) > 25
+    UNION ALL SELECT canvas_id, 'workflow_state:allowed' FROM cur
+        WHERE workflow_state NOT IN ('available', 'unpublished', 'completed', 'deleted')
+    UNION ALL SELECT canvas_id, 'canvas_id:range' FROM cur, lo_hi WHERE canvas_id < lo OR canvas_id > hi
+    UNION ALL SELECT canvas_id, 'account_id:range' FROM cur, lo_hi WHERE account_id < lo OR account_id > hi
+    UNION ALL SELECT canvas_id, 'term_id:range' FROM cur, lo_hi WHERE term_id < lo OR term_id > hi)
+UNION ALL
+SELECT 'enrollment', CAST(canvas_id AS VARCHAR), rule FROM (
+    SELECT canvas_id, 'canvas_id:not_null' AS rule FROM t_enrollment WHERE canvas_id IS NULL
+    UNION ALL SELECT canvas_id, 'workflow_state:length' FROM t_enrollment WHERE length(workflow_state) > 25
+    UNION ALL SELECT canvas_id, 'role_type:length' FROM t_enrollment WHERE length(role_type) > 25
+    UNION ALL SELECT canvas_id, 'canvas_id:range' FROM t_enrollment, lo_hi WHERE canvas_id < lo OR canvas_id > hi
+    UNION ALL SELECT canvas_id, 'course_id:range' FROM t_enrollment, lo_hi WHERE course_id < lo OR course_id > hi
+    UNION ALL SELECT canvas_id, 'course_section_id:range' FROM t_enrollment, lo_hi
+        WHERE course_section_id < lo OR course_section_id > hi)
+UNION ALL
+SELECT 'canvas_course_usage', CAST(course_id AS VARCHAR), rule FROM (
+    SELECT course_id, 'course_id:not_null' AS rule FROM t_usage WHERE course_id IS NULL
+    UNION ALL SELECT course_id, 'course_id:range' FROM t_usage, lo_hi WHERE course_id < lo OR course_id > hi)
+UNION ALL SELECT 'term', CAST(canvas_id AS VARCHAR), 'canvas_id:unique' FROM t_term WHERE canvas_id IS NOT NULL GROUP BY canvas_id HAVING count(*) >= 2
+UNION ALL SELECT 'term', name, 'name:unique' FROM t_term WHERE name IS NOT NULL GROUP BY name HAVING count(*) >= 2
+UNION ALL SELECT 'account', CAST(canvas_id AS VARCHAR), 'canvas_id:unique' FROM t_account WHERE canvas_id IS NOT NULL GROUP BY canvas_id HAVING count(*) >= 2
+UNION ALL SELECT 'account', name, 'name:unique' FROM t_account WHERE name IS NOT NULL GROUP BY name HAVING count(*) >= 2
+UNION ALL SELECT 'account', sis_id, 'sis_id:unique' FROM t_account WHERE sis_id IS NOT NULL GROUP BY sis_id HAVING count(*) >= 2
+UNION ALL SELECT 'course', CAST(canvas_id AS VARCHAR), 'canvas_id:unique' FROM cur WHERE canvas_id IS NOT NULL GROUP BY canvas_id HAVING count(*) >= 2
+UNION ALL SELECT 'course_section', CAST(canvas_id AS VARCHAR), 'canvas_id:unique' FROM t_section WHERE canvas_id IS NOT NULL GROUP BY canvas_id HAVING count(*) >= 2
+UNION ALL SELECT 'enrollment', CAST(canvas_id AS VARCHAR), 'canvas_id:unique' FROM t_enrollment WHERE canvas_id IS NOT NULL GROUP BY canvas_id HAVING count(*) >= 2
+UNION ALL SELECT 'course', CAST(canvas_id AS VARCHAR), 'term_id:foreign_key' FROM cur
+    WHERE term_id IS NOT NULL AND term_id NOT IN (SELECT canvas_id FROM t_term WHERE canvas_id IS NOT NULL)
+UNION ALL SELECT 'course', CAST(canvas_id AS VARCHAR), 'account_id:foreign_key' FROM cur
+    WHERE account_id IS NOT NULL AND account_id NOT IN (SELECT canvas_id FROM t_account WHERE canvas_id IS NOT NULL)
+UNION ALL SELECT 'enrollment', CAST(canvas_id AS VARCHAR), 'course_id:foreign_key' FROM t_enrollment
+    WHERE course_id IS NOT NULL AND course_id NOT IN (SELECT canvas_id FROM cur WHERE canvas_id IS NOT NULL)
+UNION ALL SELECT 'enrollment', CAST(canvas_id AS VARCHAR), 'course_section_id:foreign_key' FROM t_enrollment
+    WHERE course_section_id IS NOT NULL AND course_section_id NOT IN (SELECT canvas_id FROM t_section WHERE canvas_id IS NOT NULL)
+UNION ALL SELECT 'canvas_course_usage', CAST(course_id AS VARCHAR), 'course_id:foreign_key' FROM t_usage
+    WHERE course_id IS NOT NULL AND course_id NOT IN (SELECT canvas_id FROM cur WHERE canvas_id IS NOT NULL)
+"""
