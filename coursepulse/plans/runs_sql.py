@@ -81,3 +81,11 @@ SELECT j.job_run_id, 'course_catalog', TIMESTAMPTZ '2025-12-19 06:00:00+00', TIM
        s.m + 2, 'LMS_WAREHOUSE', TIMESTAMPTZ '2025-12-18 06:12:45.123456+00'
 FROM j, s
 """
+
+# The sample reset: three known tables emptied, one unknown name reported.
+RESET_LOADED_TABLES = """
+SELECT 'hourly_loaded' AS table_name, true AS emptied, count(*) AS rows_before FROM hourly_loaded
+UNION ALL SELECT 'media_loaded', true, count(*) FROM media_loaded
+UNION ALL SELECT 'media_course_loaded', true, count(*) FROM media_course_loaded
+UNION ALL SELECT 'lti_zoom', false, CAST(NULL AS BIGINT)
+"""
