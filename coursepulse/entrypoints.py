@@ -39,8 +39,13 @@ class Context:
         self.t = Tables(spark, folder)
 
     # landed pages
-    def accepted(self) -> DataFrame:
-        return _accepted(self.t.api_pages)
+    def accepted(self, resources: tuple[str, ...] | None = None) -> DataFrame:
+        """Accepted pages, of the given resources only when named (the filter
+        reaches the scan, so other resources' pages are not read)."""
+        pages = self.t.api_pages
+        if resources is not None:
+            pages = pages.where(F.col("resource").isin(*resources))
+        return _accepted(pages)
 
     # inventory
     def courses(self, accepted=None) -> DataFrame:
@@ -252,7 +257,7 @@ def stage_counts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
     """Nine counts over one checkpoint of the accepted pages, so the raw
     responses are scanned once rather than once per stage."""
     c = _ctx(spark, folder, settings)
-    acc = c.accepted().checkpoint(eager=True)
+    acc = c.accepted(("courses", "enrollments", "activity", "audit")).checkpoint(eager=True)
     records = inv.course_records(acc, c.settings)
     courses = c.courses(acc)
     nodes = c.nodes(acc, courses)
@@ -315,7 +320,7 @@ def course_engagement_summary(spark: SparkSession, folder: str, settings: Settin
     """Five facts per course from four resources: the accepted pages and the
     course list are checkpointed once and shared by every branch."""
     c = _ctx(spark, folder, settings)
-    acc = c.accepted().checkpoint(eager=True)
+    acc = c.accepted(("courses", "enrollments", "activity", "tool_courses", "tabs")).checkpoint(eager=True)
     courses = c.courses(acc).checkpoint(eager=True)
     nodes = c.nodes(acc, courses)
     tool_courses = pl.tool_courses(acc, c.settings)

@@ -24,6 +24,10 @@ from coursepulse.plans import runs
 from coursepulse.settings import DEFAULTS, Settings
 from coursepulse.sources.landed import accepted_pages
 
+# Landed resources each job reads; pages of other resources are never scanned.
+INVENTORY_RESOURCES = ("term", "courses", "account", "enrollments", "activity", "audit")
+PLACEMENT_RESOURCES = ("tool_courses", "tabs", "meetings")
+
 INVENTORY_GROUP = "inventory"
 PLACEMENT_GROUP = "placements"
 APPENDED_TABLES = {
@@ -82,7 +86,7 @@ def build_inventory(
     resource's files; the retained-course list, which five tables depend on, is
     checkpointed. Without it the plan recomputes them per table.
     """
-    accepted = accepted_pages(pages)
+    accepted = accepted_pages(pages.where(F.col("resource").isin(*INVENTORY_RESOURCES)))
     if staging is not None:
         accepted.write.mode("errorifexists").partitionBy("resource").parquet(f"{staging}/accepted")
         accepted = accepted.sparkSession.read.parquet(f"{staging}/accepted")
@@ -215,7 +219,7 @@ def run_media_usage(store: Store, inputs, settings: Settings = DEFAULTS) -> Data
 
 
 def build_placements(pages: DataFrame, tool_type: DataFrame, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
-    accepted = accepted_pages(pages)
+    accepted = accepted_pages(pages.where(F.col("resource").isin(*PLACEMENT_RESOURCES)))
     courses = pl.tool_courses(accepted, settings)
     tabs = pl.course_tabs(accepted, courses)
     placed = pl.placement_tabs(tabs, courses, tool_type).checkpoint(eager=True)
