@@ -83,8 +83,9 @@ def build_inventory(
 
     With ``staging`` (a folder on shared storage), the accepted pages are
     written once, partitioned by resource, and every table reads only its
-    resource's files; the retained-course list, which five tables depend on, is
-    checkpointed. Without it the plan recomputes them per table.
+    resource's files; the retained-course list (five tables depend on it) and
+    the enrollment nodes (two tables) are checkpointed. Without it the plan
+    recomputes them per table.
     """
     accepted = accepted_pages(pages.where(F.col("resource").isin(*INVENTORY_RESOURCES)))
     if staging is not None:
@@ -94,6 +95,10 @@ def build_inventory(
     if staging is not None:
         courses = courses.checkpoint(eager=True)
     nodes = inv.enrollment_nodes(accepted, courses)
+    if staging is not None:
+        # Enrollment and section tables both read the nodes: parse the largest
+        # bodies once and keep only their compact columns.
+        nodes = nodes.checkpoint(eager=True)
     dates = inv.course_publish_dates(courses, prior, inv.latest_publish_event(accepted))
     return {
         "term": inv.term_table(accepted, settings),
