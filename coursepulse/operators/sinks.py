@@ -191,9 +191,11 @@ class Store:
             check(written).write.mode("errorifexists").parquet(vpath)
             found = self.spark.read.parquet(vpath)
             bad = found if blocking is None else found.where(blocking())
-            if not bad.isEmpty():
-                sample = [r.asDict() for r in bad.limit(20).collect()]
-                raise SnapshotRejected(f"{group} snapshot {sid} not published: {sample}")
+            broken = bad.count()
+            if broken:
+                raise SnapshotRejected(
+                    f"{group} snapshot {sid} not published: {broken} blocking rule breaks, stored at {vpath}"
+                )
         entry = self.spark.createDataFrame(
             [(group, sid, dt.datetime.now(dt.timezone.utc))],
             "group string, snapshot_id string, published_at timestamp",
