@@ -182,3 +182,34 @@ def test_launch_page_script_and_form(spark, pages_df):
     assert fields == [("b", "https://tool.example.test/launch", "empty", None),
                       ("b", "https://tool.example.test/launch", "k", "2&3")]
     assert first_form("<p>no form</p>") == (False, None, {})
+
+
+def regex_form_fields(key, body):
+    """Independent statement of the first-form rule with regular expressions."""
+    import html as html_lib
+    import re
+
+    m = re.search(r"<form\b([^>]*)>(.*?)(?:</form\s*>|$)", body or "", re.S | re.I)
+    if not m:
+        return set()
+    am = re.search(r'\baction\s*=\s*"([^"]*)"', m.group(1), re.I)
+    action = html_lib.unescape(am.group(1)) if am else None
+    fields = {}
+    for inp in re.finditer(r"<input\b([^>]*)>", m.group(2), re.I):
+        attrs = {k.lower(): html_lib.unescape(v) for k, v in re.findall(r'(\w[\w-]*)\s*=\s*"([^"]*)"', inp.group(1))}
+        if "name" in attrs:
+            fields.pop(attrs["name"], None)
+            fields[attrs["name"]] = attrs.get("value")
+    return {(key, action, n, v) for n, v in fields.items()}
+
+
+def test_form_fields_match_a_regex_extraction(spark, data_root):
+    import os
+
+    from coursepulse import entrypoints as ep
+
+    for folder in ("sf0.01", "odd"):
+        path = os.path.join(data_root, folder)
+        pages = ep.accepted_pages(spark, path).where("resource = 'launch_page'").select("request_key", "body").collect()
+        expected = set().union(*[regex_form_fields(k, b) for k, b in pages])
+        assert set(map(tuple, ep.launch_form_fields(spark, path).collect())) == expected, folder
