@@ -47,3 +47,11 @@ def test_no_unpartitioned_window_over_data(spark, data_root, name):
         m = re.search(r"\bWindow \[.*\], \[(.*?)\], \[(.*?)\]", line)
         if m and m.group(1).strip() == "":
             assert "_part" in m.group(2), line
+
+
+@pytest.mark.parametrize("name,resource", [("current_courses", "courses"), ("media_entries", "media"),
+                                           ("latest_publish_event", "audit"), ("launch_script_values", "launch_page")])
+def test_page_jobs_push_resource_and_status(spark, data_root, name, resource):
+    plan = final_plan(getattr(ep, name)(spark, os.path.join(data_root, "sf0.001")))
+    pushed = re.findall(r"PushedFilters: \[(.*?)\], ReadSchema", plan)
+    assert pushed and all(f"EqualTo(resource,{resource})" in p and "EqualTo(status,200)" in p for p in pushed)
