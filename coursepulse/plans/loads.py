@@ -89,8 +89,12 @@ def build_inventory(
     """
     accepted = accepted_pages(pages.where(F.col("resource").isin(*INVENTORY_RESOURCES)))
     if staging is not None:
+        schema = accepted.schema
         accepted.write.mode("errorifexists").partitionBy("resource").parquet(f"{staging}/accepted")
-        accepted = accepted.sparkSession.read.parquet(f"{staging}/accepted")
+        # Read back with the known schema: an empty partitioned write has no
+        # files to infer it from.
+        staged = accepted.sparkSession.read.schema(schema).parquet(f"{staging}/accepted")
+        accepted = staged.select(*schema.fieldNames())
     courses = inv.current_courses(accepted, settings)
     if staging is not None:
         courses = courses.checkpoint(eager=True)
@@ -121,8 +125,8 @@ def run_course_catalog(store: Store, inputs, settings: Settings = DEFAULTS) -> D
     prior = store.read_published(INVENTORY_GROUP, "course", schemas.COURSE)
     if prior is None:
         prior = store.spark.createDataFrame([], schemas.COURSE)
-    fresh = runs.warehouse_freshness(inputs.warehouse_meta)
-    freshness = time_of(fresh, F.col("data_updated_at"))
+    # A warehouse without its update time counts as current (the run's time).
+    freshness = time_of(runs.warehouse_update_time(inputs.warehouse_meta), F.col("data_updated_at"))
     staging = f"{store.root}/_staging/{started:%Y%m%dT%H%M%S%f}"
     tables = build_inventory(inputs.api_pages, inputs.section_dim, prior, settings, staging=staging)
     store.publish(INVENTORY_GROUP, tables, check=_inventory_check, blocking=_inventory_blocking)

@@ -18,6 +18,12 @@ from coursepulse.operators.scalars import max_long
 SOURCE_NAMES = ("LMS_API", "LMS_WAREHOUSE", "EVENT_STORE", "MEDIA_API", "MEETING_API")
 
 
+def warehouse_update_time(meta: DataFrame, key: str = "canvasdatadate") -> DataFrame:
+    """One row: the earliest parseable update time under ``key``, or null."""
+    times = meta.where(F.col("key") == key).select(F.col("value").try_cast("timestamp").alias("t"))
+    return times.agg(F.min("t").alias("data_updated_at"))
+
+
 def warehouse_freshness(meta: DataFrame, key: str = "canvasdatadate") -> DataFrame:
     """Earliest update time recorded under ``key`` (text with a UTC offset),
     converted to UTC. No such row fails the job."""

@@ -181,3 +181,18 @@ def test_continuous_trigger_matches_run_to_completion(spark, small, scratch):
     live = sorted(map(tuple, spark.read.parquet(f"{scratch}/live").collect()))
     once = sorted(map(tuple, spark.read.parquet(f"{scratch}/once").collect()))
     assert live == once
+
+
+def test_catalog_run_on_empty_inputs(spark, scratch):
+    import types
+
+    empty = types.SimpleNamespace(**{name: spark.createDataFrame([], schema) for name, schema in schemas.INPUT_TABLES.items()})
+    store = loads.new_store(spark, f"{scratch}/store", empty, loads.RUN_TABLES, True)
+    course = loads.run_course_catalog(store, empty)
+    assert course.count() == 0 and course.schema == schemas.COURSE
+    for table, schema in [("term", schemas.TERM), ("account", schemas.ACCOUNT), ("enrollment", schemas.ENROLLMENT),
+                          ("course_section", schemas.COURSE_SECTION), ("canvas_course_usage", schemas.COURSE_USAGE)]:
+        got = store.read_published(loads.INVENTORY_GROUP, table)
+        assert got.count() == 0 and [f.name for f in got.schema] == [f.name for f in schema], table
+    status = store.read("source_status").orderBy("id").collect()
+    assert [r.data_source_name for r in status] == ["LMS_API", "LMS_WAREHOUSE"]
