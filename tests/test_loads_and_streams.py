@@ -196,3 +196,29 @@ def test_catalog_run_on_empty_inputs(spark, scratch):
         assert got.count() == 0 and [f.name for f in got.schema] == [f.name for f in schema], table
     status = store.read("source_status").orderBy("id").collect()
     assert [r.data_source_name for r in status] == ["LMS_API", "LMS_WAREHOUSE"]
+
+
+def test_media_and_placement_runs_on_empty_inputs(spark, scratch):
+    import types
+
+    empty = types.SimpleNamespace(**{name: spark.createDataFrame([], schema) for name, schema in schemas.INPUT_TABLES.items()})
+    store = loads.new_store(spark, f"{scratch}/store", empty, loads.MEDIA_TABLES, False)
+    assert loads.run_media_usage(store, empty).count() == 0
+    assert [store.read(n).count() for n in ("hourly_loaded", "media_loaded", "media_course_loaded")] == [0, 0, 0]
+    placements = loads.run_tool_placements(store, empty, csv_dir=f"{scratch}/csv")
+    assert placements.count() == 0 and placements.schema == schemas.LTI_PLACEMENT
+    assert spark.read.option("header", True).csv(f"{scratch}/csv/lti_placement").count() == 0
+    assert store.read("job_history").count() == 2
+
+
+def test_streams_on_empty_inputs(spark, scratch):
+    src = f"{scratch}/src"
+    spark.createDataFrame([], schemas.CALIPER_EVENTS).write.parquet(f"{src}/caliper_events.parquet")
+    spark.createDataFrame([], schemas.API_PAGES).write.parquet(f"{src}/api_pages.parquet")
+    ingest.ingest_pages(spark, f"{src}/api_pages.parquet", f"{scratch}/pages", f"{scratch}/pages-ckpt")
+    assert ingest.bronze_pages(spark, f"{scratch}/pages").count() == 0
+    ingest.dedup_events(spark, f"{src}/caliper_events.parquet", f"{scratch}/dedup", f"{scratch}/dedup-ckpt")
+    assert ingest.deduplicated_events(spark, f"{scratch}/dedup").count() == 0
+    ingest.stream_hourly_starts(spark, f"{src}/caliper_events.parquet", f"{scratch}/hourly", f"{scratch}/hourly-ckpt")
+    events = spark.read.parquet(f"{src}/caliper_events.parquet")
+    assert ingest.hourly_starts_result(spark, events, f"{scratch}/hourly").count() == 0
