@@ -222,3 +222,17 @@ def test_streams_on_empty_inputs(spark, scratch):
     ingest.stream_hourly_starts(spark, f"{src}/caliper_events.parquet", f"{scratch}/hourly", f"{scratch}/hourly-ckpt")
     events = spark.read.parquet(f"{src}/caliper_events.parquet")
     assert ingest.hourly_starts_result(spark, events, f"{scratch}/hourly").count() == 0
+
+
+def test_hourly_stream_over_two_batches_equals_batch(spark, small, scratch):
+    events = Tables(spark, small).caliper_events
+    cut = events.agg(F.percentile_approx(F.unix_seconds("event_time"), 0.5)).first()[0]
+    src = f"{scratch}/src"
+    events.where(F.unix_seconds("event_time") < cut).coalesce(1).write.parquet(f"{src}/part=1")
+    events.where(F.unix_seconds("event_time") >= cut).coalesce(1).write.parquet(f"{src}/part=2")
+    ingest.stream_hourly_starts(spark, f"{src}/part=*", f"{scratch}/out", f"{scratch}/ckpt", "*.parquet", max_files=1)
+    sealed = spark.read.parquet(f"{scratch}/out").count()
+    assert sealed > 0
+    result = ingest.hourly_starts_result(spark, events, f"{scratch}/out")
+    batch = ingest.windowed_starts(ep.media_start_events(spark, small))
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, batch.collect()))
