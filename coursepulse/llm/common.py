@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from coursepulse.session import prepare, scratch_path
 
 #: Rows and bytes in one Arrow batch. Long documents make the second bound count.
-BATCH_ROWS = 2000
+BATCH_ROWS = 5000
 BATCH_BYTES = 16 << 20
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -56,10 +55,3 @@ def clean_text(column: str = "text") -> Column:
 def text_bytes(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text of an Arrow array without nulls."""
     return texts.cast(pa.binary()).to_pylist()
-
-
-def ragged_take(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Positions ``starts[i] .. starts[i]+lengths[i]-1`` for every i, in order."""
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)

@@ -60,15 +60,15 @@ def named_texts(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
 def exact_classes(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text): doc_id, keep_id (the largest
-    doc_id with the same text), group_size, kept and text_sha256.
+    doc_id with the same text), group_size, kept, text_sha256 and text_key (a 64-bit hash).
 
     A null text equals an empty one. Exactly one row of each group is kept, also
     where rows repeat the largest doc_id; a null doc_id is smaller than any other.
     """
     text = clean_text()
-    about = F.struct("doc_id", F.sha2(text.cast("binary"), 256).alias("sha"))
+    about = F.struct("doc_id", F.sha2(text.cast("binary"), 256).alias("sha"), F.xxhash64(text).alias("text_key"))
     named = named_texts(docs.select(text.alias("text"), about.alias("about")), block_bytes)
-    named = named.select("row", "about.doc_id", "about.sha", "blocks", "name")
+    named = named.select("row", "about.*", "blocks", "name")
     groups = named.groupBy("blocks", "name").agg(
         F.max(F.struct("doc_id", "row")).alias("best"), F.count("*").alias("group_size")
     )
@@ -78,28 +78,22 @@ def exact_classes(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         "group_size",
         (F.col("row") == F.col("best.row")).alias("kept"),
         F.col("sha").alias("text_sha256"),
+        "text_key",
     )
 
 
 def select_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``verdicts`` (doc_id, text_sha256, kept) keeps, with
-    all their columns.
-
-    Rows are told apart by doc_id and text. Where rows repeat both and the verdicts
-    keep fewer of them, one stays.
-    """
-    key = ["id", "sha"]
-    rows = docs.select(
-        F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"),
-        F.sha2(clean_text().cast("binary"), 256).alias("sha"),
-        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
-    )
-    found = verdicts.groupBy(
-        F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"), F.col("text_sha256").alias("sha")
-    ).agg(F.count("*").alias("rows"), F.count_if("kept").alias("stay"))
-    found = written(found.where("stay > 0"), "kept-rows")
-    kept = rows.join(found.where("stay = rows").select(*key), key, "left_semi").select("doc.*")
-    repeated = found.where("stay < rows").select(*key)
+    """The rows of ``docs`` that ``verdicts`` (doc_id, text_key, kept; one for each
+    row) keeps, with all their columns. Rows are told apart by doc_id and text; of
+    rows that repeat both, one stays."""
+    key = ["id", "text_key"]
+    id_ = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id")
+    doc = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
+    rows = docs.select(id_, F.xxhash64(clean_text()).alias("text_key"), doc)
+    found = verdicts.groupBy(id_, "text_key").agg(F.count("*").alias("rows"), F.max("kept").alias("kept"))
+    found = written(found.where("kept"), "kept-rows")
+    kept = rows.join(found.where("rows = 1").select(*key), key, "left_semi").select("doc.*")
+    repeated = found.where("rows > 1").select(*key)
     if repeated.isEmpty():
         return kept
     single = rows.join(repeated, key, "left_semi").groupBy(*key).agg(F.first("doc").alias("doc"))

@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from coursepulse.llm.common import ragged_take
-
 _SPACES = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 #: A space beside other white space, where a text can't be cut at each space.
 _SPACE_RUN = f" {_SPACES}|{_SPACES} "
@@ -34,29 +33,35 @@ class WordEncoder:
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._memo: dict[str, bytes] = {}
         self._limit = memo
+        self._ends = dict(zip(".,", self._encoded([".", ","])))
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text, as native unsigned 32-bit integers."""
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     def _words(self, words: list[str]) -> list[bytes]:
         """Ids of each word with a space before it."""
-        memo = self._memo
-        found = [memo.get(w) for w in words]
+        memo, ends = self._memo, self._ends
+        found = list(map(memo.get, words))
         missing = [i for i, ids in enumerate(found) if ids is None]
-        if len(memo) + len(missing) > self._limit:
+        # A full stop or comma after a letter or digit is a token of its own.
+        stems = [w[:-1] if w[-1:] in ends and w[-2:-1].isalnum() else w for w in map(words.__getitem__, missing)]
+        new = list({w for w in stems if w not in memo})
+        fresh = dict(zip(new, self._encoded([" " + w for w in new])))
+        for i, stem in zip(missing, stems):
+            ids = fresh.get(stem) or memo.get(stem, b"")
+            found[i] = ids if len(stem) == len(words[i]) else ids + ends[words[i][-1]]
+        if len(memo) + len(fresh) > self._limit:
             memo.clear()
-        for i, ids in zip(missing, self._encoded([" " + words[i] for i in missing])):
-            found[i] = ids
-            if len(words[i]) <= 64:
-                memo[words[i]] = ids
+        memo.update((w, ids) for w, ids in fresh.items() if len(w) <= 64)
         return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and where each text's ids begin (one more entry
         than texts). A null text has no ids."""
         if not len(texts):
-            return np.zeros(0, "<u4"), np.zeros(1, np.int64)
+            return np.zeros(0, np.uint32), np.zeros(1, np.int64)
         texts = pc.fill_null(texts, "")
         if pc.any(pc.match_substring_regex(texts, _SPACE_RUN)).as_py():
             pieces = pa.array([_LONE_SPACE.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
@@ -66,16 +71,15 @@ class WordEncoder:
         words = pieces.values[bounds[0] : bounds[-1]]
         bounds = bounds - bounds[0]
         coded = words.dictionary_encode()
-        codes = coded.indices.to_numpy().astype(np.int64)
+        codes = coded.indices.to_numpy().copy()
         first = words.take(pa.array(bounds[:-1])).to_pylist()  # without a space before them
         codes[bounds[:-1]] = len(coded.dictionary) + np.arange(len(first))
-        parts = self._words(coded.dictionary.to_pylist()) + self._encoded(first)
-        lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        starts = np.cumsum(lengths) - lengths
-        flat = np.frombuffer(b"".join(parts), "<u4")
-        each = lengths[codes]
-        ends = np.concatenate([[0], np.cumsum(each)])
-        return flat[ragged_take(starts[codes], each)], ends[bounds]
+        parts = pa.array(self._words(coded.dictionary.to_pylist()) + self._encoded(first), pa.large_binary())
+        placed = parts.take(pa.array(codes))
+        _, ends, data = placed.buffers()
+        ids = np.frombuffer(data, np.uint32) if data and data.size else np.zeros(0, np.uint32)
+        at = np.frombuffer(ends, np.int64)[: len(codes) + 1] // 4
+        return ids[: at[-1]], at[bounds]
 
 
 _encoders: dict[str, WordEncoder] = {}
