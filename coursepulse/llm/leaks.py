@@ -69,7 +69,9 @@ def leaked_items(
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows in whose text a benchmark item stands."""
     leaked = leaked_items(docs, benchmark).select("text_key").distinct()
-    return docs.join(leaked, F.xxhash64(clean_text()) == F.col("text_key"), "left_anti")
+    doc = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
+    rows = docs.select(F.xxhash64(clean_text()).alias("text_key"), doc)
+    return rows.join(leaked, "text_key", "left_anti").select("doc.*")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

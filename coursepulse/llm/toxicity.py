@@ -166,6 +166,14 @@ def scored(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFr
     return docs.withColumn(name, score(clean_text()))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose text is more likely toxic than not."""
+    name = "toxicity"
+    while name in docs.columns:
+        name += "_"
+    return scored(docs, fit(docs, labels), name).where(F.col(name) < 0.5).drop(name)
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
