@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from coursepulse.session import prepare, scratch_path
 
 #: Rows and bytes in one Arrow batch. Long documents make the second bound count.
-BATCH_ROWS = 5000
-BATCH_BYTES = 16 << 20
+BATCH_ROWS = 2500
+BATCH_BYTES = 8 << 20
 
 BYTE_BPE = "byte_bpe_50k.json"
 

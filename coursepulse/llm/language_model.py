@@ -42,7 +42,6 @@ PAIR_WEIGHT = 0.8
 HEAD = 1_000_000
 #: Bits of the filter that one task fills at once.
 SLICE_BITS = 1 << 21
-EMPTY = np.zeros(SLICE_BITS // 8, np.uint8)
 END = np.uint64(0x5EED)
 WORD, LETTERS = 0, 1
 
@@ -148,11 +147,10 @@ def filled(own: CountFilter, counts: DataFrame) -> CountFilter:
             order = np.argsort(at, kind="stable")
             for rows in np.split(order, np.flatnonzero(np.diff(at[order])) + 1):
                 if len(rows):
-                    part = np.unpackbits(parts.get(int(at[rows[0]]), EMPTY), bitorder="little")
+                    part = parts.setdefault(int(at[rows[0]]), np.zeros(SLICE_BITS, np.uint8))
                     own.fill(part, keys[rows], n[rows])
-                    parts[int(at[rows[0]])] = np.packbits(part, bitorder="little")
         for at, part in parts.items():
-            yield pa.RecordBatch.from_pydict({"slice": [at], "part": [part.tobytes()]})
+            yield pa.RecordBatch.from_pydict({"slice": [at], "part": [np.packbits(part, bitorder="little").tobytes()]})
 
     keyed = counts.select(F.pmod("key", F.lit(own.slices)).alias("slice"), "key", "n").repartition("slice")
     held = keyed.groupBy("slice", "key").agg(F.sum("n").alias("n"))

@@ -25,7 +25,7 @@ _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 class WordEncoder:
     """Holds a tokenizer and the ids of up to ``memo`` words of at most 64 characters."""
 
-    def __init__(self, path: str, memo: int = 1_000_000):
+    def __init__(self, path: str, memo: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

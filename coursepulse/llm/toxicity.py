@@ -45,7 +45,7 @@ def letter_counts(sample: DataFrame, order: int = ORDER) -> DataFrame:
 class ExpressionModel:
     """The log-likelihood ratio of words, from the counts of ``letter_counts``."""
 
-    def __init__(self, counts: list[tuple[str, int, int]], order: int = ORDER, memo: int = 500_000):
+    def __init__(self, counts: list[tuple[str, int, int]], order: int = ORDER, memo: int = 200_000):
         self.order, self.limit, self.memo = order, memo, {}
         shared = self._shared({gram for gram, _, _ in counts})
         totals = [Counter(), Counter()]
