@@ -38,8 +38,8 @@ STEPS = 2
 STRETCH = 64
 KNOWN_SHARE = 0.1
 PAIR_WEIGHT = 0.8
-#: Words whose exact counts go to all workers; those of other words are joined.
-HEAD = 1_000_000
+#: The most frequent words, whose exact counts go to all workers, at most; those of other words are joined.
+HEAD = 300_000
 #: Bits of the filter that one task fills at once.
 SLICE_BITS = 1 << 21
 END = np.uint64(0x5EED)
@@ -234,13 +234,16 @@ def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
     total, distinct, once = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
     total = total or 0
     step = F.floor(STEPS * F.log2("n") + 1e-9).cast("int") + 1
-    values = dict(counts.groupBy(step.alias("q")).agg(F.avg("n")).collect())
-    values = np.array([values.get(q, 2 ** ((q - 1) / STEPS)) if q else 0 for q in range(max(values, default=0) + 2)], float)
+    by_level = {q: (mean, n) for q, mean, n in counts.groupBy(step.alias("q")).agg(F.avg("n"), F.count("*")).collect()}
+    top = max(by_level, default=0) + 1
+    values = np.array([0, *(by_level.get(q, (2 ** ((q - 1) / STEPS), 0))[0] for q in range(1, top + 1))], float)
+    words = np.array([by_level.get(q, (0, 0))[1] for q in range(top, 0, -1)])
+    lowest = top - int(np.searchsorted(np.cumsum(words), HEAD, side="right")) + 1
     pairs = _pair_rows(texts)
     least = max(1, math.ceil(total * BITS / (MAX_BYTES * 8)))
     grams, spelling = _spelling(rows.where((F.col("kind") == LETTERS) & (F.col("n") > 1)))
-    head = counts.orderBy(F.desc("n"), "key").limit(HEAD).toPandas()
-    keys = head["key"].to_numpy(np.int64).view(np.uint64)
+    head = counts.where(step >= lowest).toArrow()
+    keys = head["key"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(keys)
     model = LanguageModel(
         words=filled(CountFilter(min(4 * BITS * distinct, MAX_BYTES * 8 // 2), 1), counts),
@@ -252,7 +255,7 @@ def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
         grams=grams,
         spelling=spelling,
         head=keys[order] if len(keys) else np.zeros(1, np.uint64),
-        head_counts=head["n"].to_numpy(np.int64)[order] if len(keys) else np.zeros(1, np.int64),
+        head_counts=head["n"].to_numpy().astype(np.int64)[order] if len(keys) else np.zeros(1, np.int64),
     )
     return model, counts
 
@@ -260,8 +263,8 @@ def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
 def _spelling(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """log10 probabilities of a letter after three others, for sequences that occur
     more than once."""
-    found = rows.select("key", "n").toPandas().sort_values("key")
-    grams, n = found["key"].to_numpy(np.int64), found["n"].to_numpy(float)
+    found = rows.select("key", "n").toArrow().sort_by("key")
+    grams, n = found["key"].to_numpy().astype(np.int64), found["n"].to_numpy().astype(float)
     if not len(grams):
         return np.zeros(1, np.int64), np.full(1, -3.0)
     _, group = np.unique(grams >> 8, return_inverse=True)
