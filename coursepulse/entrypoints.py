@@ -25,7 +25,7 @@ from coursepulse.plans import runs
 from coursepulse.session import prepare, scratch_path
 from coursepulse.settings import DEFAULTS, UTC, Settings
 from coursepulse.sources.landed import accepted_pages as _accepted, resource_pages
-from coursepulse.sources.tables import Tables
+from coursepulse.sources.tables import Tables, table_path
 from coursepulse.streaming import ingest
 
 
@@ -626,24 +626,25 @@ def run_audit(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -
 # --------------------------------------------------------------- streaming
 
 
+def _stream(c: Context, name: str, purpose: str, job, *more) -> str:
+    """Run a stream job over one whole table; the folder it wrote to."""
+    root, table = scratch_path(c.spark, purpose), getattr(c.t, name)
+    source = ingest.table_source(table, table_path(c.folder, name))
+    ingest.require_input(job(c.spark, source, f"{root}/out", f"{root}/checkpoint", None, *more), table)
+    return f"{root}/out"
+
+
 def accepted_pages_stream(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    root = scratch_path(c.spark, "pages-stream")
-    ingest.ingest_pages(c.spark, folder, f"{root}/out", f"{root}/checkpoint", "api_pages.parquet")
-    return ingest.bronze_pages(c.spark, f"{root}/out")
+    return ingest.bronze_pages(c.spark, _stream(c, "api_pages", "pages-stream", ingest.ingest_pages))
 
 
 def caliper_event_dedup_stream(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    root = scratch_path(c.spark, "event-dedup")
-    ingest.dedup_events(c.spark, folder, f"{root}/out", f"{root}/checkpoint", "caliper_events.parquet")
-    return ingest.deduplicated_events(c.spark, f"{root}/out")
+    return ingest.deduplicated_events(c.spark, _stream(c, "caliper_events", "event-dedup", ingest.dedup_events))
 
 
 def hourly_media_starts_stream(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    root = scratch_path(c.spark, "hourly-stream")
-    ingest.stream_hourly_starts(
-        c.spark, folder, f"{root}/out", f"{root}/checkpoint", "caliper_events.parquet", c.settings
-    )
-    return ingest.hourly_starts_result(c.spark, c.t.caliper_events, f"{root}/out", c.settings)
+    out = _stream(c, "caliper_events", "hourly-stream", ingest.stream_hourly_starts, c.settings)
+    return ingest.hourly_starts_result(c.spark, c.t.caliper_events, out, c.settings)

@@ -61,8 +61,10 @@ def week_start(ts: Column | str) -> Column:
 
 
 def next_link(link_header: Column | str) -> Column:
-    """URL of the ``rel="next"`` entry of an HTTP Link header, or null."""
-    pattern = r'<([^>]*)>\s*;\s*rel="?next"?(?:\s*[,;]|\s*$)'
+    """URL of the ``rel="next"`` entry of an HTTP Link header, or null. Other
+    parameters may stand before ``rel``."""
+    other = r'(?:\s*;\s*(?!rel\s*=)[^;,"]*(?:"[^"]*")?)*'
+    pattern = r"<([^>]*)>" + other + r'\s*;\s*rel\s*=\s*"?next"?(?:\s*[,;]|\s*$)'
     return F.nullif(F.regexp_extract(col(link_header), pattern, 1), F.lit(""))
 
 
@@ -104,12 +106,20 @@ def json_has_key(json_text: Column | str, key: str) -> Column:
 
 
 def valid_json(c: Column | str) -> Column:
-    """True when the text parses as a JSON object or array.
+    """True when the whole text is one JSON value.
 
-    API responses are objects or arrays, so the test streams through the
-    document (``json_object_keys`` / ``json_array_length`` skip values without
-    building them) instead of materialising it; a truncated document fails
-    either way. About 40% cheaper than building a variant per body.
+    Put in brackets, such a text is an array with one element; truncated text and
+    text with something after the value are not. The document is read through
+    without being built.
     """
-    c = col(c)
-    return F.coalesce(F.json_array_length(c).isNotNull() | F.json_object_keys(c).isNotNull(), F.lit(False))
+    return F.coalesce(F.json_array_length(_bracketed(c)) == 1, F.lit(False))
+
+
+def json_value(c: Column | str, path: str) -> Column:
+    """The value at ``path`` (from ``$``) as text; null when the text around it is
+    truncated or followed by something else."""
+    return F.get_json_object(_bracketed(c), "$[0]" + path.removeprefix("$"))
+
+
+def _bracketed(c: Column | str) -> Column:
+    return F.concat(F.lit("["), col(c), F.lit("]"))

@@ -65,7 +65,9 @@ class Store:
             return self._known[name]
         try:
             log = self.spark.read.parquet(self._versions_path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise  # an unreadable log is no first run
             return None
         version = log.agg(F.max("version").alias("v")).first()["v"]
         if version is not None:
@@ -143,7 +145,9 @@ class Store:
         """Id of the latest published snapshot of a group, or None."""
         try:
             log = self.spark.read.parquet(self._log_path(group))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise  # an unreadable log is no first run
             return None
         row = log.agg(F.max_by("snapshot_id", F.struct("published_at", "snapshot_id")).alias("s")).first()
         return None if row is None else row["s"]
@@ -213,7 +217,9 @@ class Store:
             return None
         try:
             return self.spark.read.parquet(self._snapshot_path(group, sid, "_violations"))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise  # an unreadable log is no first run
             return None
 
 

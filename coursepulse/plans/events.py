@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursepulse.functions.columns import hour_label, padded_ascii_int, week_start
+from coursepulse.functions.columns import hour_label, json_value, padded_ascii_int, valid_json, week_start
 from coursepulse.settings import DEFAULTS, EVENT_ACTOR_PATH, EVENT_ID_PATH, Settings
 
 
@@ -30,7 +30,7 @@ def start_filter(settings: Settings = DEFAULTS) -> Column:
 
 def course_id_text(settings: Settings = DEFAULTS) -> Column:
     """The course id value as text (numbers as written, strings unquoted)."""
-    return F.get_json_object(F.col("event"), settings.course_id_path)
+    return json_value("event", settings.course_id_path)
 
 
 def with_course_text(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -64,7 +64,7 @@ def media_start_rejects(events: DataFrame, settings: Settings = DEFAULTS) -> Dat
     """Media starts dropped only for their course id, with the reason."""
     raw = with_course_text(events.where(start_filter(settings)), settings)
     rejected = raw.where(padded_ascii_int("_raw").isNull())
-    bad_json = F.col("event").isNull() | F.try_parse_json(F.col("event")).isNull()
+    bad_json = ~valid_json("event")
     reason = (
         F.when(bad_json, F.lit("bad_json"))
         .when(F.col("_raw").isNull(), F.lit("missing"))

@@ -215,12 +215,11 @@ def run_media_usage(store: Store, inputs, settings: Settings = DEFAULTS) -> Data
     """
     started = _now()
     appended = load_hourly(store, inputs.caliper_events, settings)
-    objects = md.media_objects(accepted_pages(inputs.api_pages))
+    objects = md.media_objects(accepted_pages(inputs.api_pages)).checkpoint(eager=True)
     mark = media_mark(store, settings)
     load_media_catalog(store, objects, mark)
     load_media_links(store, objects, mark, settings)
-    latest_event = max_time(inputs.caliper_events, "event_time")
-    record_run(store, "media_usage", started, [("EVENT_STORE", latest_event), ("MEDIA_API", None)])
+    record_run(store, "media_usage", started, [("EVENT_STORE", None), ("MEDIA_API", None)])
     return appended
 
 

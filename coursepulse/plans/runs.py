@@ -37,7 +37,8 @@ def warehouse_freshness(meta: DataFrame, key: str = "canvasdatadate") -> DataFra
 
 
 def job_run_durations(history: DataFrame) -> DataFrame:
-    seconds = F.unix_seconds("finished_at") - F.unix_seconds("started_at")
+    micros = F.unix_micros("finished_at") - F.unix_micros("started_at")
+    seconds = F.floor(micros / 1_000_000)
     return history.select("id", "job_name", seconds.alias("seconds"), clock_text(seconds).alias("duration"))
 
 

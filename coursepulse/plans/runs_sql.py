@@ -9,7 +9,7 @@ SELECT id, job_name, s AS seconds,
        lpad(CAST((s % 86400) // 3600 AS VARCHAR), 2, '0') || ':' ||
        lpad(CAST((s % 3600) // 60 AS VARCHAR), 2, '0') || ':' ||
        lpad(CAST(s % 60 AS VARCHAR), 2, '0') AS duration
-FROM (SELECT id, job_name, CAST(epoch(finished_at) AS BIGINT) - CAST(epoch(started_at) AS BIGINT) AS s FROM job_history)
+FROM (SELECT id, job_name, CAST(floor((epoch_us(finished_at) - epoch_us(started_at)) / 1000000) AS BIGINT) AS s FROM job_history)
 """
 
 LAST_JOB_RUNS = """

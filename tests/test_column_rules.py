@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from coursepulse.functions import columns as C
+from coursepulse.plans.runs import job_run_durations
 
 ALPHABET = st.sampled_from(list("0123456789 \t\nabx_>,\"'<>;=０１") + ["rel", "next", "scid", "٣"])
 TEXT = st.lists(ALPHABET, max_size=12).map("".join)
@@ -78,7 +79,32 @@ def test_next_link(spark, headers):
     assert run(spark, values, C.next_link) == expected
 
 
+def test_next_link_after_other_parameters(spark):
+    headers = [
+        '<u>; title="p"; rel="next"',
+        '<a>; rel="prev", <b>; title="x, y"; rel="next"',
+        '<a>; rel="prev"; title="next", <b>; rel="last"',
+    ]
+    assert run(spark, headers, C.next_link) == ["u", "b", None]
+
+
+# Made-up texts: whole JSON values, then truncated ones and ones with something after the value.
+GOOD_JSON = ['{"a": [1, {"b": 2}]}', "[]", "null", "3", '{"a": 1, "a": 2}', ' {"a": 1} ']
+BAD_JSON = ["[1, 2", '{"a": ', "", '{"a": 1} junk', '{"a": 1}}', "[1] x", "1, 2", None]
+
+
 def test_valid_json_bodies(spark):
-    # made-up bodies: complete, truncated and bare-scalar documents
-    bodies = ['{"a": [1, {"b": 2}]}', "[]", "[1, 2", '{"a": ', "", "null", "3", None]
-    assert run(spark, bodies, C.valid_json) == [True, True, False, False, False, False, False, False]
+    expected = [True] * len(GOOD_JSON) + [False] * len(BAD_JSON)
+    assert run(spark, GOOD_JSON + BAD_JSON, C.valid_json) == expected
+
+
+def test_json_value_needs_a_whole_document(spark):
+    texts = ['{"a": {"b": 7}}', '{"a": {"b": 7}} junk', '{"a": {"b": 7}', '{"a": {"b": 7}}}', None]
+    assert run(spark, texts, lambda c: C.json_value(c, "$.a.b")) == ["7", None, None, None, None]
+
+
+def test_run_durations_floor_the_difference(spark):
+    times = [("2025-01-01 00:00:00.9", "2025-01-01 00:00:01.1"), ("2025-01-01 00:00:00.1", "2025-01-01 00:00:02.2")]
+    rows = spark.createDataFrame([(i, "job", a, b) for i, (a, b) in enumerate(times)], "id int, job_name string, a string, b string")
+    history = rows.select("id", "job_name", F.to_timestamp("a").alias("started_at"), F.to_timestamp("b").alias("finished_at"))
+    assert [r.seconds for r in job_run_durations(history).orderBy("id").collect()] == [0, 2]

@@ -1,6 +1,7 @@
 """Jobs with output: incremental loads, snapshot publishing, resets, audit
 rows, CSV export, and the streaming jobs' restart behaviour."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -236,3 +237,42 @@ def test_hourly_stream_over_two_batches_equals_batch(spark, small, scratch):
     result = ingest.hourly_starts_result(spark, events, f"{scratch}/out")
     batch = ingest.windowed_starts(ep.media_start_events(spark, small))
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, batch.collect()))
+
+
+@pytest.mark.parametrize("layout", ["parts", "days"])
+def test_streams_read_folder_tables(spark, small, scratch, layout):
+    inputs = Tables(spark, small)
+    for name, day in (("api_pages", "fetched_at"), ("caliper_events", "event_time")):
+        table = getattr(inputs, name)
+        if layout == "parts":
+            table.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+        else:
+            dated = table.withColumn("event_date", F.date_trunc("month", day).cast("date"))
+            dated.write.partitionBy("event_date").parquet(f"{scratch}/{name}.parquet")
+    for job in (ep.accepted_pages_stream, ep.caliper_event_dedup_stream, ep.hourly_media_starts_stream):
+        rows = job(spark, scratch).collect()
+        assert rows and sorted(map(str, rows)) == sorted(map(str, job(spark, small).collect()))
+
+
+def test_stream_without_input_is_an_error(spark, small):
+    with pytest.raises(RuntimeError, match="no file"):
+        ingest.require_input(0, Tables(spark, small).caliper_events)
+
+
+def test_streams_survive_a_stop_in_mid_write(spark, small, scratch):
+    for name in ("events", "quarantine", "candidates"):
+        # what a run leaves that stopped before it committed
+        spark.range(3).write.parquet(f"{scratch}/out/{name}/batch_id=0/write=a0")
+    ingest.dedup_events(spark, small, f"{scratch}/out", f"{scratch}/events", "caliper_events.parquet")
+    ingest.ingest_pages(spark, small, f"{scratch}/out", f"{scratch}/pages", "api_pages.parquet")
+    events = ingest.deduplicated_events(spark, f"{scratch}/out")
+    assert events.count() == ep.caliper_event_dedup_stream(spark, small).count()
+    assert ingest.bronze_pages(spark, f"{scratch}/out").count() == ep.accepted_pages(spark, small).count()
+
+
+def test_event_dedup_prefers_an_earlier_copy_of_a_later_batch(spark, scratch):
+    row = lambda day: (dt.datetime(2025, 9, day), "app", "t", "a", '{"id": "e1"}')
+    for day in (3, 1):
+        spark.createDataFrame([row(day)], schemas.CALIPER_EVENTS).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        ingest.dedup_events(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt")
+    assert [r.event_time.day for r in ingest.deduplicated_events(spark, f"{scratch}/out").collect()] == [1]
