@@ -20,8 +20,9 @@ SEEDS = ("110110101", "101011011")
 #: An item has leaked if this share of its words stands in a text, in their places.
 MIN_OVERLAP = 0.5
 
-#: Characters of benchmark text in one broadcast. A larger benchmark is matched in several blocks.
-BLOCK_CHARS = 8_000_000
+#: Characters of benchmark text in one broadcast, which holds the words once and one
+#: short row for each seed. A larger benchmark is matched in several blocks.
+BLOCK_CHARS = 4_000_000
 
 
 def _words(text: Column) -> Column:
@@ -56,8 +57,9 @@ def leaked_items(
     found = None
     for block in range(blocks):
         own = items.where(F.pmod("hash", F.lit(blocks)) == block)
-        probes = _seeds(own, seeds, "item_at").select("seed", "item_id", "item_at", F.col("words").alias("item"))
-        hits = _seeds(texts, seeds, "doc_at").join(F.broadcast(probes), "seed")
+        probes = _seeds(own, seeds, "item_at").select("seed", "item_id", "item_at", "hash")
+        wordings = own.select("hash", F.col("words").alias("item")).dropDuplicates(["hash"])
+        hits = _seeds(texts, seeds, "doc_at").join(F.broadcast(probes), "seed").join(F.broadcast(wordings), "hash")
         same = F.expr("size(filter(sequence(0, size(item) - 1), i -> get(words, doc_at - item_at + i) = item[i]))")
         part = hits.select("doc_id", "text_key", "item_id", F.size("item").alias("item_words"), same.alias("equal_words"))
         found = part if found is None else found.unionByName(part)
