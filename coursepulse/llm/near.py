@@ -32,8 +32,10 @@ WORDS = 5
 BANDS, ROWS = 20, 4
 #: Bits of a sketch, and hashes in it at most, by expectation.
 BITS, SAMPLE = 2048, 1024
-#: Rows of a bucket that one comparison holds. Larger buckets are compared block by block.
+#: Rows of a bucket that one comparison holds. Larger buckets are compared block by block,
+#: after their rows have been linked to a few of them, the pivots.
 BLOCK = 4096
+PIVOTS = 8
 #: Nodes whose keys may be broadcast to fetch their texts; beyond, a shuffle join does.
 BROADCAST_ROWS = 5_000_000
 
@@ -111,18 +113,23 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 class Bucket:
-    """Candidates of one bucket: nodes, band keys and sketches, one row each."""
-
-    def __init__(self, nodes: list, bands: np.ndarray, halved: np.ndarray, maps: np.ndarray, sizes: np.ndarray):
-        self.nodes, self.bands, self.halved, self.maps, self.sizes = nodes, bands, halved, maps, sizes
-
-    def similar(self, i: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Estimated similarity of row i to all later rows, and how far it may be off."""
-        later = slice(i + 1, None)
-        both = np.maximum(self.halved[i], self.halved[later])
-        one, two = both - self.halved[i], both - self.halved[later]
+    """Candidates of one bucket, one row each: nodes, band keys, sketches, and whether
+    a row is ``settled``, which means linked with all other settled ones already."""
+
+    def __init__(self, rows: pa.Table):
+        n, whole = len(rows), rows.combine_chunks()
+        numbers = lambda c: whole[c].combine_chunks().flatten().to_numpy().reshape(n, -1).astype(np.int64)
+        self.nodes, self.band = whole["node"].to_pylist(), int(whole["band"][0].as_py())
+        self.bands, self.sizes, self.halved = numbers("bands"), numbers("sizes"), whole["halved"].to_numpy()
+        self.maps = np.frombuffer(b"".join(whole["sketch"].to_pylist()), np.uint64).reshape(n, 2, -1)
+        self.settled = whole["settled"].to_numpy()
+
+    def similar(self, i: int, rows: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Estimated similarity of row i to other ``rows``, and how far it may be off."""
+        both = np.maximum(self.halved[i], self.halved[rows])
+        one, two = both - self.halved[i], both - self.halved[rows]
         near = (one <= 1) & (two <= 1)
-        one, two, rows = np.minimum(one, 1), np.minimum(two, 1), np.arange(i + 1, len(self.nodes))
+        one, two = np.minimum(one, 1), np.minimum(two, 1)
         differ = np.bitwise_count(self.maps[i][one] ^ self.maps[rows, two]).sum(axis=1).astype(float)
         apart = -BITS / 2 * np.log(np.maximum(1 - 2 * differ / BITS, 1e-3))
         total = (self.sizes[i][one] + self.sizes[rows, two]).astype(float)
@@ -132,80 +139,149 @@ class Bucket:
         sampled = np.where(both > 0, least * (1 - least) * 2 / np.maximum(total, 1), 0)
         return found, 4 * np.sqrt(noise + sampled)
 
-    def links(self, least: float, band: int) -> Iterator[tuple]:
+    def links(self, least: float) -> Iterator[tuple]:
+        """Pairs to confirm. Rows already in one group aren't compared any more."""
         group, close = np.arange(len(self.nodes)), []
-        for i in range(len(self.nodes) - 1):
-            found, off = self.similar(i, least)
-            for j in np.flatnonzero(found >= least + off) + i + 1:
+        group[self.settled] = len(group)
+        for i in range(len(group) - 1):
+            rows = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
+            if not len(rows):
+                continue
+            found, off = self.similar(i, rows, least)
+            for j in rows[found >= least + off]:
                 if group[i] != group[j]:
                     group[group == group[j]] = group[i]
                     yield self.nodes[i], self.nodes[j]
-            close.append((i, np.flatnonzero((found >= least - off) & (found < least + off)) + i + 1))
+            close.append((i, rows[(found >= least - off) & (found < least + off)]))
         for i, others in close:
             others = others[group[others] != group[i]]
             # a pair that shares an earlier band was looked at there
-            earlier = (self.bands[others, :band] == self.bands[i, :band]).any(axis=1)
+            earlier = (self.bands[others, : self.band] == self.bands[i, : self.band]).any(axis=1)
             for j in others[~earlier]:
                 yield self.nodes[i], self.nodes[j]
 
+    def attached(self, least: float) -> tuple[list[tuple], list[tuple]]:
+        """With the pivots as the first, settled rows: the links that hold their largest
+        group together, and each other row surely similar to one of it, with that one."""
+        pivots = int(self.settled.sum())
+        group, tree, sure = np.arange(pivots), [], []
+        for i in range(pivots):
+            found, off = self.similar(i, np.arange(len(self.nodes)), least)
+            sure.append((found >= least + off) | (np.arange(len(found)) == i))
+            for j in np.flatnonzero(sure[i][:pivots]):
+                if group[i] != group[j]:
+                    group[group == group[j]] = group[i]
+                    tree.append((i, j))
+        main = group == np.bincount(group).argmax()
+        near = np.array(sure)[main, pivots:]
+        names = [self.nodes[i] for i in np.flatnonzero(main)]
+        rows = [(self.nodes[pivots + k], names[near[:, k].argmax()]) for k in np.flatnonzero(near.any(axis=0))]
+        return [(self.nodes[i], self.nodes[j]) for i, j in tree if main[i]], rows
+
+
+CELL = ["bucket", "i", "j"]
+
+
+def _cells(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The rows of each cell (``CELL``) side by side in one partition, settled ones first."""
+    rows = members.join(sketches, "node").repartition(*CELL).sortWithinPartitions(*CELL, F.desc("settled"), "node")
+    return rows.select(*CELL, "band", "node", "settled", "bands", "halved", "sketch", "sizes")
+
+
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Bucket]]:
+    """One cell at a time, with its key; cells of a single row are left out."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        cells = np.column_stack([batch.column(i).to_numpy() for i in (0, 1, 2)])
+        cuts = np.flatnonzero((cells[1:] != cells[:-1]).any(axis=1)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+            if start == end:
+                continue
+            if held and tuple(cells[start]) != last:
+                if sum(map(len, held)) > 1:
+                    yield last, Bucket(pa.Table.from_batches(held))
+                held = []
+            last = tuple(cells[start])
+            held.append(batch.slice(start, end - start))
+    if sum(map(len, held)) > 1:
+        yield last, Bucket(pa.Table.from_batches(held))
+
+
+def _pivot_links(large: DataFrame, sketches: DataFrame, least: float, block: int) -> DataFrame:
+    """Links the rows of large buckets (node, band, bucket, n) to pivots: node, pivot
+    and the bucket in which the node is settled by that. Links between pivots have no
+    bucket. Every block of a bucket meets the same pivots, so no task gets a whole bucket."""
+    blocks = F.ceil(F.col("n") / block).cast("int")
+    own = large.select(
+        "node", "band", "bucket", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("i"), F.lit(-1).alias("j"), F.lit(False).alias("settled")
+    )
+    slot = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(PIVOTS))
+    pivots = large.groupBy("bucket", "band", "n", slot.alias("slot")).agg(F.min("node").alias("node"))
+    pivots = pivots.select(
+        "node", "band", "bucket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("i"), F.lit(-1).alias("j"), F.lit(True).alias("settled")
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (bucket, i, _), rows in _buckets(batches):
+            tree, found = rows.attached(least)
+            tree = tree if i == 0 else []
+            a, b = zip(*tree, *found) if tree or found else ([], [])
+            where = pa.array([None] * len(tree) + [int(bucket)] * len(found), pa.int64())
+            yield pa.RecordBatch.from_arrays([where, pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["bucket", "node", "pivot"])
+
+    return _cells(own.unionByName(pivots), sketches).mapInArrow(run, "bucket long, node binary, pivot binary")
+
 
 def candidate_links(nodes: DataFrame, least: float, block: int = BLOCK) -> DataFrame:
     """Pairs (a, b) of ``nodes`` (signatures, one row for each node) that may have a
-    similarity of ``least`` or more, all groups of similar nodes being connected."""
+    similarity of ``least`` or more, all groups of similar nodes being connected.
+
+    In a bucket of more than ``block`` rows, most copies of one text are settled by a
+    link to a pivot. Only the other rows are compared with the whole bucket.
+    """
     keys = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
-    crowded = keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = keys.join(crowded, "bucket")
-    blocks = F.ceil(F.col("n") / block).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    members = members.withColumns({"blocks": blocks, "own": own}).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    )
-    cell = [F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")]
-    members = members.select("node", "band", "bucket", *cell)
     sketches = nodes.select("node", "bands", "halved", "sketch", "sizes")
-    rows = members.join(sketches, "node").repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j", "node")
-
-    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        """Rows of one cell of a bucket at a time."""
-        held: list[pa.RecordBatch] = []
-        last = None
-        for batch in batches:
-            cells = np.column_stack([batch.column(i).to_numpy() for i in (0, 1, 2)])
-            cuts = np.flatnonzero((cells[1:] != cells[:-1]).any(axis=1)) + 1
-            for start, end in zip([0, *cuts], [*cuts, len(batch)]):
-                if start == end:
-                    continue
-                if held and tuple(cells[start]) != last:
-                    yield pa.Table.from_batches(held)
-                    held = []
-                last = tuple(cells[start])
-                held.append(batch.slice(start, end - start))
-        if held:
-            yield pa.Table.from_batches(held)
+    crowded = written(keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
+    members = keys.join(crowded, "bucket")
+    whole = [F.lit(False).alias("settled"), F.lit(0).alias("i"), F.lit(0).alias("j")]
+    cells = members.where(F.col("n") <= block).select("node", "band", "bucket", *whole)
+    pairs = None
+    if not crowded.where(F.col("n") > block).isEmpty():
+        large = members.where(F.col("n") > block)
+        linked = written(_pivot_links(large, sketches, least, block), "pivot-links")
+        pairs = linked.select(F.col("node").alias("a"), F.col("pivot").alias("b")).where("a <> b")
+        cells = cells.unionByName(_open_cells(large, linked, block))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple] = []
-        for rows in groups(batches):
-            n = len(rows)
-            if n < 2:
-                continue
-            whole = rows.combine_chunks()
-            numbers = lambda c, kind: whole[c].combine_chunks().flatten().to_numpy().reshape(n, -1).astype(kind)
-            maps = np.frombuffer(b"".join(whole["sketch"].to_pylist()), np.uint64).reshape(n, 2, -1)
-            bucket = Bucket(
-                whole["node"].to_pylist(), numbers("bands", np.int64), whole["halved"].to_numpy(), maps, numbers("sizes", np.int64)
-            )
-            found += bucket.links(least, int(whole["band"][0].as_py()))
+        for _, rows in _buckets(batches):
+            found += rows.links(least)
             if len(found) > 10_000:
                 yield _link_rows(found)
                 found = []
         yield _link_rows(found)
 
-    ordered = rows.select("bucket", "i", "j", "band", "node", "bands", "halved", "sketch", "sizes")
-    pairs = ordered.mapInArrow(run, "a binary, b binary")
+    others = _cells(cells, sketches).mapInArrow(run, "a binary, b binary")
+    pairs = others if pairs is None else pairs.unionByName(others)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _open_cells(large: DataFrame, linked: DataFrame, block: int) -> DataFrame:
+    """Deals the rows of large buckets into cells so that each row not settled meets
+    every other row of its bucket in one of them."""
+    settled = linked.where("bucket is not null").select("bucket", "node", F.lit(True).alias("settled"))
+    rows = large.join(settled, ["bucket", "node"], "left").withColumn("settled", F.coalesce("settled", F.lit(False)))
+    blocks = lambda kind: F.ceil(F.count_if(kind) / block).cast("int")
+    sizes = rows.groupBy("bucket").agg(blocks(~F.col("settled")).alias("open"), blocks(F.col("settled")).alias("shut"))
+    rows = rows.join(sizes.where("open > 0"), "bucket")
+    place = lambda n: F.pmod(F.xxhash64("node"), F.greatest(F.col(n), F.lit(1))).cast("int")
+    own = F.when(F.col("settled"), F.col("open") + place("shut")).otherwise(place("open"))
+    last = F.when(F.col("settled"), F.col("open")).otherwise(F.col("open") + F.col("shut")) - 1
+    rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    return rows.select("node", "band", "bucket", "settled", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+
 def _link_rows(found: list[tuple]) -> pa.RecordBatch:
     a, b = zip(*found) if found else ([], [])
     return pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])

@@ -91,16 +91,17 @@ def test_near_groups(docs, empty, percent):
 
 
 def test_large_buckets_are_compared_in_blocks(spark):
-    base = words(5, 120)
+    bases = [words(5, 120), words(6, 120), words(5, 60) + words(7, 60)]
     rows = []
-    for i in range(60):
-        changed = list(base)
+    for i in range(150):
+        changed = list(bases[i % 7 % 3])
         for k in random.Random(i).sample(range(120), i % 6):
             changed[k] = f"new{i}"
         rows.append((i, " ".join(changed)))
     signed = common.written(near.signatures(spark.createDataFrame(rows, "doc_id long, text string")), "test")
     nodes = signed.dropDuplicates(["node"])
     links = near.candidate_links(nodes, 0.8, block=8)
+    assert links.count() < 4 * nodes.count()  # far from all pairs
     label = components(near.confirmed(links, nodes, spark.createDataFrame(rows, "doc_id long, text string"), 80))
     expected = len({x[2] for x in brute_components(rows, 80)})
     assert nodes.count() - label.count() == expected
