@@ -1,13 +1,14 @@
 """Run one job from the command line and write its result.
 
-    python -m coursepulse <job> <input folder> <output folder> [--format parquet|csv]
+    python -m coursepulse <job> <input folder> <output folder> [--format parquet|csv] [--store <folder>]
 
 or on a cluster, with the package shipped as a zip::
 
     spark-submit --py-files coursepulse.zip --conf spark.checkpoint.dir=<shared folder> \
         coursepulse/__main__.py <job> <input folder> <output folder>
 
-The output folder must not exist yet.
+The output folder must not exist yet. Load jobs that should add to what earlier runs
+loaded take the same ``--store`` each time.
 """
 
 from __future__ import annotations
@@ -48,6 +49,7 @@ def run_settings(args: argparse.Namespace) -> Settings:
         as_of=as_of.astimezone(dt.timezone.utc),
         inventory_terms=_terms(args.inventory_terms, DEFAULTS.inventory_terms),
         placement_terms=_terms(args.placement_terms, DEFAULTS.placement_terms),
+        store=args.store,
     )
 
 
@@ -60,6 +62,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser.add_argument("--as-of", help="run time (ISO 8601, UTC if no offset); default: now")
     parser.add_argument("--inventory-terms", help="comma-separated term ids of the course inventory")
     parser.add_argument("--placement-terms", help="comma-separated term ids whose published courses are surveyed")
+    parser.add_argument("--store", help="lasting folder for the tables of load jobs, which continue what it holds; default: a new one")
     args = parser.parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"coursepulse-{args.job}").getOrCreate()
     df = getattr(entrypoints, args.job)(spark, args.folder, run_settings(args))

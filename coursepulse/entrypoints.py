@@ -7,6 +7,7 @@ folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.html_forms import launch_form_fields as _form_fields
 from coursepulse.operators.scalars import max_time
+from coursepulse.operators.sinks import Store
+from coursepulse.plans import changes, media_use, rosters
 from coursepulse.plans import events as ev
 from coursepulse.plans import inventory as inv
 from coursepulse.plans import loads
@@ -417,12 +420,89 @@ def conform_course_snapshot(spark: SparkSession, folder: str, settings: Settings
     return rp.conform_course_snapshot(_ctx(spark, folder, settings).t.course_snapshot)
 
 
+# Keys deleted and renumbered in the sample run.
+KEY_CHANGES = {
+    "term": changes.KeyChanges({5202: 6202}, [5201]),
+    "account": changes.KeyChanges({10001: 91001}, [10002]),
+    "course": changes.KeyChanges({287654: 987654}, [300008, 300009]),
+    "course_section": changes.KeyChanges(deleted=[900000000]),
+}
+
+
 def course_delete_cascade(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Reach of the declared cascades over the stored course table: per term
-    and account, the courses a delete or key update would remove or rewrite.
-    ``plans.reports.course_delete_cascade`` applies concrete key changes."""
+    """Applies ``KEY_CHANGES`` to the tables of an inventory run and publishes the
+    result; returns what that does to each course."""
+    c = _ctx(spark, folder, settings)
+    root = scratch_path(c.spark, "key-changes")
+    prior = c.t.course_snapshot
+    tables = loads.build_inventory(c.t.api_pages, c.t.section_dim, prior, c.settings, staging=f"{root}/_staging")
+    marked = changes.marked_deletions(tables, KEY_CHANGES)
+    Store(c.spark, root).publish(loads.INVENTORY_GROUP, changes.changed_tables(marked, KEY_CHANGES))
+    return changes.course_cascade_report(marked, KEY_CHANGES)
+
+
+# Tool types retired or renumbered in the sample run.
+TOOL_REQUESTS = (
+    changes.ToolRequest(120544),
+    changes.ToolRequest(77002),
+    changes.ToolRequest(4411, with_placements=True),
+    changes.ToolRequest(31877, new_id=52017),
+    changes.ToolRequest(999999),
+)
+
+
+def tool_type_changes(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Applies ``TOOL_REQUESTS`` to tool types, placements and meetings and publishes
+    the changed tables; returns what became of each request."""
+    c = _ctx(spark, folder, settings)
+    built = loads.build_placements(c.t.api_pages, c.t.tool_type, c.settings)
+    placements, meetings = (built[name].checkpoint(eager=True) for name in ("lti_placement", "lti_zoom_meeting"))
+    report, tables = changes.tool_type_changes(c.t.tool_type, placements, meetings, TOOL_REQUESTS)
+    Store(c.spark, scratch_path(c.spark, "tool-changes")).publish(loads.PLACEMENT_GROUP, tables)
+    return report
+
+
+# ----------------------------------------------------------------- rosters
+
+
+def enrollment_section_moves(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Enrollments whose section changed between two pages of a listing."""
+    return rosters.section_moves(_accepted(_ctx(spark, folder, settings).t.roster_pages))
+
+
+def enrollment_refresh_load(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publishes the enrollment table with the courses of later, complete listings
+    replaced; returns the whole table."""
+    c = _ctx(spark, folder, settings)
+    acc = c.accepted(("courses", "enrollments"))
+    courses = c.courses(acc).checkpoint(eager=True)
+    later = _accepted(c.t.roster_pages)
+    table = rosters.refreshed_enrollments(inv.enrollment_table(c.nodes(acc, courses)), courses, later)
+    store = Store(c.spark, c.settings.store or scratch_path(c.spark, "enrollment-refresh"))
+    store.publish("enrollment", {"enrollment": table})
+    return store.read_published("enrollment", "enrollment", table.schema)
+
+
+# --------------------------------------------------------------- media use
+
+
+def media_play_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Plays, viewers and last play of every listed medium."""
+    c = _ctx(spark, folder, settings)
+    return media_use.media_play_summary(md.media_entries(_objects(c)), c.t.caliper_events, c.settings)
+
+
+def media_viewing_sessions(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Runs of one person's media events without a break of over 30 minutes."""
     c = _ctx(spark, folder, settings)
-    return rp.cascade_reach(c.t.course_snapshot)
+    return media_use.viewing_sessions(c.t.caliper_events, c.settings)
+
+
+def student_media_reach(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per course, the share of its active students who started any of its media."""
+    c = _ctx(spark, folder, settings)
+    acc = c.accepted(("courses", "enrollments"))
+    return media_use.student_media_reach(inv.enrollment_table(c.nodes(acc, c.courses(acc))), c.starts())
 
 
 # ------------------------------------------------------------------- media
@@ -568,7 +648,8 @@ def last_job_runs(spark: SparkSession, folder: str, settings: Settings = DEFAULT
 
 
 def _store(c: Context, purpose: str, tables=loads.RUN_TABLES, prior_course: bool = False):
-    return loads.new_store(c.spark, scratch_path(c.spark, purpose), c.t, tables, prior_course)
+    """The lasting store of the settings, or a new one; tables it lacks are copied from the inputs."""
+    return loads.new_store(c.spark, c.settings.store or scratch_path(c.spark, purpose), c.t, tables, prior_course)
 
 
 def course_catalog_load(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -581,6 +662,33 @@ def media_usage_load(spark: SparkSession, folder: str, settings: Settings = DEFA
     return loads.run_media_usage(_store(c, "media", loads.MEDIA_TABLES), c.t, c.settings)
 
 
+def media_usage_load_second_run(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Runs the media load twice on one store, a day apart; returns the hourly rows of the second run."""
+    c = _ctx(spark, folder, settings)
+    store = _store(c, "media", loads.MEDIA_TABLES)
+    loads.run_media_usage(store, c.t, c.settings)
+    next_day = dataclasses.replace(c.settings, as_of=c.settings.as_of + dt.timedelta(days=1))
+    return loads.run_media_usage(store, c.t, next_day)
+
+
+# The past period that the sample backfill recounts.
+BACKFILL = (dt.datetime(2025, 9, 15, tzinfo=UTC), dt.datetime(2025, 9, 29, tzinfo=UTC))
+
+
+def hourly_media_backfill(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Recounts the loaded hours of ``BACKFILL``; returns the hourly table as it then stands."""
+    c = _ctx(spark, folder, settings)
+    return loads.backfill_hourly(_store(c, "backfill", ("hourly_loaded",)), c.t.caliper_events, *BACKFILL, c.settings)
+
+
+def inventory_csv_export(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Runs the course catalog load and copies its tables to CSV; returns what was written."""
+    c = _ctx(spark, folder, settings)
+    store = _store(c, "catalog", prior_course=True)
+    loads.run_course_catalog(store, c.t, c.settings)
+    return loads.export_inventory(store, scratch_path(c.spark, "csv"))
+
+
 def tool_placement_load(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
     return loads.run_tool_placements(_store(c, "placements"), c.t, c.settings)

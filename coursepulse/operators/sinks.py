@@ -224,8 +224,9 @@ class Store:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV folder with a header line; nulls become empty fields. The folder
-    must not exist yet."""
-    df.write.mode("errorifexists").option("header", True).option("nullValue", "").option(
-        "emptyValue", '""'
-    ).csv(path)
+    """CSV folder with a header line in each file; nulls become empty fields, and
+    texts read back unchanged (quotes doubled, outer spaces kept). The folder must
+    not exist yet."""
+    options = {"header": True, "nullValue": "", "emptyValue": '""', "escape": '"'}
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("errorifexists").options(**options, **spaces).csv(path)

@@ -124,7 +124,11 @@ def account_table(accepted: DataFrame, courses: DataFrame) -> DataFrame:
 def enrollment_nodes(accepted: DataFrame, courses: DataFrame) -> DataFrame:
     """GraphQL enrollment nodes of retained courses, in arrival order."""
     ids = courses.select(F.col("canvas_id").cast("string").alias("request_key"))
-    pages = resource_pages(accepted, "enrollments").join(ids, "request_key", "left_semi")
+    return page_nodes(resource_pages(accepted, "enrollments").join(ids, "request_key", "left_semi"))
+
+
+def page_nodes(pages: DataFrame) -> DataFrame:
+    """The enrollment nodes of enrollment pages, with their place in the listing."""
     nodes = explode_records(pages, schemas.ENROLLMENT_PAYLOAD, "data.course.enrollmentsConnection.nodes")
     return nodes.select(
         "request_key",

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse import schemas
@@ -152,6 +152,33 @@ def _inventory_blocking():
     return key_rule & ~((F.col("table_name") == "course_section") & (F.col("rule") == "canvas_id:unique"))
 
 
+# Columns of the CSV copies, in their order.
+CSV_COLUMNS = {
+    "term": ["canvas_id", "name", "sis_id", "start_at", "end_at"],
+    "account": ["canvas_id", "name", "sis_id"],
+    "course": ["canvas_id", "sis_id", "name", "account_id", "term_id", "created_at", "workflow_state", "published_at"],
+    "course_section": ["canvas_id", "name", "sis_id"],
+    "enrollment": ["canvas_id", "user_id", "course_id", "course_section_id", "role_type", "workflow_state"],
+    "canvas_course_usage": ["date", "views", "participations", "course_id"],
+}
+
+
+def export_inventory(store: Store, csv_dir: str) -> DataFrame:
+    """Write the published inventory as one CSV folder per table; returns what was
+    written: table, header, records and empty fields, counted on the way out."""
+    observed = {name: Observation(f"{name}_csv") for name in CSV_COLUMNS}
+
+    def export(name: str, columns: list[str]) -> None:
+        empty = sum((F.col(c).isNull().cast("long") for c in columns), F.lit(0))
+        rows = store.read_published(INVENTORY_GROUP, name).select(*columns)
+        counted = rows.observe(observed[name], F.count(F.lit(1)).alias("records"), F.coalesce(F.sum(empty), F.lit(0)).alias("empty"))
+        write_csv(counted, f"{csv_dir}/{name}")
+
+    run_concurrently([lambda n=name, c=columns: export(n, c) for name, columns in CSV_COLUMNS.items()])
+    found = [(name, ",".join(c), observed[name].get["records"], observed[name].get["empty"]) for name, c in CSV_COLUMNS.items()]
+    return store.spark.createDataFrame(found, "table_name string, header string, records bigint, empty_fields bigint")
+
+
 # ------------------------------------------------------------------- media
 
 
@@ -185,6 +212,24 @@ def load_hourly(store: Store, events: DataFrame, settings: Settings = DEFAULTS)
     return rows
 
 
+def backfill_hourly(store: Store, events: DataFrame, start: dt.datetime, end: dt.datetime, settings: Settings = DEFAULTS) -> DataFrame:
+    """Replace the loaded hours from ``start`` up to ``end`` (whole hours) by a recount
+    of their events, as one new version of the table. Other rows keep their ids, new
+    ones get unused ids. Returns the whole table without ids; ``recounted`` marks new rows."""
+    hourly = store.read("hourly_loaded", schemas.HOURLY_LOADED)
+    hour = F.try_to_timestamp("event_hour_utc", F.lit("yyyy-MM-dd HH"))
+    exact = F.date_format(hour, "yyyy-MM-dd HH") == F.col("event_hour_utc")
+    inside = F.coalesce(exact & (hour >= F.lit(start)) & (hour < F.lit(end)), F.lit(False))
+    kept = hourly.where(~inside)
+    starts = ev.media_start_events(ev.bounded(events, start - dt.timedelta(microseconds=1), end), settings)
+    next_id = max_long(hourly, "id") + 1
+    fresh = sequence_ids(ev.hourly_rollup(starts), ["event_time_utc_latest", "course_id", "event_hour_utc"], "id", next_id)
+    fresh = conform(fresh, schemas.HOURLY_LOADED).checkpoint(eager=True)
+    store.write("hourly_loaded", kept.unionByName(fresh))
+    whole = kept.withColumn("recounted", F.lit(False)).unionByName(fresh.withColumn("recounted", F.lit(True)))
+    return whole.drop("id")
+
+
 def media_mark(store: Store, settings: Settings = DEFAULTS):
     """The inclusive media mark, read before this run inserts anything."""
     return max_time(store.read("media_loaded", schemas.MEDIA_LOADED), "created_at", settings.first_mark)

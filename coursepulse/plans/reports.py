@@ -258,68 +258,6 @@ def stage_counts(stages: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def course_delete_cascade(
-    snapshot: DataFrame,
-    kept_terms,
-    deleted_accounts: DataFrame | None = None,
-    term_key_map: DataFrame | None = None,
-    account_key_map: DataFrame | None = None,
-) -> DataFrame:
-    """Effect of the declared cascades of the course table's parents.
-
-    Deletes cascade: terms outside ``kept_terms`` and the accounts in
-    ``deleted_accounts`` (column ``canvas_id``) remove their courses. Updates
-    cascade: ``old_key -> new_key`` maps of term and account ids rewrite the
-    surviving courses' references. One row per affected course with the
-    action (``deleted`` or ``updated``), its cause (``term`` or ``account``)
-    and the course's term and account after the change.
-    """
-    terms = snapshot.select(F.col("term_id").alias("canvas_id")).distinct()
-    deleted_terms = terms.where(~F.col("canvas_id").isin(*kept_terms))
-    survivors = checks.cascade_delete(snapshot, "term_id", deleted_terms)
-    parts = [
-        snapshot.join(survivors.select("canvas_id"), "canvas_id", "left_anti").select(
-            "canvas_id", "term_id", "account_id", F.lit("deleted").alias("action"), F.lit("term").alias("cause")
-        )
-    ]
-    if deleted_accounts is not None:
-        kept = checks.cascade_delete(survivors, "account_id", deleted_accounts)
-        parts.append(
-            survivors.join(kept.select("canvas_id"), "canvas_id", "left_anti").select(
-                "canvas_id", "term_id", "account_id", F.lit("deleted").alias("action"), F.lit("account").alias("cause")
-            )
-        )
-        survivors = kept
-    for fk, key_map, cause in (("term_id", term_key_map, "term"), ("account_id", account_key_map, "account")):
-        if key_map is None:
-            continue
-        moved = survivors.join(key_map.select(F.col("old_key").alias(fk)), fk, "left_semi").select("canvas_id")
-        survivors = checks.cascade_update(survivors, fk, key_map)
-        parts.append(
-            survivors.join(moved, "canvas_id", "left_semi").select(
-                "canvas_id", "term_id", "account_id", F.lit("updated").alias("action"), F.lit(cause).alias("cause")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def cascade_reach(snapshot: DataFrame) -> DataFrame:
-    """Per parent key of the course table (term, account): the courses a delete
-    or key update of that parent cascades to."""
-    by_term = snapshot.where(F.col("term_id").isNotNull()).groupBy(F.col("term_id").alias("parent_id")).agg(
-        F.count(F.lit(1)).alias("courses")
-    )
-    by_account = snapshot.where(F.col("account_id").isNotNull()).groupBy(
-        F.col("account_id").alias("parent_id")
-    ).agg(F.count(F.lit(1)).alias("courses"))
-    return by_term.select(F.lit("term").alias("parent"), "parent_id", "courses").unionByName(
-        by_account.select(F.lit("account").alias("parent"), "parent_id", "courses")
-    )
-
-
 def term_course_counts(courses: DataFrame, records: DataFrame) -> DataFrame:
     """Per term and state: retained courses, and their listed students.
 

@@ -217,10 +217,3 @@ SELECT coalesce(l.course_id, m.course_id) AS course_id, coalesce(l.date, m.date)
        coalesce(m.media_starts, 0) AS media_starts
 FROM lms l FULL OUTER JOIN media m ON l.course_id = m.course_id AND l.date = m.date
 """
-
-COURSE_DELETE_CASCADE = """
-SELECT 'term' AS parent, term_id AS parent_id, count(*) AS courses FROM course_snapshot
-WHERE term_id IS NOT NULL GROUP BY term_id
-UNION ALL
-SELECT 'account', account_id, count(*) FROM course_snapshot WHERE account_id IS NOT NULL GROUP BY account_id
-"""

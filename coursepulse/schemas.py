@@ -101,6 +101,7 @@ SOURCE_STATUS = struct(
 
 INPUT_TABLES: dict[str, StructType] = {
     "api_pages": API_PAGES,
+    "roster_pages": API_PAGES,
     "caliper_events": CALIPER_EVENTS,
     "section_dim": SECTION_DIM,
     "course_snapshot": COURSE,

@@ -7,7 +7,7 @@ campus deployment the tables describe.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 UTC = dt.timezone.utc
 
@@ -59,7 +59,8 @@ class Settings:
     script_key: str = "scid"
     event_lateness: str = "7 days"
     warehouse_time_key: str = "canvasdatadate"
-    extra: dict = field(default_factory=dict)
+    #: Lasting folder of the tables that load jobs write; a new folder for each run if None.
+    store: str | None = None
 
 
 DEFAULTS = Settings()

@@ -68,20 +68,6 @@ def test_conform_and_cascades(spark):
     assert moved == {1: 11, 2: 20, 3: None}
 
 
-def test_course_delete_cascade_by_brute_force(spark):
-    from conftest import t
-
-    rows = [(1, None, "a", 10, 5201, None, None, "available"),
-            (2, None, "b", 10, 4999, None, None, "available"),
-            (3, None, "c", 11, 4999, None, None, "deleted"),
-            (4, None, "d", 11, 5204, t(2025, 1, 1), None, "completed")]
-    snap = spark.createDataFrame(rows, schemas.COURSE)
-    kept_terms = (5201, 5202, 5203, 5204)
-    got = sorted(tuple(r) for r in rp.course_delete_cascade(snap, kept_terms).collect())
-    expected = sorted((r[0], r[4], r[3], "deleted", "term") for r in rows if r[4] not in kept_terms)
-    assert got == expected
-
-
 def test_built_table_violations_on_small_tables(spark):
     term = spark.createDataFrame([(5201, "T", 1, None, None), (5201, "T", 1, None, None)], schemas.TERM)
     account = spark.createDataFrame([(10, "Dept", None), (11, "Dept", None)], schemas.ACCOUNT)
@@ -122,24 +108,3 @@ def test_command_line_runs_a_job(spark, data_root, scratch):
     early = f"{scratch}/early"
     assert main(["hourly_media_starts", folder, early, "--as-of", "2025-10-01T00:00:00+00:00"], spark=spark) == 0
     assert spark.read.parquet(early).count() < spark.read.parquet(out).count()
-
-
-def test_course_cascades_with_account_delete_and_key_updates(spark):
-    rows = [(1, None, "a", 10, 5201, None, None, "available"),
-            (2, None, "b", 11, 5201, None, None, "available"),
-            (3, None, "c", 12, 5202, None, None, "available"),
-            (4, None, "d", 12, 4999, None, None, "available")]
-    snap = spark.createDataFrame(rows, schemas.COURSE)
-    got = sorted(tuple(r) for r in rp.course_delete_cascade(
-        snap,
-        (5201, 5202),
-        deleted_accounts=spark.createDataFrame([(11,)], "canvas_id long"),
-        term_key_map=spark.createDataFrame([(5202, 6202)], "old_key long, new_key long"),
-        account_key_map=spark.createDataFrame([(12, 13)], "old_key long, new_key long"),
-    ).collect())
-    assert got == sorted([
-        (4, 4999, 12, "deleted", "term"),
-        (2, 5201, 11, "deleted", "account"),
-        (3, 6202, 12, "updated", "term"),
-        (3, 6202, 13, "updated", "account"),
-    ])
