@@ -14,8 +14,9 @@ JOBS = sorted(
     name for name, fn in vars(ep).items()
     if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == ep.__name__ and name != "Context"
 )
-# Reports over the fixed sample run return their own rows even on empty tables.
-FIXED_ROWS = {"run_audit", "reset_loaded_tables", "load_marks", "stage_counts"}
+# Reports over the fixed sample run, and those with a row for each table or request,
+# return their own rows even on empty tables.
+FIXED_ROWS = {"run_audit", "reset_loaded_tables", "load_marks", "stage_counts", "inventory_csv_export", "tool_type_changes"}
 
 
 @pytest.fixture(scope="module")
