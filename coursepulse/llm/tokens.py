@@ -1,9 +1,9 @@
 """Encoding of many texts with a byte-level BPE tokenizer.
 
-Such a tokenizer never joins what stands before a single space with the space
-and the word after it, so a text's ids are those of its first word followed by
-those of each " word". Every distinct word of a batch is encoded once and its ids
-are remembered, which is several times faster than encoding the texts.
+Such a tokenizer never joins what stands before a single space, or before a line
+feed, with what follows, so a text's ids are those of its first word followed by
+those of each " word" or "\\nword". Every distinct word of a batch is encoded once
+and its ids are remembered, which is faster than encoding the texts.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SPACES = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_SPACES = r"\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 #: A space beside other white space, where a text can't be cut at each space.
-_SPACE_RUN = f" {_SPACES}|{_SPACES} "
+_SPACE_RUN = f" [{_SPACES}]|[{_SPACES}] "
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: The end of a line, where a space is put in so that texts are cut there too.
+_LINE_END = f"([^{_SPACES}])\n"
 
 
 class WordEncoder:
@@ -41,14 +43,14 @@ class WordEncoder:
         return [array("I", x.ids).tobytes() for x in found]
 
     def _words(self, words: list[str]) -> list[bytes]:
-        """Ids of each word with a space before it."""
+        """Ids of each word with a space before it, unless it begins with a line feed."""
         memo, ends = self._memo, self._ends
         found = list(map(memo.get, words))
         missing = [i for i, ids in enumerate(found) if ids is None]
         # A full stop or comma after a letter or digit is a token of its own.
         stems = [w[:-1] if w[-1:] in ends and w[-2:-1].isalnum() else w for w in map(words.__getitem__, missing)]
         new = list({w for w in stems if w not in memo})
-        fresh = dict(zip(new, self._encoded([" " + w for w in new])))
+        fresh = dict(zip(new, self._encoded([w if w[:1] == "\n" else " " + w for w in new])))
         for i, stem in zip(missing, stems):
             ids = fresh.get(stem) or memo.get(stem, b"")
             found[i] = ids if len(stem) == len(words[i]) else ids + ends[words[i][-1]]
@@ -66,7 +68,7 @@ class WordEncoder:
         if pc.any(pc.match_substring_regex(texts, _SPACE_RUN)).as_py():
             pieces = pa.array([_LONE_SPACE.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
         else:
-            pieces = pc.split_pattern(texts, " ")
+            pieces = pc.split_pattern(pc.replace_substring_regex(texts, _LINE_END, "\\1 \n"), " ")
         bounds = pieces.offsets.to_numpy().astype(np.int64)
         words = pieces.values[bounds[0] : bounds[-1]]
         bounds = bounds - bounds[0]
