@@ -112,7 +112,8 @@ class CountFilter:
 
     @staticmethod
     def _bits(keys: np.ndarray, levels: np.ndarray | int, k: int) -> np.ndarray:
-        salted = keys + np.asarray(levels).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        # Not the step by which ``mixed`` salts, or a level would share bits with the next.
+        salted = keys + np.asarray(levels).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
         return (mixed(salted, 20 + k) % np.uint64(SLICE_BITS)).astype(np.int64)
 
     def fill(self, part: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> None:
