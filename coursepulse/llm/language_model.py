@@ -40,8 +40,9 @@ KNOWN_SHARE = 0.1
 PAIR_WEIGHT = 0.8
 #: The most frequent words, whose exact counts go to all workers, at most; those of other words are joined.
 HEAD = 300_000
-#: Bits of the filter that one task fills at once.
+#: Bits of the filter that are filled at once, and about how many n-grams for that.
 SLICE_BITS = 1 << 21
+SLICE_GRAMS = 1 << 21
 END = np.uint64(0x5EED)
 WORD, LETTERS = 0, 1
 
@@ -80,18 +81,6 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return rows.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def _pair_rows(texts: DataFrame) -> DataFrame:
-    """Adjacent tokens by the key of both, counted within each batch."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, bounds, _, hashes = tokens(batch.column(0))
-            keys, n = np.unique(_pairs(np.append(hashes, END)[codes], bounds)[1], return_counts=True)
-            yield _count_rows(WORD, keys, n)
-
-    return texts.mapInArrow(run, "kind int, key long, n long").select("key", "n")
-
-
 def level(counts: np.ndarray) -> np.ndarray:
     """The quantised logarithm of counts from 1 on; 1 for a count of 1."""
     return np.floor(STEPS * np.log2(counts) + 1e-9).astype(np.int64) + 1
@@ -137,28 +126,89 @@ class CountFilter:
         return found
 
 
-def filled(own: CountFilter, counts: DataFrame) -> CountFilter:
-    """``own`` with all ``counts`` (key, n; a key may have several rows) in it. Keys are
-    shuffled by slice, so the driver gets each slice once."""
+def _dealt(keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
+    """N-grams with their counts, one row for each of ``parts``: as bytes they take
+    half the room of single rows."""
+    at = keys.view(np.int64) % parts
+    order = np.argsort(at, kind="stable")
+    at, keys, counts = at[order], keys[order], counts[order].astype(np.int64)
+    first = np.flatnonzero(np.diff(at, prepend=-1))
+    ends = pa.py_buffer(np.append(first, len(at)).astype(np.int32) * 8)
+    binary = lambda x: pa.Array.from_buffers(pa.binary(), len(first), [None, ends, pa.py_buffer(x)])
+    return pa.RecordBatch.from_arrays([pa.array(at[first]), binary(keys), binary(counts)], ["part", "keys", "counts"])
+
+
+DEALT = "part long, keys binary, counts binary"
+
+
+def dealt_words(counts: DataFrame, parts: int) -> DataFrame:
+    """``counts`` (key, n) as rows of ``DEALT``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _dealt(batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy(), parts)
+
+    return counts.select("key", "n").mapInArrow(run, DEALT)
+
+
+def dealt_pairs(texts: DataFrame, parts: int) -> DataFrame:
+    """Adjacent tokens by the key of both, counted within each batch, as rows of ``DEALT``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, np.ndarray] = {}
         for batch in batches:
-            at, keys, n = (batch.column(i).to_numpy() for i in range(3))
-            order = np.argsort(at, kind="stable")
-            for rows in np.split(order, np.flatnonzero(np.diff(at[order])) + 1):
-                if len(rows):
-                    part = parts.setdefault(int(at[rows[0]]), np.zeros(SLICE_BITS, np.uint8))
-                    own.fill(part, keys[rows], n[rows])
-        for at, part in parts.items():
-            yield pa.RecordBatch.from_pydict({"slice": [at], "part": [np.packbits(part, bitorder="little").tobytes()]})
-
-    keyed = counts.select(F.pmod("key", F.lit(own.slices)).alias("slice"), "key", "n").repartition("slice")
-    held = keyed.groupBy("slice", "key").agg(F.sum("n").alias("n"))
+            codes, bounds, _, hashes = tokens(batch.column(0))
+            yield _dealt(*np.unique(_pairs(np.append(hashes, END)[codes], bounds)[1], return_counts=True), parts)
+
+    return texts.mapInArrow(run, DEALT)
+
+
+def parts_of(own: CountFilter, grams: int, each: int = SLICE_GRAMS) -> int:
+    """Into how many parts to deal ``grams`` n-grams: one for each slice, or more
+    where a slice would get more than ``each``."""
+    return own.slices * max(1, math.ceil(grams / (own.slices * each)))
+
+
+def filled(own: CountFilter, dealt: DataFrame, parts: int) -> CountFilter:
+    """``own`` with all n-grams of ``dealt`` in it; the counts of one n-gram add up.
+    A part's n-grams meet in one task, and the driver gets each slice once."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, held = None, []
+        for batch in batches:
+            for part, *grams in zip(*(column.to_pylist() for column in batch.columns)):
+                if held and part != at:
+                    yield slice_row(at, held)
+                    held = []
+                at = part
+                held.append(grams)
+        if held:
+            yield slice_row(at, held)
+
+    def slice_row(part: int, held: list) -> pa.RecordBatch:
+        keys, place = np.unique(np.frombuffer(b"".join(k for k, _ in held), np.uint64), return_inverse=True)
+        counts = np.bincount(place, np.frombuffer(b"".join(n for _, n in held), np.int64))
+        bits = np.zeros(SLICE_BITS, np.uint8)
+        own.fill(bits, keys, counts)
+        return packed(part % own.slices, np.packbits(bits, bitorder="little"))
+
+    def packed(at: int, bits: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"slice": [at], "bits": [bits.tobytes()]})
+
+    def united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, bits in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                slices[at] = slices.get(at, np.uint8(0)) | np.frombuffer(bits, np.uint8)
+        yield from (packed(at, bits) for at, bits in slices.items())
+
+    schema = "slice long, bits binary"
+    slices = dealt.repartition("part").sortWithinPartitions("part").mapInArrow(fill, schema)
+    if parts > own.slices:
+        slices = slices.repartition("slice").mapInArrow(united, schema)
     data = np.zeros(own.slices * SLICE_BITS // 8, np.uint8)
-    for row in held.mapInArrow(run, "slice long, part binary").toLocalIterator():
+    for row in slices.toLocalIterator():
         start = row.slice * SLICE_BITS // 8
-        data[start : start + SLICE_BITS // 8] = np.frombuffer(row.part, np.uint8)
+        data[start : start + SLICE_BITS // 8] = np.frombuffer(row.bits, np.uint8)
     own.data = data
     return own
 
@@ -240,15 +290,17 @@ def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
     values = np.array([0, *(by_level.get(q, (2 ** ((q - 1) / STEPS), 0))[0] for q in range(1, top + 1))], float)
     words = np.array([by_level.get(q, (0, 0))[1] for q in range(top, 0, -1)])
     lowest = top - int(np.searchsorted(np.cumsum(words), HEAD, side="right")) + 1
-    pairs = _pair_rows(texts)
     least = max(1, math.ceil(total * BITS / (MAX_BYTES * 8)))
     grams, spelling = _spelling(rows.where((F.col("kind") == LETTERS) & (F.col("n") > 1)))
     head = counts.where(step >= lowest).toArrow()
     keys = head["key"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(keys)
+    words_held = CountFilter(min(4 * BITS * distinct, MAX_BYTES * 8 // 2), 1)
+    pairs_held = CountFilter(min(BITS * total, MAX_BYTES * 8), least)
+    word_parts, pair_parts = parts_of(words_held, distinct), parts_of(pairs_held, total)
     model = LanguageModel(
-        words=filled(CountFilter(min(4 * BITS * distinct, MAX_BYTES * 8 // 2), 1), counts),
-        pairs=filled(CountFilter(min(BITS * total, MAX_BYTES * 8), least), pairs),
+        words=filled(words_held, dealt_words(counts, word_parts), word_parts),
+        pairs=filled(pairs_held, dealt_pairs(texts, pair_parts), pair_parts),
         total=total,
         distinct=distinct,
         unknown=min(0.5, max(once, 1) / max(total, 2)),

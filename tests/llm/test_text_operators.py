@@ -224,6 +224,21 @@ def test_language_model_counts(docs, empty):
     assert language_model.scored(rows.select("doc_id", "text", "held_out"), *none).count() == docs.count()
 
 
+def test_count_filter_is_the_same_in_more_parts(spark):
+    rows = [(i * 2**40 - 2**62, i % 7 + 1) for i in range(3000)]
+    counts = spark.createDataFrame([*rows, *rows[:500]], "key long, n long").repartition(3)
+    made = []
+    for each in (language_model.SLICE_GRAMS, 400):
+        own = language_model.CountFilter(2 * language_model.SLICE_BITS)
+        parts = language_model.parts_of(own, 3500, each)
+        made.append(language_model.filled(own, language_model.dealt_words(counts, parts), parts))
+    assert parts == 10 and (made[0].data == made[1].data).all()
+    expected = [n * (2 if i < 500 else 1) for i, (_, n) in enumerate(rows)]
+    levels = made[0].levels(np.array([key for key, _ in rows]).view(np.uint64))
+    exact_levels = language_model.level(np.array(expected))
+    assert (levels >= exact_levels).all() and (levels == exact_levels).mean() > 0.99
+
+
 def test_leaks_tolerate_substitutions(spark, docs, empty):
     item = words(77, 30)
     changed = ["other" if i in (4, 15, 22) else w for i, w in enumerate(item)]
