@@ -3,7 +3,9 @@
 The counts of words and word pairs are quantised on a logarithmic scale. An n-gram
 of level q is in the filter once for each level up to q, so asking for one level
 after the other finds its count. The filter goes to all workers; where it answers
-wrongly, a count is too high, never too low.
+wrongly, a count is too high, never too low. It grows with the corpus: one too large
+for a worker goes out in groups of slices, one after the other, and each pass over the
+texts notes the levels of the n-grams in its group.
 
 A stretch of text is either ordinary, each word drawn by its frequency, or follows
 known text, each word drawn after the one before it. Its probability is the mean of
@@ -15,7 +17,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from copy import copy
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +29,11 @@ from coursepulse.llm.common import clean_text, id_remainder, table, written
 from coursepulse.llm.perfect_hash import mixed
 from coursepulse.llm.words import tokens
 
-#: The filter's size: bits for each training token, and at most this many bytes.
-#: Beyond that, only word pairs seen often enough to fit are held.
+#: The filter's size: bits for each training token.
 BITS = 10
-MAX_BYTES = 192 << 20
+#: Bytes of the filters of words and pairs that a worker holds at once. Larger ones take
+#: several passes over the texts.
+MAX_BYTES = 288 << 20
 HASHES = 5
 #: Levels for each doubling of a count.
 STEPS = 2
@@ -88,17 +92,20 @@ def level(counts: np.ndarray) -> np.ndarray:
 
 class CountFilter:
     """A Bloom filter in slices: all bits of an n-gram lie in the slice its key names,
-    so each slice can be filled by one task."""
+    so each slice can be filled by one task. ``data`` has the slices of one ``group``."""
 
-    def __init__(self, bits: int, least: int = 1):
-        """``least``: the smallest count held."""
+    def __init__(self, bits: int, groups: int = 1):
         self.slices = max(1, math.ceil(bits / SLICE_BITS))
-        self.lowest = int(level(np.array([least]))[0])
+        self.each = math.ceil(self.slices / groups)  # slices of a group
+        self.group = 0
         self.data = np.zeros(0, np.uint8)
 
     def slice_of(self, keys: np.ndarray) -> np.ndarray:
         return keys.view(np.int64) % self.slices
 
+    def group_of(self, keys: np.ndarray) -> np.ndarray:
+        return self.slice_of(keys) // self.each
+
     @staticmethod
     def _bits(keys: np.ndarray, levels: np.ndarray | int, k: int) -> np.ndarray:
         # Not the step by which ``mixed`` salts, or a level would share bits with the next.
@@ -107,16 +114,17 @@ class CountFilter:
 
     def fill(self, part: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> None:
         """Set the bits of n-grams of one slice, a byte for each bit in ``part``."""
-        times = np.maximum(level(counts) - self.lowest + 1, 0)
+        times = level(counts)
         each = np.repeat(keys.view(np.uint64), times)
-        levels = np.arange(len(each)) - np.repeat(np.cumsum(times) - times, times) + self.lowest
+        levels = np.arange(len(each)) - np.repeat(np.cumsum(times) - times, times) + 1
         for k in range(HASHES):
             part[self._bits(each, levels, k)] = 1
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The level of each n-gram, 0 where it isn't in the filter."""
-        found, open_, q = np.zeros(len(keys), np.int64), np.arange(len(keys)), self.lowest
-        start = self.slice_of(keys) * SLICE_BITS
+        """The level of each n-gram, 0 where it isn't in the filter or is of another group."""
+        own = self.slice_of(keys) - self.group * self.each
+        found, open_, q = np.zeros(len(keys), np.int64), np.flatnonzero((own >= 0) & (own < self.each)), 1
+        start = own * SLICE_BITS
         while len(open_):
             for k in range(HASHES):
                 bit = start[open_] + self._bits(keys[open_], q, k)
@@ -168,9 +176,9 @@ def parts_of(own: CountFilter, grams: int, each: int = SLICE_GRAMS) -> int:
     return own.slices * max(1, math.ceil(grams / (own.slices * each)))
 
 
-def filled(own: CountFilter, dealt: DataFrame, parts: int) -> CountFilter:
-    """``own`` with all n-grams of ``dealt`` in it; the counts of one n-gram add up.
-    A part's n-grams meet in one task, and the driver gets each slice once."""
+def filled_slices(own: CountFilter, dealt: DataFrame, parts: int) -> DataFrame:
+    """The slices of ``own`` (slice, bits) with all n-grams of ``dealt`` in them; the
+    counts of one n-gram add up. A part's n-grams meet in one task."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, held = None, []
@@ -205,12 +213,27 @@ def filled(own: CountFilter, dealt: DataFrame, parts: int) -> CountFilter:
     slices = dealt.repartition("part").sortWithinPartitions("part").mapInArrow(fill, schema)
     if parts > own.slices:
         slices = slices.repartition("slice").mapInArrow(united, schema)
-    data = np.zeros(own.slices * SLICE_BITS // 8, np.uint8)
-    for row in slices.toLocalIterator():
-        start = row.slice * SLICE_BITS // 8
-        data[start : start + SLICE_BITS // 8] = np.frombuffer(row.bits, np.uint8)
-    own.data = data
-    return own
+    return slices
+
+
+def loaded(own: CountFilter, slices: DataFrame, group: int) -> CountFilter:
+    """``own`` with the slices of ``group``, which the driver gets once each."""
+    held = copy(own)
+    held.group, held.data = group, np.zeros(own.each * SLICE_BITS // 8, np.uint8)
+    first = group * own.each
+    for row in slices.where(F.col("slice").between(first, first + own.each - 1)).toLocalIterator():
+        start = (row.slice - first) * SLICE_BITS // 8
+        held.data[start : start + SLICE_BITS // 8] = np.frombuffer(row.bits, np.uint8)
+    return held
+
+
+def filled(own: CountFilter, dealt: DataFrame, parts: int) -> CountFilter:
+    """``own``, a filter of one group, with all n-grams of ``dealt`` in it."""
+    return loaded(own, filled_slices(own, dealt, parts), 0)
+
+
+#: The levels of a text's tokens and pairs that lie in a group, a byte each, in their order.
+LEVELS = "struct<group: int, words: binary, pairs: binary>"
 
 
 @dataclass
@@ -225,6 +248,31 @@ class LanguageModel:
     spelling: np.ndarray
     head: np.ndarray  # hashes of the most frequent words, sorted, and their counts
     head_counts: np.ndarray
+    groups: int = 1
+    slices: tuple[DataFrame, DataFrame] | None = None  # of both filters, where these have several groups
+
+    def part(self, group: int) -> LanguageModel:
+        """The model with one group of slices in its filters, as it goes to the workers."""
+        if self.slices is None:
+            return self
+        words, pairs = (loaded(own, rows, group) for own, rows in zip((self.words, self.pairs), self.slices))
+        return replace(self, words=words, pairs=pairs, slices=None)
+
+    def levels(self, texts: pa.Array) -> pa.StructArray:
+        """What the filters' group tells of each text, as ``LEVELS``."""
+        codes, bounds, _, hashes = tokens(texts)
+        keys = np.append(hashes, END)
+        pair = _pairs(keys[codes], bounds)[1]
+        columns = [pa.array(np.full(len(texts), self.words.group, np.int32))]
+        for own, grams, found in (
+            (self.words, keys[codes], self.words.levels(keys)[codes]),
+            (self.pairs, pair, self.pairs.levels(pair)),
+        ):
+            inside = own.group_of(grams) == own.group
+            ends = np.concatenate([[0], np.cumsum(inside)])[bounds].astype(np.int32)
+            data = pa.py_buffer(found[inside].astype(np.uint8))
+            columns.append(pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), data]))
+        return pa.StructArray.from_arrays(columns, ["group", "words", "pairs"])
 
     def spelt(self, words: list[bytes]) -> np.ndarray:
         """log10 probability of each word's letters and its end."""
@@ -235,18 +283,24 @@ class LanguageModel:
             result[i] = np.where(self.grams[at] == grams, self.spelling[at], -math.log10(256) - 1).sum()
         return result
 
-    def score(self, texts: pa.Array) -> dict[str, np.ndarray | list]:
+    def score(self, texts: pa.Array, earlier: pa.ListArray) -> dict[str, np.ndarray | list]:
         """For each text: its tokens; how many are among the head and their base
-        score; the hashes of the others; and the log10 probability of the text."""
+        score; the hashes of the others; and the log10 probability of the text.
+        ``earlier`` has the ``LEVELS`` of all groups before the filters' own."""
         codes, bounds, words, hashes = tokens(texts)
         keys = np.append(hashes, END)
-        levels = self.words.levels(keys)
+        before, pair = _pairs(keys[codes], bounds)
+        levels, pair_level = self.words.levels(keys), self.pairs.levels(pair)
+        noted = earlier.flatten()
+        for group in range(self.groups - 1):
+            rows = noted.take(pa.array(np.arange(group, len(noted), self.groups - 1)))
+            of_words, of_pairs = (np.frombuffer(b"".join(rows.field(c).to_pylist()), np.uint8) for c in ("words", "pairs"))
+            levels[codes[self.words.group_of(keys)[codes] == group]] = of_words
+            pair_level[self.pairs.group_of(pair) == group] = of_pairs
         counts = self.values[np.minimum(levels, len(self.values) - 1)]
         single = np.log10(np.maximum(counts, 1e-9) * (1 - self.unknown) / self.total)
         new = np.flatnonzero(levels == 0)
         single[new] = math.log10(self.unknown) + self.spelt([words[i] if i < len(words) else b"" for i in new])
-        before, pair = _pairs(keys[codes], bounds)
-        pair_level = self.pairs.levels(pair)
         seen = np.where(pair_level > 0, 2.0 ** ((pair_level - 1) / STEPS), 0)
         place = np.roll(codes, 1)
         place[bounds[:-1]] = -1
@@ -279,7 +333,7 @@ class LanguageModel:
 
 def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
     """The model of ``texts`` (one column, not null) and the exact counts of its
-    tokens (key, n). The filters and at most ``HEAD`` counts reach the driver."""
+    tokens (key, n). A group of the filters and at most ``HEAD`` counts reach the driver."""
     rows = written(word_counts(texts), "word-counts")
     counts = rows.where(F.col("kind") == WORD).select("key", "n")
     total, distinct, once = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
@@ -290,17 +344,23 @@ def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
     values = np.array([0, *(by_level.get(q, (2 ** ((q - 1) / STEPS), 0))[0] for q in range(1, top + 1))], float)
     words = np.array([by_level.get(q, (0, 0))[1] for q in range(top, 0, -1)])
     lowest = top - int(np.searchsorted(np.cumsum(words), HEAD, side="right")) + 1
-    least = max(1, math.ceil(total * BITS / (MAX_BYTES * 8)))
     grams, spelling = _spelling(rows.where((F.col("kind") == LETTERS) & (F.col("n") > 1)))
     head = counts.where(step >= lowest).toArrow()
     keys = head["key"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    words_held = CountFilter(min(4 * BITS * distinct, MAX_BYTES * 8 // 2), 1)
-    pairs_held = CountFilter(min(BITS * total, MAX_BYTES * 8), least)
+    word_bits, pair_bits = 4 * BITS * distinct, BITS * total
+    groups = max(1, math.ceil((word_bits + pair_bits) / (MAX_BYTES * 8)))
+    words_held, pairs_held = CountFilter(word_bits, groups), CountFilter(pair_bits, groups)
     word_parts, pair_parts = parts_of(words_held, distinct), parts_of(pairs_held, total)
+    slices = (
+        filled_slices(words_held, dealt_words(counts, word_parts), word_parts),
+        filled_slices(pairs_held, dealt_pairs(texts, pair_parts), pair_parts),
+    )
+    if groups > 1:
+        slices = tuple(written(rows, "ngram-slices") for rows in slices)
     model = LanguageModel(
-        words=filled(words_held, dealt_words(counts, word_parts), word_parts),
-        pairs=filled(pairs_held, dealt_pairs(texts, pair_parts), pair_parts),
+        words=words_held,
+        pairs=pairs_held,
         total=total,
         distinct=distinct,
         unknown=min(0.5, max(once, 1) / max(total, 2)),
@@ -309,8 +369,10 @@ def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
         spelling=spelling,
         head=keys[order] if len(keys) else np.zeros(1, np.uint64),
         head_counts=head["n"].to_numpy().astype(np.int64)[order] if len(keys) else np.zeros(1, np.int64),
+        groups=groups,
+        slices=slices,
     )
-    return model, counts
+    return model if groups > 1 else model.part(0), counts
 
 
 def _spelling(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -324,19 +386,45 @@ def _spelling(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return grams, np.log10(n / (np.bincount(group, n)[group] + 1))
 
 
+def _with_levels(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` (doc_id, held_out, text) with the ``LEVELS`` of all groups but the last
+    as ``earlier``. Each group takes a pass over the texts."""
+    if model.groups == 1:
+        return docs.withColumn("earlier", F.lit(None).cast(f"array<{LEVELS}>"))
+    docs = docs.withColumn("text_key", F.unhex(F.md5("text")))
+    noted = None
+    for group in range(model.groups - 1):
+        shared = docs.sparkSession.sparkContext.broadcast(model.part(group))
+        levels = F.arrow_udf(_levels_of(shared), LEVELS)
+        found = written(docs.select("text_key", levels("text").alias("levels")), "ngram-levels")
+        shared.destroy()
+        noted = found if noted is None else noted.unionByName(found)
+    # Rows of one text have the same levels, so the set has one entry for each group.
+    noted = noted.groupBy("text_key").agg(F.sort_array(F.collect_set("levels")).alias("earlier"))
+    return docs.join(noted, "text_key").drop("text_key")
+
+
+def _levels_of(shared):
+    def levels(texts: pa.Array) -> pa.Array:
+        return shared.value.levels(texts)
+
+    return levels
+
+
 def scored(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, held_out) with n_tokens, n_known, train_tokens,
     base_score (by exact counts) and score (the model's). Repeated rows each get
     their own result; a null or empty text is one token, its end."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    texts = _with_levels(docs.select("doc_id", "held_out", clean_text().alias("text")), model)
+    shared = docs.sparkSession.sparkContext.broadcast(model.part(model.groups - 1))
     kind = "struct<n_tokens: long, n_head: long, head_score: double, rare: array<long>, score: double>"
 
     @F.arrow_udf(kind)
-    def score(texts: pa.Array) -> pa.Array:
-        found = {k: v if isinstance(v, pa.Array) else pa.array(v) for k, v in shared.value.score(texts).items()}
+    def score(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        found = {k: v if isinstance(v, pa.Array) else pa.array(v) for k, v in shared.value.score(texts, earlier).items()}
         return pa.StructArray.from_arrays(list(found.values()), list(found))
 
-    rows = docs.select("doc_id", "held_out", score(clean_text()).alias("s")).select("doc_id", "held_out", "s.*")
+    rows = texts.select("doc_id", "held_out", score("text", "earlier").alias("s")).select("doc_id", "held_out", "s.*")
     rows = written(rows.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     base = lambda c: F.log10((c + 0.5) / (model.total + 0.5 * (model.distinct + 1)))
     rare = rows.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))

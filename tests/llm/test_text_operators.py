@@ -224,6 +224,19 @@ def test_language_model_counts(docs, empty):
     assert language_model.scored(rows.select("doc_id", "text", "held_out"), *none).count() == docs.count()
 
 
+def test_language_model_is_the_same_in_several_passes(spark, monkeypatch):
+    source = random.Random(4)
+    made = [" ".join(f"w{int(source.paretovariate(0.5)) % 60_000}" for _ in range(6000)) for _ in range(80)]
+    rows = spark.createDataFrame([*enumerate(made), (80, made[0]), (81, None)], "doc_id long, text string")
+    rows = common.written(rows.withColumn("held_out", F.lit(False)), "test")
+    scores = []
+    for size in (language_model.MAX_BYTES, language_model.SLICE_BITS // 8):
+        monkeypatch.setattr(language_model, "MAX_BYTES", size)
+        model, counts = language_model.fit(rows.select(common.clean_text().alias("text")))
+        scores.append({r.doc_id: r.score for r in language_model.scored(rows, model, counts).collect()})
+    assert len(scores[0]) == 82 and scores[1] == pytest.approx(scores[0])
+
+
 def test_count_filter_is_the_same_in_more_parts(spark):
     rows = [(i * 2**40 - 2**62, i % 7 + 1) for i in range(3000)]
     counts = spark.createDataFrame([*rows, *rows[:500]], "key long, n long").repartition(3)
