@@ -57,7 +57,6 @@ class Settings:
     meeting_label: str = "ZOOM"
     meeting_time_zone: str = MEETING_TIME_ZONE
     script_key: str = "scid"
-    event_lateness: str = "7 days"
     warehouse_time_key: str = "canvasdatadate"
     #: Lasting folder of the tables that load jobs write; a new folder for each run if None.
     store: str | None = None

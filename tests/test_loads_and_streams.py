@@ -239,6 +239,19 @@ def test_hourly_stream_over_two_batches_equals_batch(spark, small, scratch):
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, batch.collect()))
 
 
+def test_hourly_stream_counts_batches_in_reverse_time_order(spark, small, scratch):
+    events = Tables(spark, small).caliper_events
+    seconds = F.unix_seconds("event_time")
+    cuts = events.agg(F.percentile_approx(seconds, [0.25, 0.5, 0.75])).first()[0]
+    part = sum((seconds >= cut).cast("int") for cut in cuts)
+    for i in (3, 2, 1, 0):
+        events.where(part == i).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+        ingest.stream_hourly_starts(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt", "*.parquet")
+    result = ingest.hourly_starts_result(spark, events, f"{scratch}/out")
+    batch = ingest.windowed_starts(ep.media_start_events(spark, small))
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, batch.collect()))
+
+
 @pytest.mark.parametrize("layout", ["parts", "days"])
 def test_streams_read_folder_tables(spark, small, scratch, layout):
     inputs = Tables(spark, small)
