@@ -6,7 +6,8 @@ estimated on the two classes together: where neither class has seen a letter
 sequence, it says nothing for or against toxicity. An expression's evidence is
 the difference of its log-likelihoods under the models for each of its letters; a
 text is judged by its strongest expressions, for a few insults make a long text
-toxic, and by its mean.
+toxic, and by its mean. A long run of letters, such as a paragraph in a script
+without spaces, counts as several expressions.
 """
 
 from __future__ import annotations
@@ -30,15 +31,20 @@ START, STOP = "\x02", "\x03"
 #: Documents of each class that the models are fitted on, at most.
 SAMPLE = 4000
 
+#: Letter sequences in one expression; longer words are cut into as many as it takes.
+PIECE = 65
+
 
 def letter_counts(sample: DataFrame, order: int = ORDER) -> DataFrame:
     """How often each sequence of ``order`` letters stands in words of toxic and of
     ordinary texts (gram, toxic, ordinary). Words are lower-cased and padded."""
     words = sample.select("label", F.explode(F.split(F.lower("text"), r"[ \t-\r]+")).alias("word")).where("word <> ''")
     words = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
-    padded = F.concat(F.lit(START * (order - 1)), F.substring("word", 1, 64), F.lit(STOP))
-    grams = F.expr(f"transform(sequence(1, length(padded) - {order - 1}), i -> substring(padded, i, {order}))")
-    each = words.withColumn("padded", padded).select("toxic", "ordinary", F.explode(grams).alias("gram"))
+    padded = F.concat(F.lit(START * (order - 1)), F.col("word"), F.lit(STOP))
+    # Each piece also holds the letters after it that its last sequences need.
+    pieces = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order},{PIECE + order - 1}}})).{{1,{PIECE}}}"), F.lit(1))
+    grams = F.expr(f"transform(sequence(1, length(piece) - {order - 1}), i -> substring(piece, i, {order}))")
+    each = words.withColumn("piece", F.explode(pieces)).select("toxic", "ordinary", F.explode(grams).alias("gram"))
     return each.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
@@ -92,16 +98,25 @@ class ExpressionModel:
 
         return p
 
-    def ratio(self, word: str) -> float:
+    def evidence(self, word: str) -> tuple[float, float, float, int]:
+        """The largest evidence of the word's pieces, whole and for each letter; that of
+        all its letters; and their number, with the end."""
         n = self.order
-        padded = START * (n - 1) + word.lower()[:64] + STOP
+        padded = START * (n - 1) + word.lower() + STOP
         seen, unseen = self.seen, self.unseen
+        letters = len(padded) - n + 1
+        size = math.ceil(letters / math.ceil(letters / PIECE))
+        whole = each = -math.inf
         total = 0.0
-        for i in range(len(padded) - n + 1):
-            gram = padded[i : i + n]
-            value = seen.get(gram)
-            total += unseen.get(gram[:-1], 0.0) if value is None else value
-        return total
+        for start in range(0, letters, size):
+            end = min(start + size, letters)
+            own = 0.0
+            for i in range(start, end):
+                gram = padded[i : i + n]
+                value = seen.get(gram)
+                own += unseen.get(gram[:-1], 0.0) if value is None else value
+            whole, each, total = max(whole, own), max(each, own / (end - start)), total + own
+        return whole, each, total, letters
 
     def features(self, texts: pa.Array) -> np.ndarray:
         """For each text: the largest evidence of a word, whole and for each
@@ -112,17 +127,18 @@ class ExpressionModel:
         distinct = coded.dictionary.to_pylist()
         if len(self.memo) > self.limit:
             self.memo.clear()
-        values = np.zeros(len(distinct))
+        values = np.zeros((len(distinct), 4))
         for i, word in enumerate(distinct):
             value = self.memo.get(word)
             if value is None:
-                value = self.memo[word] = self.ratio(word) if word else 0.0
+                value = self.evidence(word) if word else (0.0, 0.0, 0.0, 1)
+                if len(word) < PIECE:
+                    self.memo[word] = value
             values[i] = value
-        sizes = np.array([min(len(w), 64) + 1 for w in distinct], float)
         codes, at = coded.indices.to_numpy(), bounds[:-1] - bounds[0]
-        each, letters = values[codes], sizes[codes]
-        total = np.add.reduceat(each, at) / np.add.reduceat(letters, at)
-        return np.column_stack([np.maximum.reduceat(each, at), np.maximum.reduceat(each / letters, at), total])
+        whole, each, total, letters = values.T[:, codes]
+        mean = np.add.reduceat(total, at) / np.add.reduceat(letters, at)
+        return np.column_stack([np.maximum.reduceat(whole, at), np.maximum.reduceat(each, at), mean])
 
 
 class ToxicityModel:

@@ -276,6 +276,21 @@ def test_classifiers_on_held_out_rows(spark, data_root, job, label, least):
     assert len(rows) > 500 and np.mean([r.predicted == r[label] for r in rows]) > least
 
 
+def test_toxicity_reads_all_of_a_text_without_spaces(spark):
+    # made-up texts, in which "xyzzy" stands for an insult
+    plain_run = "".join(words(8, 40))
+    texts = [plain_run, plain_run + "xyzzyxyzzy", plain_run + "xyzzyxyzzy" + plain_run]
+    sample = spark.createDataFrame([(t, int("xyzzy" in t)) for t in texts], "text string, label int")
+    counts = [tuple(r) for r in toxicity.letter_counts(sample).collect()]
+    grams = collections.Counter()
+    for text in texts:
+        padded = toxicity.START * (toxicity.ORDER - 1) + text + toxicity.STOP
+        grams.update((padded[i : i + toxicity.ORDER], "xyzzy" in text) for i in range(len(text) + 1))
+    assert {(g, k): n for g, *own in counts for k, n in zip((True, False), own) if n} == grams
+    ordinary, *toxic = toxicity.ExpressionModel(counts).features(pa.array(texts))
+    assert all((found > ordinary).all() for found in toxic)
+
+
 def test_classifiers_without_labels(docs, spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for module in (toxicity, quality):
