@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 
 from coursepulse.llm.common import clean_text, table
 
-SEEDS = ("110110101", "101011011")
+#: Light enough that an item of 15 words or more, half of them replaced at random
+#: places, still has a hit: none of 2000 trials each with 15, 20 and 30 words had none.
+SEEDS = ("111", "1101", "1000101", "10001001")
+
+#: Items of fewer words are too short to tell a leak from ordinary wording.
+MIN_WORDS = 9
 
 #: An item has leaked if this share of its words stands in a text, in their places.
 MIN_OVERLAP = 0.5
@@ -31,12 +36,14 @@ def _words(text: Column) -> Column:
 
 def _seeds(rows: DataFrame, seeds: tuple[str, ...], at: str) -> DataFrame:
     """A row for each seed at each place of ``words``: its hash ``seed`` and first word ``at``."""
-    span = max(map(len, seeds))
     hashes = [
-        F.xxhash64(F.lit(k), *(F.expr(f"words[{at} + {i}]") for i, used in enumerate(seed) if used == "1"))
-        for k, seed in enumerate(seeds)
+        F.when(
+            F.size("words") >= F.col(at) + len(seed),
+            F.xxhash64(F.lit(seed), *(F.expr(f"get(words, {at} + {i})") for i, used in enumerate(seed) if used == "1")),
+        )
+        for seed in seeds
     ]
-    places = rows.where(F.size("words") >= span).withColumn(at, F.explode(F.expr(f"sequence(0, size(words) - {span})")))
+    places = rows.where(F.size("words") > 0).withColumn(at, F.explode(F.expr("sequence(0, size(words) - 1)")))
     return places.withColumn("seed", F.explode(F.array(*hashes)))
 
 
@@ -46,13 +53,13 @@ def leaked_items(
     """The benchmark items (item_id, text) that stand in texts of ``docs`` (doc_id,
     text): doc_id, text_key, item_id, item_words, equal_words and overlap.
 
-    Words are compared in lower case. Items shorter than a seed, empty ones too,
-    have too few words to tell a leak from ordinary wording and never match.
+    Words are compared in lower case. Items under ``MIN_WORDS`` words never match.
     Repeated rows give one result, as do rows without an id that share a text.
     """
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_CHARS))
     items = benchmark.select("item_id", _words(clean_text()).alias("words"), F.xxhash64("text").alias("hash"))
+    items = items.where(F.size("words") >= MIN_WORDS)
     texts = docs.select("doc_id", F.xxhash64(clean_text()).alias("text_key"), F.split(F.lower(clean_text()), r"[ \t-\r]+").alias("words"))
     found = None
     for block in range(blocks):

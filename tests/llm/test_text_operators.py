@@ -266,6 +266,16 @@ def test_leaks_tolerate_substitutions(spark, docs, empty):
     assert leaks.leaked_items(held, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_with_half_of_the_words_replaced(spark):
+    item, source, rows = [f"w{i}" for i in range(15)], random.Random(6), []
+    for doc_id in range(300):
+        other = source.sample(range(15), 7)
+        rows.append((doc_id, " ".join([*words(doc_id, 20), *("other" if i in other else w for i, w in enumerate(item))])))
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = leaks.leaked_items(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert len(found) == 300 and {r.equal_words for r in found} == {8}
+
+
 # 350 toxic texts are few to learn from; always answering "ordinary" would be right in 88 of 100 cases.
 @pytest.mark.parametrize(
     "job, label, least", [(toxicity.toxicity_scores, "toxic", 0.93), (quality.quality_scores, "quality", 0.97)]
