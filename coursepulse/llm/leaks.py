@@ -3,7 +3,9 @@
 A seed is a mask over adjacent words: the words at its marked positions are hashed
 and the others ignored, so a seed still matches where one of those was replaced.
 Seeds of the benchmark items are joined with those of the training texts, and at
-each hit the item is laid beside the text and the equal words are counted.
+each hit the item is laid beside the text and the equal words are counted, those a
+few places off too, where words were put in or left out. Of a long item, the words
+around the hit count, so a quoted part of it is found.
 """
 
 from __future__ import annotations
@@ -19,10 +21,17 @@ from coursepulse.llm.common import clean_text, table
 #: places, still has a hit: none of 2000 trials each with 15, 20 and 30 words had none.
 SEEDS = ("111", "1101", "1000101", "10001001")
 
-#: Items of fewer words are too short to tell a leak from ordinary wording.
+#: Items of fewer words have leaked only if all their words stand in a text.
 MIN_WORDS = 9
 
-#: An item has leaked if this share of its words stands in a text, in their places.
+#: Words of an item that are compared around a hit, at most.
+WINDOW = 64
+
+#: Places by which words may be off where others were put in or left out. Such words
+#: count if the one before or after is equal too.
+SHIFTS = (-2, -1, 1, 2)
+
+#: An item has leaked if this share of its words, or of a window of them, stands in a text.
 MIN_OVERLAP = 0.5
 
 #: Characters of benchmark text in one broadcast, which holds the words once and one
@@ -47,32 +56,52 @@ def _seeds(rows: DataFrame, seeds: tuple[str, ...], at: str) -> DataFrame:
     return places.withColumn("seed", F.explode(F.array(*hashes)))
 
 
+def _equal_words() -> Column:
+    """How many words of ``item`` stand in ``words`` around a hit (item_at, doc_at)."""
+    word = lambda i, shift=0: f"get(words, doc_at - item_at + {i} + {shift}) <=> get(item, {i})"
+    inside = lambda i: f"{i} between 0 and size(item) - 1"
+    moved = " or ".join(
+        f"({word('i', d)} and (({inside('i - 1')} and {word('i - 1', d)}) or ({inside('i + 1')} and {word('i + 1', d)})))"
+        for d in SHIFTS
+    )
+    moved = f"(size(item) >= {MIN_WORDS} and ({moved}))"
+    first = f"greatest(0, least(item_at - {WINDOW // 2}, size(item) - {WINDOW}))"
+    places = f"sequence({first}, least({first} + {WINDOW}, size(item)) - 1)"
+    return F.expr(f"size(filter({places}, i -> {word('i')} or {moved}))")
+
+
 def leaked_items(
     docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_OVERLAP, seeds: tuple[str, ...] = SEEDS
 ) -> DataFrame:
     """The benchmark items (item_id, text) that stand in texts of ``docs`` (doc_id,
-    text): doc_id, text_key, item_id, item_words, equal_words and overlap.
+    text): doc_id, text_key, item_id, item_words, equal_words and overlap, the share of
+    equal words among those compared, at most ``WINDOW``.
 
-    Words are compared in lower case. Items under ``MIN_WORDS`` words never match.
+    Words are compared in lower case. Items without words never match.
     Repeated rows give one result, as do rows without an id that share a text.
     """
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_CHARS))
     items = benchmark.select("item_id", _words(clean_text()).alias("words"), F.xxhash64("text").alias("hash"))
-    items = items.where(F.size("words") >= MIN_WORDS)
+    # Items too short for the lightest seed are seeds by themselves.
+    least = min(seed.count("1") for seed in seeds)
+    tiny = sorted(r[0] for r in items.select(F.size("words")).where(F.size("words").between(1, least - 1)).distinct().collect())
+    whole = tuple("1" * n for n in tiny)
     texts = docs.select("doc_id", F.xxhash64(clean_text()).alias("text_key"), F.split(F.lower(clean_text()), r"[ \t-\r]+").alias("words"))
     found = None
     for block in range(blocks):
         own = items.where(F.pmod("hash", F.lit(blocks)) == block)
-        probes = _seeds(own, seeds, "item_at").select("seed", "item_id", "item_at", "hash")
+        probes = _seeds(own, seeds, "item_at")
+        for seed in whole:
+            probes = probes.unionByName(_seeds(own.where(F.size("words") == len(seed)), (seed,), "item_at"))
+        probes = probes.select("seed", "item_id", "item_at", "hash")
         wordings = own.select("hash", F.col("words").alias("item")).dropDuplicates(["hash"])
-        hits = _seeds(texts, seeds, "doc_at").join(F.broadcast(probes), "seed").join(F.broadcast(wordings), "hash")
-        same = F.expr("size(filter(sequence(0, size(item) - 1), i -> get(words, doc_at - item_at + i) = item[i]))")
-        part = hits.select("doc_id", "text_key", "item_id", F.size("item").alias("item_words"), same.alias("equal_words"))
+        hits = _seeds(texts, seeds + whole, "doc_at").join(F.broadcast(probes), "seed").join(F.broadcast(wordings), "hash")
+        part = hits.select("doc_id", "text_key", "item_id", F.size("item").alias("item_words"), _equal_words().alias("equal_words"))
         found = part if found is None else found.unionByName(part)
     best = found.groupBy("doc_id", "text_key", "item_id").agg(F.max("item_words").alias("item_words"), F.max("equal_words").alias("equal_words"))
-    best = best.withColumn("overlap", F.col("equal_words") / F.col("item_words"))
-    return best.where(F.col("overlap") >= min_overlap)
+    best = best.withColumn("overlap", F.col("equal_words") / F.least("item_words", F.lit(WINDOW)))
+    return best.where(F.col("overlap") >= F.when(F.col("item_words") < MIN_WORDS, 1.0).otherwise(min_overlap))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -276,6 +276,17 @@ def test_leaks_are_found_with_half_of_the_words_replaced(spark):
     assert len(found) == 300 and {r.equal_words for r in found} == {8}
 
 
+def test_leaks_of_parts_and_short_items(spark):
+    long, copied = [f"l{i}" for i in range(500)], [f"c{i}" for i in range(24)]
+    widened = [*copied[:8], "new", *copied[8:16], "new", *copied[16:]]
+    items = [(1, " ".join(long)), (2, " ".join(copied)), (3, "four short words here"), (4, "single"), (5, "a pair")]
+    said = [long[150:350], widened, ["four", "short", "words", "here"], ["single"], ["a", "pair"], ["four", "short", "words", "there"]]
+    rows = [(i, " ".join([*words(i, 30), *part, *words(i + 50, 30)])) for i, part in enumerate(said, 1)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = leaks.leaked_items(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(1, 6)]
+
+
 # 350 toxic texts are few to learn from; always answering "ordinary" would be right in 88 of 100 cases.
 @pytest.mark.parametrize(
     "job, label, least", [(toxicity.toxicity_scores, "toxic", 0.93), (quality.quality_scores, "quality", 0.97)]
