@@ -63,8 +63,10 @@ class Context:
 
     # placements
     def placement_inputs(self):
+        """Accepted pages, the surveyed courses and their tabs. Every later step joins
+        the courses, so they are worked out once."""
         acc = self.accepted()
-        courses = pl.tool_courses(acc, self.settings)
+        courses = pl.tool_courses(acc, self.settings).checkpoint(eager=True)
         tabs = pl.course_tabs(acc, courses)
         return acc, courses, tabs
 

@@ -108,18 +108,16 @@ def json_has_key(json_text: Column | str, key: str) -> Column:
 def valid_json(c: Column | str) -> Column:
     """True when the whole text is one JSON value.
 
-    Put in brackets, such a text is an array with one element; truncated text and
-    text with something after the value are not. The document is read through
-    without being built.
+    In brackets, such a text is an array of one element, and with another element
+    behind it an array of two. Truncated text is neither, and where the text itself
+    closes the bracket, both arrays end there and have the same length. The text is
+    read through without being built.
     """
-    return F.coalesce(F.json_array_length(_bracketed(c)) == 1, F.lit(False))
+    length = lambda end: F.json_array_length(F.concat(F.lit("["), col(c), F.lit(end)))
+    return F.coalesce((length(",0]") == 2) & (length("]") == 1), F.lit(False))
 
 
 def json_value(c: Column | str, path: str) -> Column:
-    """The value at ``path`` (from ``$``) as text; null when the text around it is
-    truncated or followed by something else."""
-    return F.get_json_object(_bracketed(c), "$[0]" + path.removeprefix("$"))
-
-
-def _bracketed(c: Column | str) -> Column:
-    return F.concat(F.lit("["), col(c), F.lit("]"))
+    """The value at ``path`` as text; null unless the whole text is one JSON value."""
+    value = F.get_json_object(col(c), path)
+    return F.when(value.isNotNull() & valid_json(c), value)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursepulse.functions.columns import json_value, valid_json
+from coursepulse.functions.columns import valid_json
 from coursepulse.plans.events import start_filter
 from coursepulse.settings import DEFAULTS, EVENT_ACTOR_PATH, Settings
 
@@ -19,8 +19,8 @@ def media_play_summary(entries: DataFrame, events: DataFrame, settings: Settings
     over its viewers.
     """
     plays = events.where(start_filter(settings)).where(valid_json("event")).select(
-        F.substring_index(json_value("event", OBJECT_PATH), "/", -1).alias("id"),
-        json_value("event", EVENT_ACTOR_PATH).alias("actor"),
+        F.substring_index(F.get_json_object("event", OBJECT_PATH), "/", -1).alias("id"),
+        F.get_json_object("event", EVENT_ACTOR_PATH).alias("actor"),
         "event_time",
     )
     per_viewer = plays.where("id is not null").groupBy("id", "actor").agg(F.count("*").alias("n"), F.max("event_time").alias("last"))
@@ -40,9 +40,9 @@ def viewing_sessions(events: DataFrame, settings: Settings = DEFAULTS, pause: st
     """
     used = F.col("ed_app").isin(*settings.media_apps) & (F.col("type") == settings.media_event_type)
     rows = events.where(used).dropDuplicates().where(valid_json("event")).select(
-        json_value("event", EVENT_ACTOR_PATH).alias("actor"),
+        F.get_json_object("event", EVENT_ACTOR_PATH).alias("actor"),
         "event_time",
-        json_value("event", OBJECT_PATH).alias("medium"),
+        F.get_json_object("event", OBJECT_PATH).alias("medium"),
         F.coalesce((F.col("action") == settings.media_start_action).cast("long"), F.lit(0)).alias("start"),
     )
     rows = rows.where("actor is not null and event_time is not null").withColumn("day", F.to_date("event_time"))

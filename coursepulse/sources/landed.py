@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from coursepulse.functions.columns import valid_json
+from coursepulse.operators.key_filter import impossible, key_bits, possible, slot
 from coursepulse.operators.ordering import first_by
 
 PAGE_KEY = ["resource", "request_key", "page_no"]
@@ -42,12 +43,17 @@ def good_attempt(pages: DataFrame | None = None) -> Column:
 def accepted_pages(pages: DataFrame) -> DataFrame:
     """Per page, the good attempt with the lowest attempt number.
 
-    Exact repeated rows collapse in the map-side partial aggregate, so only one
-    row per page and map task reaches the shuffle. A page key is fine-grained
-    (a page has a handful of attempts), so no key can be hot.
+    Bodies make up nearly all of this table, and most pages have one answer only. So
+    the pages with several are found from the narrow columns first, and only their
+    rows are grouped; all others are taken as they are read.
     """
-    good = pages.where(good_attempt())
-    return first_by(good, PAGE_KEY, ["attempt", "fetched_at", "url"], ACCEPTED_COLUMNS).select(*ACCEPTED_COLUMNS)
+    answered = pages.where(F.col("status") == 200).select(slot(*PAGE_KEY).alias("slot"))
+    several = answered.groupBy("slot").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    contested = key_bits(several)
+    good = pages.where(good_attempt()).select(*ACCEPTED_COLUMNS)
+    order = ["attempt", "fetched_at", "url"]
+    resolved = first_by(possible(good, PAGE_KEY, contested), PAGE_KEY, order, ACCEPTED_COLUMNS)
+    return impossible(good, PAGE_KEY, contested).unionByName(resolved)
 
 
 def resource_pages(accepted: DataFrame, resource: str) -> DataFrame:
