@@ -52,7 +52,7 @@ class Context:
 
     # inventory
     def courses(self, accepted=None) -> DataFrame:
-        return inv.current_courses(accepted if accepted is not None else self.accepted(), self.settings)
+        return inv.current_courses(accepted if accepted is not None else self.accepted(("courses",)), self.settings)
 
     def nodes(self, accepted, courses) -> DataFrame:
         return inv.enrollment_nodes(accepted, courses)
@@ -65,7 +65,7 @@ class Context:
     def placement_inputs(self):
         """Accepted pages, the surveyed courses and their tabs. Every later step joins
         the courses, so they are worked out once."""
-        acc = self.accepted()
+        acc = self.accepted(loads.PLACEMENT_RESOURCES)
         courses = pl.tool_courses(acc, self.settings).checkpoint(eager=True)
         tabs = pl.course_tabs(acc, courses)
         return acc, courses, tabs
@@ -172,7 +172,7 @@ def url_course_ids(spark: SparkSession, folder: str, settings: Settings = DEFAUL
 
 
 def audit_page_chain(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    return paging.audit_page_chain(_ctx(spark, folder, settings).accepted())
+    return paging.audit_page_chain(_ctx(spark, folder, settings).accepted(("audit",)))
 
 
 # --------------------------------------------------------------- inventory
@@ -180,7 +180,7 @@ def audit_page_chain(spark: SparkSession, folder: str, settings: Settings = DEFA
 
 def term_table(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    return inv.term_table(c.accepted(), c.settings)
+    return inv.term_table(c.accepted(("term",)), c.settings)
 
 
 def current_courses(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -189,42 +189,42 @@ def current_courses(spark: SparkSession, folder: str, settings: Settings = DEFAU
 
 def account_table(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    acc = c.accepted()
+    acc = c.accepted(("courses", "account"))
     return inv.account_table(acc, c.courses(acc))
 
 
 def enrollment_table(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    acc = c.accepted()
+    acc = c.accepted(("courses", "enrollments"))
     return inv.enrollment_table(c.nodes(acc, c.courses(acc)))
 
 
 def section_table(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    acc = c.accepted()
+    acc = c.accepted(("courses", "enrollments"))
     return inv.section_table(c.nodes(acc, c.courses(acc)), c.t.section_dim)
 
 
 def warehouse_section_lookup(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    acc = c.accepted()
+    acc = c.accepted(("courses", "enrollments"))
     return inv.warehouse_section_lookup(c.nodes(acc, c.courses(acc)), c.t.section_dim)
 
 
 def course_usage_table(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    acc = c.accepted()
+    acc = c.accepted(("courses", "activity"))
     return inv.course_usage_table(inv.activity_rows(acc, c.courses(acc)))
 
 
 def usage_duplicate_report(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    acc = c.accepted()
+    acc = c.accepted(("courses", "activity"))
     return inv.usage_duplicate_report(inv.activity_rows(acc, c.courses(acc)))
 
 
 def latest_publish_event(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    return inv.latest_publish_event(_ctx(spark, folder, settings).accepted())
+    return inv.latest_publish_event(_ctx(spark, folder, settings).accepted(("audit",)))
 
 
 def courses_needing_publish_date(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -238,23 +238,23 @@ def _publish_dates(c: Context, acc: DataFrame, courses: DataFrame) -> DataFrame:
 
 def course_publish_dates(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    acc = c.accepted()
+    acc = c.accepted(("courses", "audit"))
     return _publish_dates(c, acc, c.courses(acc))
 
 
 def enrollment_paging_progress(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    return inv.enrollment_paging_progress(_ctx(spark, folder, settings).accepted())
+    return inv.enrollment_paging_progress(_ctx(spark, folder, settings).accepted(("enrollments",)))
 
 
 def unstarted_enrollment_requests(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    acc = c.accepted()
+    acc = c.accepted(("courses", "enrollments"))
     return inv.unstarted_enrollment_requests(acc, c.courses(acc))
 
 
 def pending_enrollment_requests(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    acc = c.accepted()
+    acc = c.accepted(("courses", "enrollments"))
     return inv.pending_enrollment_requests(acc, c.courses(acc))
 
 
@@ -290,7 +290,7 @@ def course_state_changes(spark: SparkSession, folder: str, settings: Settings =
 
 def publish_lag_days(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    acc = c.accepted()
+    acc = c.accepted(("courses", "audit"))
     courses = c.courses(acc)
     return rp.publish_lag_days(courses, _publish_dates(c, acc, courses))
 
@@ -305,7 +305,7 @@ def weekly_course_views_trend(spark: SparkSession, folder: str, settings: Settin
 
 def courses_without_usage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    acc = c.accepted()
+    acc = c.accepted(("courses", "activity"))
     courses = c.courses(acc)
     return rp.courses_without_usage(courses, inv.course_usage_table(inv.activity_rows(acc, courses)))
 
@@ -316,7 +316,7 @@ def enrollment_role_counts(spark: SparkSession, folder: str, settings: Settings
 
 def sections_missing_sis(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    acc = c.accepted()
+    acc = c.accepted(("courses", "enrollments"))
     nodes = c.nodes(acc, c.courses(acc))
     return rp.sections_missing_sis(inv.section_table(nodes, c.t.section_dim), inv.enrollment_table(nodes))
 
@@ -341,13 +341,13 @@ def course_engagement_summary(spark: SparkSession, folder: str, settings: Settin
 
 def term_course_counts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    acc = c.accepted()
+    acc = c.accepted(("courses",))
     return rp.term_course_counts(c.courses(acc), inv.course_records(acc, c.settings))
 
 
 def daily_course_activity(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    acc = c.accepted()
+    acc = c.accepted(("courses", "activity"))
     usage = inv.course_usage_table(inv.activity_rows(acc, c.courses(acc)))
     return rp.daily_course_activity(usage, c.starts())
 
@@ -397,7 +397,7 @@ def status_run_orphans(spark: SparkSession, folder: str, settings: Settings = DE
 
 def course_foreign_key_orphans(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    acc = c.accepted()
+    acc = c.accepted(("term", "courses", "account"))
     courses = c.courses(acc)
     return rp.fk_orphans(
         courses,
@@ -408,7 +408,7 @@ def course_foreign_key_orphans(spark: SparkSession, folder: str, settings: Setti
 
 def enrollment_foreign_key_orphans(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    acc = c.accepted()
+    acc = c.accepted(("courses", "enrollments"))
     courses = c.courses(acc)
     nodes = c.nodes(acc, courses)
     return rp.fk_orphans(
@@ -511,7 +511,7 @@ def student_media_reach(spark: SparkSession, folder: str, settings: Settings = D
 
 
 def _objects(c: Context) -> DataFrame:
-    return md.media_objects(c.accepted())
+    return md.media_objects(c.accepted(("media",)))
 
 
 def media_entries(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -576,7 +576,7 @@ def media_course_links_incremental(spark: SparkSession, folder: str, settings: S
 
 def course_tool_set(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    return pl.course_tool_set(c.accepted(), c.settings)
+    return pl.course_tool_set(c.accepted(("tool_courses",)), c.settings)
 
 
 def _placed(c: Context):
@@ -618,16 +618,16 @@ def unsupported_tool_tabs(spark: SparkSession, folder: str, settings: Settings =
 
 
 def missing_meeting_pages(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    return pl.missing_meeting_pages(_ctx(spark, folder, settings).accepted())
+    return pl.missing_meeting_pages(_ctx(spark, folder, settings).accepted(("meetings",)))
 
 
 def launch_script_values(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    return pl.launch_script_values(c.accepted(), c.settings)
+    return pl.launch_script_values(c.accepted(("launch_page",)), c.settings)
 
 
 def launch_form_fields(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    return _form_fields(resource_pages(_ctx(spark, folder, settings).accepted(), "launch_page"))
+    return _form_fields(resource_pages(_ctx(spark, folder, settings).accepted(("launch_page",)), "launch_page"))
 
 
 # -------------------------------------------------------------------- runs
@@ -722,15 +722,8 @@ AUDIT_RUN = {
 
 def run_audit(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
-    store = _store(c, "audit")
-    history = store.read("job_history")
-    status = store.read("source_status")
-    job, st = runs.audit_rows(
-        c.spark, history, status, AUDIT_RUN["job_name"], AUDIT_RUN["started_at"], AUDIT_RUN["finished_at"], AUDIT_RUN["sources"]
-    )
-    store.append("job_history", job)
-    store.append("source_status", st)
-    return runs.audit_report(job, st)
+    run = AUDIT_RUN
+    return loads.record_run(_store(c, "audit"), run["job_name"], run["started_at"], run["sources"], run["finished_at"])
 
 
 # --------------------------------------------------------------- streaming

@@ -27,8 +27,3 @@ def max_time(df: DataFrame, column: str, default: dt.datetime | None = None) ->
 def time_of(df: DataFrame, expr: Column) -> dt.datetime | None:
     """One-row time expression (already aggregated) as a UTC-aware datetime."""
     return to_instant(df.select(F.unix_micros(expr).alias("u")).first()["u"])
-
-
-def max_long(df: DataFrame, column: str, default: int = 0) -> int:
-    v = df.agg(F.max(column).alias("m")).first()["m"]
-    return default if v is None else int(v)

@@ -6,6 +6,7 @@ replace), each recording its run on success.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from coursepulse import schemas
 from coursepulse.operators.checks import conform, orphans
 from coursepulse.operators.ordering import sequence_ids
-from coursepulse.operators.scalars import max_long, max_time, time_of
-from coursepulse.operators.sinks import Store, run_concurrently, write_csv
+from coursepulse.operators.scalars import time_of
+from coursepulse.operators.sinks import Part, Store, run_concurrently, write_csv
 from coursepulse.plans import events as ev
 from coursepulse.plans import inventory as inv
 from coursepulse.plans import media as md
@@ -39,6 +40,15 @@ APPENDED_TABLES = {
 }
 
 
+# Times and ids whose largest value the store keeps, as marks for the next run.
+TRACKED = {
+    "hourly_loaded": ("event_time_utc_latest", "id"),
+    "media_loaded": ("created_at", None),
+    "job_history": (None, "id"),
+    "source_status": (None, "id"),
+}
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -53,19 +63,17 @@ def bootstrap(store: Store, inputs, tables=tuple(APPENDED_TABLES), prior_course:
     into it and, for the inventory, publish the previous course table as the
     current snapshot. Tables already in the store are left alone."""
     missing = [name for name in tables if not store.exists(name)]
-    run_concurrently([lambda n=name: store.write(n, getattr(inputs, n)) for name in missing])
+    store.commit(*run_concurrently([lambda n=name: store.stage(n, getattr(inputs, n)) for name in missing]))
     if prior_course and store.published_id(INVENTORY_GROUP) is None:
         store.publish(INVENTORY_GROUP, {"course": conform(inputs.course_snapshot, schemas.COURSE)})
 
 
-def record_run(store: Store, job_name: str, started: dt.datetime, sources) -> DataFrame:
-    """Append one job_history row and one source_status row per source."""
-    spark = store.spark
-    history = store.read_or_empty("job_history", schemas.JOB_HISTORY)
-    status = store.read_or_empty("source_status", schemas.SOURCE_STATUS)
-    job, st = runs.audit_rows(spark, history, status, job_name, started, _now(), sources)
-    store.append("job_history", job)
-    store.append("source_status", st)
+def record_run(store: Store, job_name: str, started: dt.datetime, sources, finished: dt.datetime | None = None, parts: Sequence[Part] = ()) -> DataFrame:
+    """Append one job_history row and one source_status row per source, in one commit
+    with the other ``parts`` that the run staged."""
+    ids = store.next_id("job_history"), store.next_id("source_status")
+    job, st = runs.audit_rows(store.spark, *ids, job_name, started, finished or _now(), sources)
+    store.commit(*parts, store.stage("job_history", job), store.stage("source_status", st))
     return runs.audit_report(job, st)
 
 
@@ -190,26 +198,26 @@ def load_marks(hourly: DataFrame, media: DataFrame, first_mark: dt.datetime) ->
     )
 
 
-def hourly_increment(events: DataFrame, hourly: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Hourly rows strictly after the stored mark and before the as_of day."""
-    mark = max_time(hourly, "event_time_utc_latest", settings.first_mark)
+def hourly_increment(events: DataFrame, mark: dt.datetime, settings: Settings = DEFAULTS) -> DataFrame:
+    """Hourly rows strictly after the mark and before the as_of day."""
     cutoff = settings.as_of.astimezone(dt.timezone.utc).replace(hour=0, minute=0, second=0, microsecond=0)
     starts = ev.media_start_events(ev.bounded(events, mark, cutoff), settings)
     return ev.hourly_rollup(starts)
 
 
+def stage_hourly(store: Store, events: DataFrame, settings: Settings = DEFAULTS) -> Part:
+    """Hourly rows after the stored (exclusive) mark, with fresh ids continuing the table."""
+    rows = hourly_increment(events, store.latest("hourly_loaded", settings.first_mark), settings)
+    order = ["event_time_utc_latest", "course_id", "event_hour_utc"]
+    with_ids = sequence_ids(rows, order, "id", store.next_id("hourly_loaded"))
+    return store.stage("hourly_loaded", conform(with_ids, schemas.HOURLY_LOADED))
+
+
 def load_hourly(store: Store, events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Append hourly rows after the stored (exclusive) mark with fresh ids
-    continuing the table; an empty increment appends nothing. Returns the
-    appended rows without their ids."""
-    hourly = store.read("hourly_loaded", schemas.HOURLY_LOADED)
-    rows = hourly_increment(events, hourly, settings).checkpoint(eager=True)
-    if rows.isEmpty():
-        return rows
-    next_id = max_long(hourly, "id") + 1
-    with_ids = sequence_ids(rows, ["event_time_utc_latest", "course_id", "event_hour_utc"], "id", next_id)
-    store.append("hourly_loaded", conform(with_ids, schemas.HOURLY_LOADED))
-    return rows
+    """Append what ``stage_hourly`` finds; returns the appended rows without their ids."""
+    part = stage_hourly(store, events, settings)
+    store.commit(part)
+    return store.read_part(part, schemas.HOURLY_LOADED).drop("id")
 
 
 def backfill_hourly(store: Store, events: DataFrame, start: dt.datetime, end: dt.datetime, settings: Settings = DEFAULTS) -> DataFrame:
@@ -222,7 +230,7 @@ def backfill_hourly(store: Store, events: DataFrame, start: dt.datetime, end: dt
     inside = F.coalesce(exact & (hour >= F.lit(start)) & (hour < F.lit(end)), F.lit(False))
     kept = hourly.where(~inside)
     starts = ev.media_start_events(ev.bounded(events, start - dt.timedelta(microseconds=1), end), settings)
-    next_id = max_long(hourly, "id") + 1
+    next_id = store.next_id("hourly_loaded")
     fresh = sequence_ids(ev.hourly_rollup(starts), ["event_time_utc_latest", "course_id", "event_hour_utc"], "id", next_id)
     fresh = conform(fresh, schemas.HOURLY_LOADED).checkpoint(eager=True)
     store.write("hourly_loaded", kept.unionByName(fresh))
@@ -230,42 +238,53 @@ def backfill_hourly(store: Store, events: DataFrame, start: dt.datetime, end: dt
     return whole.drop("id")
 
 
-def media_mark(store: Store, settings: Settings = DEFAULTS):
+def media_mark(store: Store, settings: Settings = DEFAULTS) -> dt.datetime:
     """The inclusive media mark, read before this run inserts anything."""
-    return max_time(store.read("media_loaded", schemas.MEDIA_LOADED), "created_at", settings.first_mark)
+    return store.latest("media_loaded", settings.first_mark)
+
+
+def stage_media_catalog(store: Store, objects: DataFrame, mark: dt.datetime) -> Part:
+    """Media listed at or after the mark whose id is not loaded yet; existing rows are
+    never changed."""
+    new = md.listed_since(objects, mark)
+    return store.stage_absent("media_loaded", new, ["id"], schemas.MEDIA_LOADED)
+
+
+def stage_media_links(store: Store, objects: DataFrame, mark: dt.datetime, settings: Settings = DEFAULTS) -> Part:
+    """Course links of media listed at or after the mark that are not loaded yet."""
+    new = md.links_since(objects, mark, settings)
+    return store.stage_absent("media_course_loaded", new, md.LINK_KEY, schemas.MEDIA_COURSE_LOADED)
 
 
-def load_media_catalog(store: Store, objects: DataFrame, mark) -> DataFrame:
-    """Insert media listed at or after the mark whose id is not loaded yet;
-    existing rows are never changed. Returns the inserted rows."""
-    media = store.read("media_loaded", schemas.MEDIA_LOADED)
-    return store.insert_if_absent("media_loaded", md.catalog_increment(objects, media, mark), ["id"], schemas.MEDIA_LOADED)
+def load_media_catalog(store: Store, objects: DataFrame, mark: dt.datetime) -> DataFrame:
+    """Insert what ``stage_media_catalog`` finds; returns the inserted rows."""
+    part = stage_media_catalog(store, objects, mark)
+    store.commit(part)
+    return store.read_part(part, schemas.MEDIA_LOADED)
 
 
-def load_media_links(store: Store, objects: DataFrame, mark, settings: Settings = DEFAULTS) -> DataFrame:
-    """Insert course links of media listed at or after the mark that are not
-    loaded yet. Run after :func:`load_media_catalog`, so every linked medium
-    is in the media table. Returns the inserted rows."""
-    links = store.read("media_course_loaded", schemas.MEDIA_COURSE_LOADED)
-    new_links = md.links_increment(objects, links, mark, settings)
-    return store.insert_if_absent("media_course_loaded", new_links, md.LINK_KEY, schemas.MEDIA_COURSE_LOADED)
+def load_media_links(store: Store, objects: DataFrame, mark: dt.datetime, settings: Settings = DEFAULTS) -> DataFrame:
+    """Insert what ``stage_media_links`` finds; returns the inserted rows. Run after
+    :func:`load_media_catalog`, so every linked medium is in the media table."""
+    part = stage_media_links(store, objects, mark, settings)
+    store.commit(part)
+    return store.read_part(part, schemas.MEDIA_COURSE_LOADED)
 
 
 def run_media_usage(store: Store, inputs, settings: Settings = DEFAULTS) -> DataFrame:
-    """Append new hourly rows with fresh ids, then insert newly listed media and
-    their course links, then record the run.
+    """Append new hourly rows with fresh ids, newly listed media, their course links and
+    the record of the run, all in one commit. Returns the hourly rows.
 
-    Increments are computed against the store's tables and materialised before
-    being appended, so a rerun with the same ``as_of`` adds nothing.
+    A run that breaks off leaves nothing behind that readers or the next run see, and
+    a rerun with the same ``as_of`` adds nothing but its record.
     """
     started = _now()
-    appended = load_hourly(store, inputs.caliper_events, settings)
+    hourly = stage_hourly(store, inputs.caliper_events, settings)
     objects = md.media_objects(accepted_pages(inputs.api_pages)).checkpoint(eager=True)
     mark = media_mark(store, settings)
-    load_media_catalog(store, objects, mark)
-    load_media_links(store, objects, mark, settings)
-    record_run(store, "media_usage", started, [("EVENT_STORE", None), ("MEDIA_API", None)])
-    return appended
+    parts = [hourly, stage_media_catalog(store, objects, mark), stage_media_links(store, objects, mark, settings)]
+    record_run(store, "media_usage", started, [("EVENT_STORE", None), ("MEDIA_API", None)], parts=parts)
+    return store.read_part(hourly, schemas.HOURLY_LOADED).drop("id")
 
 
 # -------------------------------------------------------------- placements
@@ -325,6 +344,6 @@ def reset_tables(store: Store, names) -> DataFrame:
 
 
 def new_store(spark: SparkSession, root: str, inputs, tables=tuple(APPENDED_TABLES), prior_course: bool = True) -> Store:
-    store = Store(spark, root)
+    store = Store(spark, root, TRACKED)
     bootstrap(store, inputs, tables, prior_course)
     return store

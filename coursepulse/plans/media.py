@@ -145,16 +145,11 @@ def high_water_mark(column: str, default: dt.datetime) -> Column:
     return F.coalesce(F.max(column), F.lit(default))
 
 
-def catalog_increment(objects: DataFrame, loaded: DataFrame, mark: dt.datetime | Column) -> DataFrame:
-    """Media created at or after the mark whose id is not loaded yet; the first
-    listing of an id wins, later copies add nothing."""
-    fresh = since(objects, mark).join(loaded.select("id"), "id", "left_anti")
-    return media_entries(fresh)
-
-
-def links_increment(
-    objects: DataFrame, loaded_links: DataFrame, mark: dt.datetime | Column, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """New course links of media listed at or after the mark, not yet loaded."""
-    links = course_links(since(objects, mark), settings)
-    return links.join(loaded_links.select(*LINK_KEY), LINK_KEY, "left_anti")
+def listed_since(objects: DataFrame, mark: dt.datetime | Column) -> DataFrame:
+    """Media created at or after the mark; the first listing of an id wins."""
+    return media_entries(since(objects, mark))
+
+
+def links_since(objects: DataFrame, mark: dt.datetime | Column, settings: Settings = DEFAULTS) -> DataFrame:
+    """Course links of media created at or after the mark."""
+    return course_links(since(objects, mark), settings)

@@ -12,7 +12,6 @@ from coursepulse import schemas
 from coursepulse.functions.columns import clock_text
 from coursepulse.operators.checks import orphans
 from coursepulse.operators.ordering import last_by
-from coursepulse.operators.scalars import max_long
 
 # Names of the data sources a run reports on.
 SOURCE_NAMES = ("LMS_API", "LMS_WAREHOUSE", "EVENT_STORE", "MEDIA_API", "MEETING_API")
@@ -59,8 +58,8 @@ def status_run_orphans(history: DataFrame, status: DataFrame) -> DataFrame:
 
 def audit_rows(
     spark: SparkSession,
-    history: DataFrame,
-    status: DataFrame,
+    job_id: int,
+    status_id: int,
     job_name: str,
     started_at: dt.datetime,
     finished_at: dt.datetime,
@@ -68,21 +67,18 @@ def audit_rows(
 ) -> tuple[DataFrame, DataFrame]:
     """The job_history row and source_status rows a successful run appends.
 
-    The job id is one more than the largest existing id; status ids continue
-    the status table in the order given. A source without a data time gets the
-    finish time. Only the two maximum ids are brought to the driver.
+    ``job_id`` and ``status_id`` are the next free ids; the status rows take as many
+    as there are sources, in the order given. A source without a data time gets the
+    finish time.
     """
     for name, t in sources:
         if name not in SOURCE_NAMES:
             raise ValueError(f"unknown data source {name!r}; expected one of {SOURCE_NAMES}")
         if t is not None and (t.tzinfo is None or t.utcoffset() != dt.timedelta(0)):
             raise ValueError("source data times must be UTC-aware")
-    ids = max_long(history, "id")
-    sids = max_long(status, "id")
-    job_id = ids + 1
     job = spark.createDataFrame([(job_id, job_name, started_at, finished_at)], schemas.JOB_HISTORY)
     rows = [
-        (sids + i + 1, name, t if t is not None else finished_at, job_id) for i, (name, t) in enumerate(sources)
+        (status_id + i, name, t if t is not None else finished_at, job_id) for i, (name, t) in enumerate(sources)
     ]
     st = spark.createDataFrame(rows, schemas.SOURCE_STATUS)
     return job, st

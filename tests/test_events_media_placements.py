@@ -4,6 +4,8 @@ import json
 
 from coursepulse import schemas
 from coursepulse.functions.html_forms import first_form, launch_form_fields
+from coursepulse.operators.sinks import Store
+from coursepulse.plans import loads
 from coursepulse.plans import events as ev
 from coursepulse.plans import media as md
 from coursepulse.plans import placements as pl
@@ -95,7 +97,7 @@ def test_category_paths(spark, pages_df):
     assert rejected == [("m2", p), ("m2", f"{p}Shared Repository"), ("m3", f"{p}0x1F"), ("m3", f"{p}３００")]
 
 
-def test_first_listing_wins_and_increment_skips_loaded(spark, pages_df):
+def test_first_listing_wins_and_increment_skips_loaded(spark, pages_df, scratch):
     rows = [
         media_page([obj("a", "", name="first", created=100), obj("b", "", created=200)], key="w1", key_seq=0),
         media_page([obj("b", "", name="renamed", created=200), obj("c", "", created=300)], key="w2", key_seq=1),
@@ -104,8 +106,10 @@ def test_first_listing_wins_and_increment_skips_loaded(spark, pages_df):
     entries = {r.id: r.name for r in md.media_entries(objects).collect()}
     assert entries == {"a": "first", "b": "n", "c": "n"}
     loaded = spark.createDataFrame([("b", t(1970, 1, 1, 0, 3, 20), "n", 60)], schemas.MEDIA_LOADED)
-    new = sorted(r.id for r in md.catalog_increment(objects, loaded, t(1970, 1, 1, 0, 3, 20)).collect())
-    assert new == ["c"]
+    store = Store(spark, scratch, loads.TRACKED)
+    store.write("media_loaded", loaded)
+    assert loads.media_mark(store) == t(1970, 1, 1, 0, 3, 20)
+    assert [r.id for r in loads.load_media_catalog(store, objects, loads.media_mark(store)).collect()] == ["c"]
     overlap = [tuple(r) for r in md.media_window_overlap(objects).collect()]
     assert overlap == [("b", 2, 2, 2)]
     resume = sorted(tuple(r) for r in md.media_window_resume_points(objects).collect())

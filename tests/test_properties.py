@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from coursepulse.operators.scalars import max_time
 from coursepulse.plans import events as ev
 from coursepulse.plans import inventory as inv
 from coursepulse.plans import loads
@@ -66,10 +67,10 @@ def test_date_partitioned_events_are_pruned(spark, data_root, scratch):
     events.withColumn("event_date", F.to_date("event_time")).write.partitionBy("event_date").parquet(
         f"{scratch}/caliper_events.parquet"
     )
-    spark.read.parquet(f"{src}/hourly_loaded.parquet").write.parquet(f"{scratch}/hourly_loaded.parquet")
     laid_out = Tables(spark, scratch)
     plain = Tables(spark, src)
-    pruned = loads.hourly_increment(laid_out.caliper_events, laid_out.hourly_loaded)
+    mark = max_time(plain.hourly_loaded, "event_time_utc_latest")
+    pruned = loads.hourly_increment(laid_out.caliper_events, mark)
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date" in plan.split("PartitionFilters")[1][:200]
-    assert rows(pruned) == rows(loads.hourly_increment(plain.caliper_events, plain.hourly_loaded))
+    assert rows(pruned) == rows(loads.hourly_increment(plain.caliper_events, mark))
