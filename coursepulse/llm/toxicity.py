@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.llm.common import clean_text, id_remainder, table
 from coursepulse.llm.labelled import logistic, probability, training_sample
+from coursepulse.llm.perfect_hash import mixed
 
 ORDER = 5
 DISCOUNT = 0.75
@@ -34,6 +35,9 @@ SAMPLE = 4000
 #: Letter sequences in one expression; longer words are cut into as many as it takes.
 PIECE = 65
 
+#: Letters of different words that are looked up together.
+LETTERS = 1 << 18
+
 
 def letter_counts(sample: DataFrame, order: int = ORDER) -> DataFrame:
     """How often each sequence of ``order`` letters stands in words of toxic and of
@@ -48,11 +52,41 @@ def letter_counts(sample: DataFrame, order: int = ORDER) -> DataFrame:
     return each.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
+def _hashes(letters: np.ndarray, order: int) -> np.ndarray:
+    """A hash of each sequence of ``order`` letters."""
+    found = np.zeros(max(len(letters) - order + 1, 0), np.uint64)
+    for i in range(order):
+        found = mixed(found + letters[i : i + len(found)], i)
+    return found
+
+
+def _letters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+
+
+class _Values:
+    """Numbers by letter sequence, as sorted arrays: a few bytes each, in every worker."""
+
+    def __init__(self, values: dict[str, float], order: int):
+        keys = _hashes(_letters("".join(values)), order)[::order]
+        sort = np.argsort(keys)
+        self.keys = keys[sort]
+        self.values = np.fromiter(values.values(), np.float32, len(values))[sort]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values, 0 where there is none, and whether there is one."""
+        if not len(self.keys):
+            return np.zeros(len(keys)), np.zeros(len(keys), bool)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        known = self.keys[at] == keys
+        return np.where(known, self.values[at], 0.0), known
+
+
 class ExpressionModel:
     """The log-likelihood ratio of words, from the counts of ``letter_counts``."""
 
-    def __init__(self, counts: list[tuple[str, int, int]], order: int = ORDER, memo: int = 200_000):
-        self.order, self.limit, self.memo = order, memo, {}
+    def __init__(self, counts: list[tuple[str, int, int]], order: int = ORDER):
+        self.order = order
         shared = self._shared({gram for gram, _, _ in counts})
         totals = [Counter(), Counter()]
         kinds = [Counter(), Counter()]
@@ -65,12 +99,13 @@ class ExpressionModel:
         def left(k: int, context: str) -> float:  # what the discounts leave to the shared distribution
             return DISCOUNT * kinds[k][context] / totals[k][context] if totals[k][context] else 1.0
 
-        self.unseen = {h: math.log(left(0, h) / left(1, h)) for h in {*totals[0], *totals[1]}}
-        self.seen = {}
+        seen = {}
         for gram, *own in counts:
             h, backoff = gram[:-1], shared(gram[1:])
             p = [max(own[k] - DISCOUNT, 0) / max(totals[k][h], 1) + left(k, h) * backoff for k in (0, 1)]
-            self.seen[gram] = math.log(p[0] / p[1])
+            seen[gram] = math.log(p[0] / p[1])
+        self.seen = _Values(seen, order)
+        self.unseen = _Values({h: math.log(left(0, h) / left(1, h)) for h in {*totals[0], *totals[1]}}, order - 1)
 
     @staticmethod
     def _shared(grams: set[str]):
@@ -98,25 +133,25 @@ class ExpressionModel:
 
         return p
 
-    def evidence(self, word: str) -> tuple[float, float, float, int]:
-        """The largest evidence of the word's pieces, whole and for each letter; that of
-        all its letters; and their number, with the end."""
-        n = self.order
-        padded = START * (n - 1) + word.lower() + STOP
-        seen, unseen = self.seen, self.unseen
-        letters = len(padded) - n + 1
-        size = math.ceil(letters / math.ceil(letters / PIECE))
-        whole = each = -math.inf
-        total = 0.0
-        for start in range(0, letters, size):
-            end = min(start + size, letters)
-            own = 0.0
-            for i in range(start, end):
-                gram = padded[i : i + n]
-                value = seen.get(gram)
-                own += unseen.get(gram[:-1], 0.0) if value is None else value
-            whole, each, total = max(whole, own), max(each, own / (end - start)), total + own
-        return whole, each, total, letters
+    def evidence(self, words: list[str]) -> tuple[np.ndarray, ...]:
+        """For each word: the largest evidence of its pieces, whole and for each letter;
+        that of all its letters; and their number, with the end."""
+        padded = [START * (self.order - 1) + word.lower() + STOP for word in words]
+        letters = _letters("".join(padded))
+        sizes = np.fromiter(map(len, padded), np.int64, len(padded))
+        count = sizes - self.order + 1
+        firsts = np.cumsum(count) - count
+        at = np.arange(count.sum()) + np.repeat(np.arange(len(words)) * (self.order - 1), count)
+        own, known = self.seen.find(_hashes(letters, self.order)[at])
+        own[~known] = self.unseen.find(_hashes(letters, self.order - 1)[at[~known]])[0]
+        # Pieces of a word are equally long, but for the last.
+        size = -(-count // -(-count // PIECE))
+        pieces = -(-count // size)
+        begin = np.cumsum(pieces) - pieces
+        starts = np.repeat(firsts, pieces) + (np.arange(pieces.sum()) - np.repeat(begin, pieces)) * np.repeat(size, pieces)
+        whole = np.add.reduceat(own, starts)
+        each = whole / np.diff(np.append(starts, len(own)))
+        return np.maximum.reduceat(whole, begin), np.maximum.reduceat(each, begin), np.add.reduceat(whole, begin), count
 
     def features(self, texts: pa.Array) -> np.ndarray:
         """For each text: the largest evidence of a word, whole and for each
@@ -125,18 +160,19 @@ class ExpressionModel:
         bounds = words.offsets.to_numpy().astype(np.int64)
         coded = words.values[bounds[0] : bounds[-1]].dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.memo) > self.limit:
-            self.memo.clear()
-        values = np.zeros((len(distinct), 4))
-        for i, word in enumerate(distinct):
-            value = self.memo.get(word)
-            if value is None:
-                value = self.evidence(word) if word else (0.0, 0.0, 0.0, 1)
-                if len(word) < PIECE:
-                    self.memo[word] = value
-            values[i] = value
+        found = np.empty((4, len(distinct)))
+        start = 0
+        while start < len(distinct):  # so many words at once that their letters take little memory
+            end, room = start, LETTERS
+            while end < len(distinct) and (room > 0 or end == start):
+                room -= len(distinct[end]) + self.order
+                end += 1
+            found[:, start:end] = self.evidence(distinct[start:end])
+            start = end
+        if "" in distinct:  # white space at the ends of a text, or no words
+            found[:, distinct.index("")] = 0, 0, 0, 1
         codes, at = coded.indices.to_numpy(), bounds[:-1] - bounds[0]
-        whole, each, total, letters = values.T[:, codes]
+        whole, each, total, letters = found[:, codes]
         mean = np.add.reduceat(total, at) / np.add.reduceat(letters, at)
         return np.column_stack([np.maximum.reduceat(whole, at), np.maximum.reduceat(each, at), mean])
 
