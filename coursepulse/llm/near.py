@@ -7,7 +7,8 @@ hashes flips a bit of a bitmap, so the bits that differ between two bitmaps coun
 the hashes that only one set has. Pairs well above the threshold are reported only
 where they join groups not yet linked, so a bucket of copies gives a tree of links
 and not all pairs; pairs near the threshold all go on. Every reported pair is then
-compared on its full sets.
+compared on its full sets. If that rejects a pair which joined two groups, its bucket
+is compared again without it, until every link that holds a group together is true.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from coursepulse.llm.components import components
 from coursepulse.llm.exact import select_kept
 from coursepulse.llm.perfect_hash import mixed
 from coursepulse.llm.words import tokens
+from coursepulse.operators.key_filter import key_bits, possible, slot
 
 WORDS = 5
 #: A pair of similarity 0.8 shares no band with probability (1 - 0.8**4)**20, 3 in 100,000.
@@ -36,8 +38,8 @@ BITS, SAMPLE = 2048, 1024
 #: after their rows have been linked to a few of them, the pivots.
 BLOCK = 4096
 PIVOTS = 8
-#: Nodes whose keys may be broadcast to fetch their texts; beyond, a shuffle join does.
-BROADCAST_ROWS = 5_000_000
+#: Pairs go on from so many times the estimate's error below the threshold.
+MARGIN = 1.5
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -123,6 +125,7 @@ class Bucket:
         self.bands, self.sizes, self.halved = numbers("bands"), numbers("sizes"), whole["halved"].to_numpy()
         self.maps = np.frombuffer(b"".join(whole["sketch"].to_pylist()), np.uint64).reshape(n, 2, -1)
         self.settled = whole["settled"].to_numpy()
+        self.unlike = whole["unlike"].to_pylist()
 
     def similar(self, i: int, rows: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
         """Estimated similarity of row i to other ``rows``, and how far it may be off."""
@@ -139,26 +142,35 @@ class Bucket:
         sampled = np.where(both > 0, least * (1 - least) * 2 / np.maximum(total, 1), 0)
         return found, 4 * np.sqrt(noise + sampled)
 
+    def compared(self, i: int, rows: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """As ``similar``; pairs known to be below the threshold are never similar."""
+        found, off = self.similar(i, rows, least)
+        if self.unlike[i]:
+            known = set(self.unlike[i])
+            found = np.where([self.nodes[j] in known for j in rows], -np.inf, found)
+        return found, off
+
     def links(self, least: float) -> Iterator[tuple]:
-        """Pairs to confirm. Rows already in one group aren't compared any more."""
+        """Pairs to confirm, and whether each joins two groups because it is surely
+        similar. Rows already in one group aren't compared any more."""
         group, close = np.arange(len(self.nodes)), []
         group[self.settled] = len(group)
         for i in range(len(group) - 1):
             rows = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
             if not len(rows):
                 continue
-            found, off = self.similar(i, rows, least)
+            found, off = self.compared(i, rows, least)
             for j in rows[found >= least + off]:
                 if group[i] != group[j]:
                     group[group == group[j]] = group[i]
-                    yield self.nodes[i], self.nodes[j]
-            close.append((i, rows[(found >= least - off) & (found < least + off)]))
+                    yield self.nodes[i], self.nodes[j], True
+            close.append((i, rows[(found >= least - MARGIN * off) & (found < least + off)]))
         for i, others in close:
             others = others[group[others] != group[i]]
             # a pair that shares an earlier band was looked at there
             earlier = (self.bands[others, : self.band] == self.bands[i, : self.band]).any(axis=1)
             for j in others[~earlier]:
-                yield self.nodes[i], self.nodes[j]
+                yield self.nodes[i], self.nodes[j], False
 
     def attached(self, least: float) -> tuple[list[tuple], list[tuple]]:
         """With the pivots as the first, settled rows: the links that hold their largest
@@ -184,8 +196,10 @@ CELL = ["bucket", "i", "j"]
 
 def _cells(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """The rows of each cell (``CELL``) side by side in one partition, settled ones first."""
+    if "unlike" not in members.columns:
+        members = members.withColumn("unlike", F.lit(None).cast("array<binary>"))
     rows = members.join(sketches, "node").repartition(*CELL).sortWithinPartitions(*CELL, F.desc("settled"), "node")
-    return rows.select(*CELL, "band", "node", "settled", "bands", "halved", "sketch", "sizes")
+    return rows.select(*CELL, "band", "node", "settled", "bands", "halved", "sketch", "sizes", "unlike")
 
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Bucket]]:
@@ -209,9 +223,9 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Bucket]
 
 
 def _pivot_links(large: DataFrame, sketches: DataFrame, least: float, block: int) -> DataFrame:
-    """Links the rows of large buckets (node, band, bucket, n) to pivots: node, pivot
-    and the bucket in which the node is settled by that. Links between pivots have no
-    bucket. Every block of a bucket meets the same pivots, so no task gets a whole bucket."""
+    """Links the rows of large buckets (node, band, bucket, n) to pivots: bucket, a (the
+    node), b (the pivot), and ``tree`` for links between pivots. Every block of a bucket
+    meets the same pivots, so no task gets a whole bucket."""
     blocks = F.ceil(F.col("n") / block).cast("int")
     own = large.select(
         "node", "band", "bucket", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("i"), F.lit(-1).alias("j"), F.lit(False).alias("settled")
@@ -226,52 +240,77 @@ def _pivot_links(large: DataFrame, sketches: DataFrame, least: float, block: int
         for (bucket, i, _), rows in _buckets(batches):
             tree, found = rows.attached(least)
             tree = tree if i == 0 else []
-            a, b = zip(*tree, *found) if tree or found else ([], [])
-            where = pa.array([None] * len(tree) + [int(bucket)] * len(found), pa.int64())
-            yield pa.RecordBatch.from_arrays([where, pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["bucket", "node", "pivot"])
+            yield _link_rows([(int(bucket), x, y, True) for x, y in tree] + [(int(bucket), x, y, False) for x, y in found], PIVOT_LINK)
 
-    return _cells(own.unionByName(pivots), sketches).mapInArrow(run, "bucket long, node binary, pivot binary")
+    return _cells(own.unionByName(pivots), sketches).mapInArrow(run, "bucket long, a binary, b binary, tree boolean")
 
 
-def candidate_links(nodes: DataFrame, least: float, block: int = BLOCK) -> DataFrame:
-    """Pairs (a, b) of ``nodes`` (signatures, one row for each node) that may have a
-    similarity of ``least`` or more, all groups of similar nodes being connected.
+def similar_links(nodes: DataFrame, docs: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
+    """Pairs (a, b) of ``nodes`` (signatures, one row for each node) with a similarity of
+    ``percent`` or more, all groups of similar nodes being connected.
 
     In a bucket of more than ``block`` rows, most copies of one text are settled by a
     link to a pivot. Only the other rows are compared with the whole bucket.
     """
+    least = percent / 100
     keys = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     sketches = nodes.select("node", "bands", "halved", "sketch", "sizes")
     crowded = written(keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
     members = keys.join(crowded, "bucket")
     whole = [F.lit(False).alias("settled"), F.lit(0).alias("i"), F.lit(0).alias("j")]
     cells = members.where(F.col("n") <= block).select("node", "band", "bucket", *whole)
-    pairs = None
+    links = None
     if not crowded.where(F.col("n") > block).isEmpty():
         large = members.where(F.col("n") > block)
-        linked = written(_pivot_links(large, sketches, least, block), "pivot-links")
-        pairs = linked.select(F.col("node").alias("a"), F.col("pivot").alias("b")).where("a <> b")
-        cells = cells.unionByName(_open_cells(large, linked, block))
+        tried = written(_pivot_links(large, sketches, least, block), "pivot-links")
+        links = written(confirmed(_pairs(tried), nodes, docs, percent), "true-pivot-links")
+        cells = cells.unionByName(_open_cells(large, _settled(tried, links), block))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple] = []
-        for _, rows in _buckets(batches):
-            found += rows.links(least)
+        for cell, rows in _buckets(batches):
+            found += [(*map(int, cell), *link) for link in rows.links(least)]
             if len(found) > 10_000:
-                yield _link_rows(found)
+                yield _link_rows(found, LINK)
                 found = []
-        yield _link_rows(found)
-
-    others = _cells(cells, sketches).mapInArrow(run, "a binary, b binary")
-    pairs = others if pairs is None else pairs.unionByName(others)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _open_cells(large: DataFrame, linked: DataFrame, block: int) -> DataFrame:
+        yield _link_rows(found, LINK)
+
+    refuted = None
+    while True:
+        tried = _cells(cells, sketches).mapInArrow(run, "bucket long, i int, j int, a binary, b binary, joins boolean")
+        tried = written(tried, "pairs")
+        true = written(confirmed(_pairs(tried), nodes, docs, percent), "true-pairs")
+        links = true if links is None else links.unionByName(true)
+        both = true.unionByName(true.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        wrong = written(tried.where("joins").join(both, ["a", "b"], "left_anti").select(*CELL, "a", "b"), "refuted-pairs")
+        if wrong.isEmpty():
+            return links.distinct()
+        refuted = wrong if refuted is None else refuted.unionByName(wrong)
+        unlike = refuted.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")), F.struct("b", "a"))))
+        unlike = unlike.groupBy("node").agg(F.collect_set("other").alias("unlike"))
+        again = cells.select(*CELL, "node", "band", "settled").join(wrong.select(*CELL).distinct(), CELL, "left_semi")
+        cells = written(again.join(unlike, "node", "left"), "cells")
+
+
+def _pairs(links: DataFrame) -> DataFrame:
+    return links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _settled(tried: DataFrame, true: DataFrame) -> DataFrame:
+    """The rows (bucket, node) whose link to a pivot is true, in buckets whose pivots are
+    linked truly too; a pivot counts as linked with itself."""
+    known = true.withColumn("true", F.lit(True))
+    pair = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    judged = tried.select("bucket", F.col("a").alias("node"), "tree", *pair).join(known, ["a", "b"], "left")
+    judged = judged.withColumn("true", F.coalesce("true", F.col("a") == F.col("b")))
+    broken = judged.where("tree and not true").select("bucket").distinct()
+    return judged.where("true and not tree").select("bucket", "node").distinct().join(broken, "bucket", "left_anti")
+
+
+def _open_cells(large: DataFrame, settled: DataFrame, block: int) -> DataFrame:
     """Deals the rows of large buckets into cells so that each row not settled meets
     every other row of its bucket in one of them."""
-    settled = linked.where("bucket is not null").select("bucket", "node", F.lit(True).alias("settled"))
-    rows = large.join(settled, ["bucket", "node"], "left").withColumn("settled", F.coalesce("settled", F.lit(False)))
+    rows = large.join(settled.withColumn("settled", F.lit(True)), ["bucket", "node"], "left").withColumn("settled", F.coalesce("settled", F.lit(False)))
     blocks = lambda kind: F.ceil(F.count_if(kind) / block).cast("int")
     sizes = rows.groupBy("bucket").agg(blocks(~F.col("settled")).alias("open"), blocks(F.col("settled")).alias("shut"))
     rows = rows.join(sizes.where("open > 0"), "bucket")
@@ -282,18 +321,21 @@ def _open_cells(large: DataFrame, linked: DataFrame, block: int) -> DataFrame:
     return rows.select("node", "band", "bucket", "settled", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
 
-def _link_rows(found: list[tuple]) -> pa.RecordBatch:
-    a, b = zip(*found) if found else ([], [])
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
+LINK = pa.schema([("bucket", pa.int64()), ("i", pa.int32()), ("j", pa.int32()), ("a", pa.binary()), ("b", pa.binary()), ("joins", pa.bool_())])
+PIVOT_LINK = pa.schema([("bucket", pa.int64()), ("a", pa.binary()), ("b", pa.binary()), ("tree", pa.bool_())])
+
+
+def _link_rows(found: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*found) if found else [[]] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
 def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` with 100 * intersection >= percent * union on their full sets."""
     used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = written(nodes.select("node", "text_key", "doc_id").join(used, "node", "left_semi"), "pair-texts")
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
     rows = docs.select(F.col("doc_id").alias("id"), F.xxhash64(clean_text()).alias("key"), clean_text().alias("text"))
+    rows = possible(rows, ["key"], key_bits(wanted.select(slot("text_key").alias("slot"))))
     texts = rows.join(wanted, (F.col("key") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("doc_id")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -333,8 +375,7 @@ def near_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
     same = ["node", "bands", "halved", "sketch", "sizes"]
     nodes = signed.where("node is not null").select(*same).dropDuplicates(["node"]).join(chosen, "node")
     nodes = written(nodes, "nodes")
-    pairs = written(candidate_links(nodes, percent / 100), "pairs")
-    label = components(confirmed(pairs, nodes, docs, percent))
+    label = components(similar_links(nodes, docs, percent))
     grouped = written(first.join(label, "node", "left").select("node", "best", F.coalesce("label", "node").alias("label")), "labels")
     least = grouped.groupBy("label").agg(F.min("best").alias("least"))
     found = grouped.join(least, "label").select("node", "least")

@@ -90,7 +90,8 @@ def test_near_groups(docs, empty, percent):
     assert near.near_classes(empty).count() == 0
 
 
-def test_large_buckets_are_compared_in_blocks(spark):
+def variants():
+    """150 texts of 120 words, each one of three with up to 5 words replaced."""
     bases = [words(5, 120), words(6, 120), words(5, 60) + words(7, 60)]
     rows = []
     for i in range(150):
@@ -98,13 +99,50 @@ def test_large_buckets_are_compared_in_blocks(spark):
         for k in random.Random(i).sample(range(120), i % 6):
             changed[k] = f"new{i}"
         rows.append((i, " ".join(changed)))
-    signed = common.written(near.signatures(spark.createDataFrame(rows, "doc_id long, text string")), "test")
-    nodes = signed.dropDuplicates(["node"])
-    links = near.candidate_links(nodes, 0.8, block=8)
-    assert links.count() < 4 * nodes.count()  # far from all pairs
-    label = components(near.confirmed(links, nodes, spark.createDataFrame(rows, "doc_id long, text string"), 80))
-    expected = len({x[2] for x in brute_components(rows, 80)})
-    assert nodes.count() - label.count() == expected
+    return rows
+
+
+def near_groups(spark, rows, percent, block):
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    nodes = common.written(near.signatures(docs), "test").dropDuplicates(["node"])
+    links = near.similar_links(nodes, docs, percent, block)
+    label = {bytes(r.node): bytes(r.label) for r in components(links).collect()}
+    groups = collections.defaultdict(set)
+    for r in nodes.collect():
+        groups[label.get(bytes(r.node), bytes(r.node))].add(r.doc_id)
+    return nodes.count(), links.count(), {frozenset(g) for g in groups.values()}
+
+
+def expected_groups(rows, percent):
+    groups = collections.defaultdict(set)
+    for doc_id, _, least in brute_components(rows, percent):
+        groups[least].add(int(doc_id))
+    return {frozenset(g) for g in groups.values()}
+
+
+def test_large_buckets_are_compared_in_blocks(spark):
+    rows = variants()
+    nodes, links, groups = near_groups(spark, rows, 80, 8)
+    assert links < 4 * nodes  # far from all pairs
+    assert len(groups) == len(expected_groups(rows, 80))
+
+
+@pytest.mark.parametrize("block", [8, near.BLOCK])
+def test_wrong_estimates_lose_no_links(spark, monkeypatch, block):
+    similar = near.Bucket.similar
+
+    def often_wrong(self, i, rows, least):
+        """Takes a fifth of all pairs as surely similar, whatever they are."""
+        found, off = similar(self, i, rows, least)
+        sums = np.array([(self.nodes[i][0] + self.nodes[j][0]) % 5 for j in rows])
+        return np.where(sums == 0, 1.0, found), np.where(sums == 0, 0.0, off)
+
+    monkeypatch.setattr(near.Bucket, "similar", often_wrong)
+    rows = [(i, text) for i, text in variants() if i % 3 == 0]
+    _, _, groups = near_groups(spark, rows, 90, block)
+    texts = dict(rows)
+    whole = lambda found: {frozenset(texts[i] for i in g) for g in found}
+    assert whole(groups) == whole(expected_groups(rows, 90)) and len(groups) > 5
 
 
 def test_components_of_a_long_chain(spark):
