@@ -71,18 +71,23 @@ def _equal_words() -> Column:
 
 
 def leaked_items(
-    docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_OVERLAP, seeds: tuple[str, ...] = SEEDS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_overlap: float = MIN_OVERLAP,
+    seeds: tuple[str, ...] = SEEDS,
+    least_words: int = 1,
 ) -> DataFrame:
     """The benchmark items (item_id, text) that stand in texts of ``docs`` (doc_id,
     text): doc_id, text_key, item_id, item_words, equal_words and overlap, the share of
     equal words among those compared, at most ``WINDOW``.
 
-    Words are compared in lower case. Items without words never match.
+    Words are compared in lower case. Items of fewer than ``least_words`` words never match.
     Repeated rows give one result, as do rows without an id that share a text.
     """
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_CHARS))
     items = benchmark.select("item_id", _words(clean_text()).alias("words"), F.xxhash64("text").alias("hash"))
+    items = items.where(F.size("words") >= max(least_words, 1))
     # Items too short for the lightest seed are seeds by themselves.
     least = min(seed.count("1") for seed in seeds)
     tiny = sorted(r[0] for r in items.select(F.size("words")).where(F.size("words").between(1, least - 1)).distinct().collect())
@@ -104,9 +109,10 @@ def leaked_items(
     return best.where(F.col("overlap") >= F.when(F.col("item_words") < MIN_WORDS, 1.0).otherwise(min_overlap))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the rows in whose text a benchmark item stands."""
-    leaked = leaked_items(docs, benchmark).select("text_key").distinct()
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 1) -> DataFrame:
+    """``docs`` without the rows in whose text a benchmark item of ``least_words`` words
+    or more stands."""
+    leaked = leaked_items(docs, benchmark, least_words=least_words).select("text_key").distinct()
     doc = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
     rows = docs.select(F.xxhash64(clean_text()).alias("text_key"), doc)
     return rows.join(leaked, "text_key", "left_anti").select("doc.*")

@@ -323,6 +323,8 @@ def test_leaks_of_parts_and_short_items(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = leaks.leaked_items(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(1, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in leaks.without_leaks(docs, benchmark, least_words=4).collect()) == [4, 5, 6]
 
 
 # 350 toxic texts are few to learn from; always answering "ordinary" would be right in 88 of 100 cases.
