@@ -34,9 +34,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return near.without_near_copies(docs)
 
 
+#: An answer like "yes" or "in 1912" stands in many texts that quote no benchmark.
+LEAST_ITEM_WORDS = 5
+
+
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    return leaks.without_leaks(docs, table(spark, folder, "benchmark"))
+    """Documents that hold no benchmark item of ``LEAST_ITEM_WORDS`` words or more."""
+    return leaks.without_leaks(docs, table(spark, folder, "benchmark"), LEAST_ITEM_WORDS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
