@@ -286,7 +286,8 @@ def similar_links(nodes: DataFrame, docs: DataFrame, percent: int, block: int =
         if wrong.isEmpty():
             return links.distinct()
         refuted = wrong if refuted is None else refuted.unionByName(wrong)
-        unlike = refuted.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")), F.struct("b", "a"))))
+        unlike = refuted.select(F.col("a").alias("node"), F.col("b").alias("other"))
+        unlike = unlike.unionByName(unlike.select(F.col("other").alias("node"), F.col("node").alias("other")))
         unlike = unlike.groupBy("node").agg(F.collect_set("other").alias("unlike"))
         again = cells.select(*CELL, "node", "band", "settled").join(wrong.select(*CELL).distinct(), CELL, "left_semi")
         cells = written(again.join(unlike, "node", "left"), "cells")

@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -139,7 +140,11 @@ def test_wrong_estimates_lose_no_links(spark, monkeypatch, block):
 
     monkeypatch.setattr(near.Bucket, "similar", often_wrong)
     rows = [(i, text) for i, text in variants() if i % 3 == 0]
-    _, _, groups = near_groups(spark, rows, 90, block)
+    cloudpickle.register_pickle_by_value(near)  # so that workers get the changed class
+    try:
+        _, _, groups = near_groups(spark, rows, 90, block)
+    finally:
+        cloudpickle.unregister_pickle_by_value(near)
     texts = dict(rows)
     whole = lambda found: {frozenset(texts[i] for i in g) for g in found}
     assert whole(groups) == whole(expected_groups(rows, 90)) and len(groups) > 5
