@@ -154,6 +154,7 @@ class Bucket:
         """Pairs to confirm, and whether each joins two groups because it is surely
         similar. Rows already in one group aren't compared any more."""
         group, close = np.arange(len(self.nodes)), []
+        small = np.min_scalar_type(len(group))  # there may be very many close pairs
         group[self.settled] = len(group)
         for i in range(len(group) - 1):
             rows = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
@@ -164,7 +165,7 @@ class Bucket:
                 if group[i] != group[j]:
                     group[group == group[j]] = group[i]
                     yield self.nodes[i], self.nodes[j], True
-            close.append((i, rows[(found >= least - MARGIN * off) & (found < least + off)]))
+            close.append((i, rows[(found >= least - MARGIN * off) & (found < least + off)].astype(small)))
         for i, others in close:
             others = others[group[others] != group[i]]
             # a pair that shares an earlier band was looked at there
@@ -198,7 +199,8 @@ def _cells(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """The rows of each cell (``CELL``) side by side in one partition, settled ones first."""
     if "unlike" not in members.columns:
         members = members.withColumn("unlike", F.lit(None).cast("array<binary>"))
-    rows = members.join(sketches, "node").repartition(*CELL).sortWithinPartitions(*CELL, F.desc("settled"), "node")
+    used = possible(sketches, ["node"], key_bits(members.select(slot("node").alias("slot"))))
+    rows = members.join(used, "node").repartition(*CELL).sortWithinPartitions(*CELL, F.desc("settled"), "node")
     return rows.select(*CELL, "band", "node", "settled", "bands", "halved", "sketch", "sizes", "unlike")
 
 
@@ -269,10 +271,11 @@ def similar_links(nodes: DataFrame, docs: DataFrame, percent: int, block: int =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple] = []
         for cell, rows in _buckets(batches):
-            found += [(*map(int, cell), *link) for link in rows.links(least)]
-            if len(found) > 10_000:
-                yield _link_rows(found, LINK)
-                found = []
+            for link in rows.links(least):
+                found.append((*map(int, cell), *link))
+                if len(found) == 10_000:
+                    yield _link_rows(found, LINK)
+                    found = []
         yield _link_rows(found, LINK)
 
     refuted = None
@@ -344,7 +347,7 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int)
             held = pa.array([s.tobytes() for s in shingle_sets(batch.column(1))], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), held], ["node", "shingles"])
 
-    full = written(texts.select("node", "text").mapInArrow(sets, "node binary, shingles binary"), "shingle-sets")
+    full = texts.select("node", "text").mapInArrow(sets, "node binary, shingles binary")
 
     @F.arrow_udf("boolean")
     def linked(first: pa.Array, second: pa.Array) -> pa.Array:

@@ -27,7 +27,7 @@ _LINE_END = f"([^{_SPACES}])\n"
 class WordEncoder:
     """Holds a tokenizer and the ids of up to ``memo`` words of at most 64 characters."""
 
-    def __init__(self, path: str, memo: int = 500_000):
+    def __init__(self, path: str, memo: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
