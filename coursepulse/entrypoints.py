@@ -500,6 +500,12 @@ def media_viewing_sessions(spark: SparkSession, folder: str, settings: Settings
     return media_use.viewing_sessions(c.t.caliper_events, c.settings)
 
 
+def media_watch_time(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Seconds each listed medium was watched, and by how many people."""
+    c = _ctx(spark, folder, settings)
+    return media_use.media_watch_time(md.media_entries(_objects(c)), c.t.caliper_events, c.settings)
+
+
 def student_media_reach(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per course, the share of its active students who started any of its media."""
     c = _ctx(spark, folder, settings)
@@ -750,4 +756,10 @@ def caliper_event_dedup_stream(spark: SparkSession, folder: str, settings: Setti
 def hourly_media_starts_stream(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     c = _ctx(spark, folder, settings)
     out = _stream(c, "caliper_events", "hourly-stream", ingest.stream_hourly_starts, c.settings)
-    return ingest.hourly_starts_result(c.spark, c.t.caliper_events, out, c.settings)
+    return ingest.hourly_starts_result(c.spark, c.t.caliper_events, out, c.settings, ended=True)
+
+
+def event_table_load(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Writes the event log as a typed table by day; returns it."""
+    c = _ctx(spark, folder, settings)
+    return ingest.event_table(c.spark, _stream(c, "caliper_events", "event-table", ingest.load_event_table, c.settings))

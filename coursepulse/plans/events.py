@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.columns import hour_label, json_value, padded_ascii_int, valid_json, week_start
-from coursepulse.settings import DEFAULTS, EVENT_ACTOR_PATH, EVENT_ID_PATH, Settings
+from coursepulse.settings import DEFAULTS, EVENT_ACTOR_PATH, EVENT_ID_PATH, EVENT_OBJECT_PATH, Settings
 
 
 def start_filter(settings: Settings = DEFAULTS) -> Column:
@@ -47,8 +47,11 @@ def media_start_events(events: DataFrame, settings: Settings = DEFAULTS) -> Data
 
     A course id counts when the JSON value (string or number) is ASCII digits
     after trimming white space; bad JSON, absent, null or malformed values drop
-    the event.
+    the event. Typed events (``typed_events``) are taken as they are, without JSON.
     """
+    if "course_id" in events.columns:
+        starts = events.where(start_filter(settings) & F.col("course_id").isNotNull())
+        return starts.select("event_time", "course_id", "actor", "event_id")
     raw = with_course_text(events.where(start_filter(settings)), settings)
     starts = raw.select("event_time", padded_ascii_int("_raw").alias("course_id"), "event")
     starts = starts.where(F.col("course_id").isNotNull())
@@ -60,6 +63,43 @@ def media_start_events(events: DataFrame, settings: Settings = DEFAULTS) -> Data
     )
 
 
+# Columns of the typed event table.
+TYPED_EVENTS = (
+    "event_time timestamp, day date, ed_app string, type string, action string, event_id string, actor string, "
+    "medium string, course_id bigint"
+)
+
+
+def unusable(event: Column) -> Column:
+    """Why an event's text can't be read: 'missing' or 'invalid'; else null."""
+    return F.when(event.isNull(), F.lit("missing")).when(~valid_json(event), F.lit("invalid"))
+
+
+def typed_events(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Events whose JSON is valid, with what jobs read from it as columns.
+
+    Ids are taken where they are texts, unchanged, or whole numbers, as digits.
+    """
+
+    def text_or_number(path: str) -> Column:
+        value = F.try_variant_get("_json", path, "variant")
+        kind = F.schema_of_variant(value)
+        return F.when(kind.rlike(r"^(STRING|BIGINT|DECIMAL\(\d+,0\))$"), F.try_variant_get("_json", path, "string"))
+
+    parsed = events.select("*", F.inline(F.array(F.struct(F.try_parse_json("event").alias("_json")))))
+    return parsed.select(
+        "event_time",
+        F.to_date("event_time").alias("day"),
+        "ed_app",
+        "type",
+        "action",
+        text_or_number(EVENT_ID_PATH).alias("event_id"),
+        text_or_number(EVENT_ACTOR_PATH).alias("actor"),
+        text_or_number(EVENT_OBJECT_PATH).alias("medium"),
+        padded_ascii_int(F.get_json_object("event", settings.course_id_path)).alias("course_id"),
+    )
+
+
 def media_start_rejects(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Media starts dropped only for their course id, with the reason."""
     raw = with_course_text(events.where(start_filter(settings)), settings)
@@ -76,23 +116,23 @@ def media_start_rejects(events: DataFrame, settings: Settings = DEFAULTS) -> Dat
 def bounded(starts: DataFrame, after: dt.datetime | Column | None, before: dt.datetime | Column | None) -> DataFrame:
     """Rows strictly after ``after`` and strictly before ``before``.
 
-    The time predicates reach the Parquet scan. When the table carries an
-    ``event_date`` partition column (an event log laid out by day), matching
+    The time predicates reach the Parquet scan. When the table carries a date column,
+    ``event_date`` or ``day`` (an event log laid out by day), matching
     date predicates are added so whole partitions are pruned -- an incremental
     run then reads only the days after its mark.
     """
     cond = F.lit(True)
-    partitioned = "event_date" in starts.columns
+    date = next((c for c in ("event_date", "day") if c in starts.columns), None)
     if after is not None:
         lo = after if isinstance(after, Column) else F.lit(after)
         cond = cond & (F.col("event_time") > lo)
-        if partitioned:
-            cond = cond & (F.col("event_date") >= F.to_date(lo))
+        if date:
+            cond = cond & (F.col(date) >= F.to_date(lo))
     if before is not None:
         hi = before if isinstance(before, Column) else F.lit(before)
         cond = cond & (F.col("event_time") < hi)
-        if partitioned:
-            cond = cond & (F.col("event_date") <= F.to_date(hi))
+        if date:
+            cond = cond & (F.col(date) <= F.to_date(hi))
     return starts.where(cond)
 
 
@@ -117,7 +157,8 @@ def hourly_rollup(starts: DataFrame) -> DataFrame:
 def hourly_rollup_distinct_events(starts: DataFrame) -> DataFrame:
     """As :func:`hourly_rollup`, but rows sharing an event id count once;
     rows without an id count each."""
-    with_id = starts.withColumn("_eid", F.get_json_object(F.col("event"), EVENT_ID_PATH))
+    typed = "event_id" in starts.columns
+    with_id = starts.withColumn("_eid", F.col("event_id") if typed else F.get_json_object(F.col("event"), EVENT_ID_PATH))
     # Collapse redeliveries first: (hour, course, id) is fine-grained, so this
     # shuffle is balanced even for the hot course.
     per_id = with_id.groupBy(

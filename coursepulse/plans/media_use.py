@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.columns import valid_json
 from coursepulse.plans.events import start_filter
-from coursepulse.settings import DEFAULTS, EVENT_ACTOR_PATH, Settings
-
-OBJECT_PATH = "$.object.id"
+from coursepulse.settings import DEFAULTS, EVENT_ACTOR_PATH, EVENT_OBJECT_PATH, Settings
 
 
 def media_play_summary(entries: DataFrame, events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -19,7 +17,7 @@ def media_play_summary(entries: DataFrame, events: DataFrame, settings: Settings
     over its viewers.
     """
     plays = events.where(start_filter(settings)).where(valid_json("event")).select(
-        F.substring_index(F.get_json_object("event", OBJECT_PATH), "/", -1).alias("id"),
+        F.substring_index(F.get_json_object("event", EVENT_OBJECT_PATH), "/", -1).alias("id"),
         F.get_json_object("event", EVENT_ACTOR_PATH).alias("actor"),
         "event_time",
     )
@@ -42,7 +40,7 @@ def viewing_sessions(events: DataFrame, settings: Settings = DEFAULTS, pause: st
     rows = events.where(used).dropDuplicates().where(valid_json("event")).select(
         F.get_json_object("event", EVENT_ACTOR_PATH).alias("actor"),
         "event_time",
-        F.get_json_object("event", OBJECT_PATH).alias("medium"),
+        F.get_json_object("event", EVENT_OBJECT_PATH).alias("medium"),
         F.coalesce((F.col("action") == settings.media_start_action).cast("long"), F.lit(0)).alias("start"),
     )
     rows = rows.where("actor is not null and event_time is not null").withColumn("day", F.to_date("event_time"))
@@ -71,6 +69,37 @@ def viewing_sessions(events: DataFrame, settings: Settings = DEFAULTS, pause: st
     )
 
 
+def media_watch_time(entries: DataFrame, events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per listed medium, the seconds it was watched and by how many actors.
+
+    A medium plays for an actor from a start or resume until the next pause or end. The
+    time between two of the actor's events on it counts while it plays, unless it is
+    longer than the medium: then nobody knows when the play ended. Both numbers are null
+    for a medium of unknown duration.
+    """
+    used = F.col("ed_app").isin(*settings.media_apps) & (F.col("type") == settings.media_event_type)
+    rows = events.where(used).dropDuplicates().where(valid_json("event")).select(
+        F.substring_index(F.get_json_object("event", EVENT_OBJECT_PATH), "/", -1).alias("id"),
+        F.get_json_object("event", EVENT_ACTOR_PATH).alias("actor"),
+        "event_time",
+        F.when(F.col("action").isin("Started", "Resumed"), True).when(F.col("action").isin("Paused", "Ended"), False).alias("plays"),
+    )
+    rows = rows.where("id is not null and actor is not null")
+    # At equal times, only whether any of them starts the medium matters, then whether one stops it.
+    moments = rows.groupBy("id", "actor", "event_time").agg(F.max("plays").alias("plays"))
+    order = Window.partitionBy("id", "actor").orderBy("event_time")
+    gap = (F.unix_micros(F.lead("event_time").over(order)) - F.unix_micros("event_time")) / 1_000_000
+    played = moments.select("id", "actor", F.last("plays", ignorenulls=True).over(order).alias("plays"), gap.alias("gap"))
+    lengths = entries.select("id", "duration")
+    counted = played.where("plays and gap > 0").join(lengths, "id").where("gap <= duration")
+    per_actor = counted.groupBy("id", "actor").agg(F.sum("gap").alias("seconds"))
+    per_medium = per_actor.groupBy("id").agg(F.sum("seconds").alias("seconds"), F.count("*").alias("actors"))
+    known = lambda c, none: F.when(F.col("duration").isNotNull(), F.coalesce(c, F.lit(none)))
+    return lengths.join(per_medium, "id", "left").select(
+        "id", known("seconds", 0.0).alias("watched_seconds"), known("actors", 0).cast("long").alias("watchers")
+    )
+
+
 def student_media_reach(enrollments: DataFrame, starts: DataFrame) -> DataFrame:
     """Per course, its active students, how many of them started any of its media, and how often."""
     active = (F.col("role_type") == "StudentEnrollment") & (F.col("workflow_state") == "active")

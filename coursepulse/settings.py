@@ -21,6 +21,7 @@ ACCEPTED_MEDIA_APPS = (
 EVENT_COURSE_ID_PATH = "$.object.extensions.kaf:course_id"
 EVENT_ACTOR_PATH = "$.actor.id"
 EVENT_ID_PATH = "$.id"
+EVENT_OBJECT_PATH = "$.object.id"
 
 # Media category paths that name a course channel start with this prefix;
 # the course id is the fourth '>'-separated field, and in-context channels

@@ -110,7 +110,7 @@ def test_event_streams_restart_and_quarantine(spark, small, scratch):
     final_only = spark.read.parquet(hsink).count()
     ingest.stream_hourly_starts(spark, small, hsink, hckpt, "caliper_events.parquet")
     assert spark.read.parquet(hsink).count() == final_only
-    result = ingest.hourly_starts_result(spark, Tables(spark, small).caliper_events, hsink)
+    result = ingest.hourly_starts_result(spark, Tables(spark, small).caliper_events, hsink, ended=True)
     batch = ingest.windowed_starts(ep.media_start_events(spark, small))
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, batch.collect()))
 
@@ -179,9 +179,9 @@ def test_continuous_trigger_matches_run_to_completion(spark, small, scratch):
     finally:
         q.stop()
     ingest.stream_hourly_starts(spark, small, f"{scratch}/once", f"{scratch}/once-ckpt", "caliper_events.parquet")
-    live = sorted(map(tuple, spark.read.parquet(f"{scratch}/live").collect()))
-    once = sorted(map(tuple, spark.read.parquet(f"{scratch}/once").collect()))
-    assert live == once
+    events = Tables(spark, small).caliper_events
+    live, once = (ingest.hourly_starts_result(spark, events, f"{scratch}/{k}", ended=True) for k in ("live", "once"))
+    assert live.count() > 0 and sorted(map(tuple, live.collect())) == sorted(map(tuple, once.collect()))
 
 
 def test_catalog_run_on_empty_inputs(spark, scratch):
@@ -234,7 +234,7 @@ def test_hourly_stream_over_two_batches_equals_batch(spark, small, scratch):
     ingest.stream_hourly_starts(spark, f"{src}/part=*", f"{scratch}/out", f"{scratch}/ckpt", "*.parquet", max_files=1)
     sealed = spark.read.parquet(f"{scratch}/out").count()
     assert sealed > 0
-    result = ingest.hourly_starts_result(spark, events, f"{scratch}/out")
+    result = ingest.hourly_starts_result(spark, events, f"{scratch}/out", ended=True)
     batch = ingest.windowed_starts(ep.media_start_events(spark, small))
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, batch.collect()))
 
@@ -247,7 +247,7 @@ def test_hourly_stream_counts_batches_in_reverse_time_order(spark, small, scratc
     for i in (3, 2, 1, 0):
         events.where(part == i).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
         ingest.stream_hourly_starts(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt", "*.parquet")
-    result = ingest.hourly_starts_result(spark, events, f"{scratch}/out")
+    result = ingest.hourly_starts_result(spark, events, f"{scratch}/out", ended=True)
     batch = ingest.windowed_starts(ep.media_start_events(spark, small))
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, batch.collect()))
 
@@ -289,3 +289,46 @@ def test_event_dedup_prefers_an_earlier_copy_of_a_later_batch(spark, scratch):
         spark.createDataFrame([row(day)], schemas.CALIPER_EVENTS).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
         ingest.dedup_events(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt")
     assert [r.event_time.day for r in ingest.deduplicated_events(spark, f"{scratch}/out").collect()] == [1]
+
+
+def test_hourly_stream_shows_final_windows_only(spark, scratch):
+    app = "https://media.campus.example.edu/caliper/info/app/VideoEdApp"
+    event = '{"object": {"extensions": {"kaf:course_id": 7}}}'
+    row = lambda *when: (dt.datetime(2025, 9, *when), app, "MediaEvent", "Started", event)
+    read = lambda **how: [
+        (r.window_start.day, r.window_start.hour, r.event_count)
+        for r in ingest.hourly_starts_result(spark, None, f"{scratch}/out", **how).orderBy("window_start").collect()
+    ]
+    # the second file reaches 1 September, 11:00, plus 7 days; its late event counts in a final window
+    for rows in ([row(1, 10, 5), row(1, 10, 59), row(3, 4)], [row(1, 10, 30), row(8, 11)]):
+        spark.createDataFrame(rows, schemas.CALIPER_EVENTS).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        ingest.stream_hourly_starts(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt")
+        assert read() == ([] if len(rows) == 3 else [(1, 10, 3)])
+    assert read(ended=True) == [(1, 10, 3), (3, 4, 1), (8, 11, 1)]
+
+
+def test_event_table_serves_event_jobs(spark, small, scratch):
+    from coursepulse.plans import events as ev
+
+    raw = Tables(spark, small).caliper_events
+    for _ in range(2):  # the second run finds nothing new
+        ingest.load_event_table(spark, small, f"{scratch}/out", f"{scratch}/ckpt", "caliper_events.parquet")
+        typed = ingest.event_table(spark, f"{scratch}/out")
+        bad = ingest.quarantined_events(spark, f"{scratch}/out")
+        assert typed.count() + bad.count() == raw.count()
+    assert {r.reason for r in bad.select("reason").distinct().collect()} == {"missing", "invalid"}
+    for job in (ev.hourly_rollup, ev.daily_distinct_viewers, ev.hourly_rollup_distinct_events):
+        found, expected = (sorted(map(tuple, job(ev.media_start_events(e)).collect())) for e in (typed, raw))
+        assert found and found == expected
+    plan = ev.bounded(typed, dt.datetime(2025, 11, 1), None)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_typed_ids_are_texts_or_whole_numbers(spark):
+    from coursepulse.plans import events as ev
+
+    texts = ['{"id": " Ä1", "actor": {"id": 12}, "object": {"id": "12.5"}}', '{"id": 1.5, "actor": {"id": true}, "object": {"id": {}}}',
+             '{"id": null, "actor": 5}', "[1]", '{"id": "", "actor": {"id": 123456789012345678901}}']
+    rows = spark.createDataFrame([(dt.datetime(2025, 9, 1), None, None, str(i), t) for i, t in enumerate(texts)], schemas.CALIPER_EVENTS)
+    found = {int(r.action): (r.event_id, r.actor, r.medium) for r in ev.typed_events(rows).collect()}
+    assert found == {0: (" Ä1", "12", "12.5"), 1: (None,) * 3, 2: (None,) * 3, 3: (None,) * 3, 4: ("", "123456789012345678901", None)}
