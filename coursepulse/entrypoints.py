@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from coursepulse.functions.html_forms import launch_form_fields as _form_fields
 from coursepulse.operators.scalars import max_time
 from coursepulse.operators.sinks import Store
-from coursepulse.plans import changes, media_use, rosters
+from coursepulse.plans import changes, history, media_use, rosters
 from coursepulse.plans import events as ev
 from coursepulse.plans import inventory as inv
 from coursepulse.plans import loads
@@ -439,8 +439,8 @@ def course_delete_cascade(spark: SparkSession, folder: str, settings: Settings =
     prior = c.t.course_snapshot
     tables = loads.build_inventory(c.t.api_pages, c.t.section_dim, prior, c.settings, staging=f"{root}/_staging")
     marked = changes.marked_deletions(tables, KEY_CHANGES)
-    Store(c.spark, root).publish(loads.INVENTORY_GROUP, changes.changed_tables(marked, KEY_CHANGES))
-    return changes.course_cascade_report(marked, KEY_CHANGES)
+    Store(c.spark, root).publish(loads.INVENTORY_GROUP, changes.changed_tables(marked))
+    return changes.course_cascade_report(marked)
 
 
 # Tool types retired or renumbered in the sample run.
@@ -464,6 +464,47 @@ def tool_type_changes(spark: SparkSession, folder: str, settings: Settings = DEF
     return report
 
 
+# ----------------------------------------------------------------- history
+
+# When the stored course table was written, and when the listed courses arrived.
+HISTORY_TIMES = (dt.datetime(2025, 12, 18, 6, tzinfo=UTC), dt.datetime(2025, 12, 19, 6, tzinfo=UTC))
+
+
+def course_history_load(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Extends the stored course history, begun from the previous course table, by the
+    courses now listed; returns all versions."""
+    c = _ctx(spark, folder, settings)
+    store = Store(c.spark, c.settings.store or scratch_path(c.spark, "course-history"))
+    if not store.exists("course_history"):
+        store.write("course_history", history.first_versions(c.t.course_snapshot, HISTORY_TIMES[0]))
+    store.write("course_history", history.course_history(store.read("course_history"), c.courses(), HISTORY_TIMES[1]))
+    return store.read("course_history")
+
+
+def media_catalog_refresh(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Brings stored media and their course links up to the listing, in one commit;
+    returns what became of each medium."""
+    c = _ctx(spark, folder, settings)
+    store = _store(c, "media-refresh", ("media_loaded", "media_course_loaded"))
+    stored = store.read("media_loaded"), store.read("media_course_loaded")
+    media, links, report = history.refreshed_media(_objects(c).checkpoint(eager=True), *stored, c.settings)
+    store.commit(store.stage("media_loaded", media, replaces=True), store.stage("media_course_loaded", links, replaces=True))
+    return report
+
+
+def tool_adoption_report(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Courses that use the LMS, hosted media and meetings, per account and term."""
+    c = _ctx(spark, folder, settings)
+    acc = c.accepted(("courses", "activity"))
+    courses = c.courses(acc).checkpoint(eager=True)
+    tool_pages, surveyed, tabs = c.placement_inputs()
+    placed = pl.placement_tabs(tabs, surveyed, c.t.tool_type)
+    meetings = pl.zoom_meetings(tool_pages, placed, c.settings).select(F.col("lti_placement_id").alias("id"))
+    met = placed.join(meetings, "id", "left_semi")
+    usage = inv.course_usage_table(inv.activity_rows(acc, courses))
+    return rp.tool_adoption(courses, usage, c.starts(), met, surveyed)
+
+
 # ----------------------------------------------------------------- rosters
 
 

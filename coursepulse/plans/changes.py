@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,11 @@ class KeyChanges:
     renumbered: Mapping[int, int] = field(default_factory=dict)
     deleted: Sequence[int] = ()
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """A row per changed key: ``old``, and ``new``, null where it is deleted."""
+        rows = [*self.renumbered.items(), *((old, None) for old in self.deleted)]
+        return spark.createDataFrame(rows, "old long, new long")
+
     def deletes(self, column: str) -> Column:
         return F.coalesce(F.col(column).isin(*self.deleted), F.lit(False)) if self.deleted else F.lit(False)
 
@@ -41,42 +46,54 @@ INVENTORY_KEYS = {
 }
 
 
-def marked_deletions(tables: dict[str, DataFrame], changes: Mapping[str, KeyChanges]) -> dict[str, DataFrame]:
-    """The inventory tables with ``gone``: true where a row refers to a deleted key,
-    also through a course that goes with its term or account."""
+def marked_deletions(tables: dict[str, DataFrame], changes: Mapping[str, KeyChanges | DataFrame]) -> dict[str, DataFrame]:
+    """The inventory tables with their keys after the changes (``_new_<column>``) and
+    ``gone``: true where a row refers to a deleted key, also through a course that goes
+    with its term or account.
+
+    Changes are joined as tables of ``old`` and ``new`` keys (``KeyChanges.table``), one
+    row per key, so there may be any number of them.
+    """
     out = {}
     for name, keys in INVENTORY_KEYS.items():
-        gone = F.lit(False)
+        rows, gone, new = tables[name], F.lit(False), []
         for column, parent in keys.items():
-            gone = gone | changes.get(parent, KeyChanges()).deletes(column)
-        out[name] = tables[name].withColumn("gone", gone)
+            change = changes.get(parent)
+            after = F.col(column)
+            if change is not None:
+                change = change.table(rows.sparkSession) if isinstance(change, KeyChanges) else change
+                hit = F.col(f"_hit_{column}")
+                rows = rows.join(change.select(F.col("old").alias(column), F.struct("new").alias(f"_hit_{column}")), column, "left")
+                gone = gone | (hit.isNotNull() & hit["new"].isNull())
+                after = F.when(hit.isNull(), after).otherwise(hit["new"])
+            new.append(after.alias(f"_new_{column}"))
+        out[name] = rows.select(*tables[name].columns, gone.alias("gone"), *new)
     lost = out["course"].where("gone").select(F.col("canvas_id").alias("course_id"), F.lit(True).alias("_lost")).distinct()
     for name in ("enrollment", "canvas_course_usage"):
+        columns = [c for c in out[name].columns if c != "gone"]
         rows = out[name].join(lost, "course_id", "left")
-        out[name] = rows.select(*tables[name].columns, (F.col("gone") | F.coalesce("_lost", F.lit(False))).alias("gone"))
+        out[name] = rows.select(*columns, (F.col("gone") | F.coalesce("_lost", F.lit(False))).alias("gone"))
     return out
 
 
-def changed_tables(marked: dict[str, DataFrame], changes: Mapping[str, KeyChanges]) -> dict[str, DataFrame]:
+def changed_tables(marked: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The tables after all changes: rows marked as gone left out, new keys passed on."""
     out = {}
     for name, rows in marked.items():
-        new = {c: changes.get(parent, KeyChanges()).applied(c) for c, parent in INVENTORY_KEYS[name].items()}
-        out[name] = rows.where(~F.col("gone")).drop("gone").withColumns(new)
+        new = {c: F.col(f"_new_{c}") for c in INVENTORY_KEYS[name]}
+        columns = [c for c in rows.columns if c != "gone" and not c.startswith("_new_")]
+        out[name] = rows.where(~F.col("gone")).withColumns(new).select(*columns)
     return out
 
 
-def course_cascade_report(marked: dict[str, DataFrame], changes: Mapping[str, KeyChanges]) -> DataFrame:
+def course_cascade_report(marked: dict[str, DataFrame]) -> DataFrame:
     """Per course, under its old id: whether it goes, its keys after the changes, and
     how many of its enrollments and usage rows go."""
     report = marked["course"]
     for name, column in (("enrollment", "enrollments_deleted"), ("canvas_course_usage", "usage_deleted")):
         lost = marked[name].where("gone").groupBy(F.col("course_id").alias("canvas_id")).agg(F.count("*").alias(column))
         report = report.join(lost, "canvas_id", "left")
-    new = [
-        F.when(~F.col("gone"), changes.get(parent, KeyChanges()).applied(c)).alias(f"new_{c}")
-        for c, parent in INVENTORY_KEYS["course"].items()
-    ]
+    new = [F.when(~F.col("gone"), F.col(f"_new_{c}")).alias(f"new_{c}") for c in INVENTORY_KEYS["course"]]
     counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("enrollments_deleted", "usage_deleted")]
     return report.select("canvas_id", F.col("gone").alias("deleted"), *new, *counts)
 

@@ -303,3 +303,21 @@ def daily_course_activity(usage: DataFrame, starts: DataFrame) -> DataFrame:
         "date",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("views", "participations", "media_starts")],
     )
+
+
+def tool_adoption(courses: DataFrame, usage: DataFrame, starts: DataFrame, met: DataFrame, surveyed: DataFrame) -> DataFrame:
+    """Per account, term and tool, how many available ``courses`` use it: the LMS (any
+    views in ``usage``), hosted media (any of ``starts``) or meetings (``met``). Of
+    meetings only ``surveyed`` courses are known, so only these count there."""
+    marked = courses.where("workflow_state = 'available'").select("canvas_id", "account_id", "term_id")
+    sets = {"lms": usage.where("views > 0"), "media": starts, "meetings": met, "surveyed": surveyed}
+    for name, rows in sets.items():
+        ids = rows.select(F.col("course_id").alias("canvas_id")).distinct().withColumn(name, F.lit(True))
+        marked = marked.join(ids, "canvas_id", "left")
+    tools = [
+        F.struct(F.lit(tool).alias("tool"), F.coalesce(tool, F.lit(False)).alias("used"), known.alias("known"))
+        for tool, known in (("lms", F.lit(True)), ("media", F.lit(True)), ("meetings", F.coalesce("surveyed", F.lit(False))))
+    ]
+    each = marked.select("account_id", "term_id", F.inline(F.array(*tools))).where("known")
+    counts = each.groupBy("account_id", "term_id", "tool").agg(F.count("*").alias("courses"), F.count_if("used").alias("using_courses"))
+    return counts.withColumn("share", F.col("using_courses") / F.col("courses"))

@@ -3,6 +3,8 @@ CSV copies, on small made-up rows."""
 
 import os
 
+from pyspark.sql import functions as F
+
 from coursepulse import entrypoints as ep
 from coursepulse.__main__ import main
 from coursepulse.operators.sinks import Store, write_csv
@@ -31,14 +33,14 @@ def test_deletes_and_new_keys_reach_child_tables(spark):
         "course_section": changes.KeyChanges(deleted=[70]),
     }
     marked = changes.marked_deletions(inventory(spark), wanted)
-    report = sorted(tuple(r) for r in changes.course_cascade_report(marked, wanted).collect())
+    report = sorted(tuple(r) for r in changes.course_cascade_report(marked).collect())
     assert report == [
         (1, True, None, None, None, 1, 1),
         (2, True, None, None, None, 1, 0),
         (3, False, 33, 6202, 12, 1, 0),
         (4, False, 4, None, None, 0, 0),
     ]
-    after = {name: df.collect() for name, df in changes.changed_tables(marked, wanted).items()}
+    after = {name: df.collect() for name, df in changes.changed_tables(marked).items()}
     assert [r.canvas_id for r in after["term"]] == [6202]
     assert sorted(r.canvas_id for r in after["account"]) == [10, 12]
     assert [r.canvas_id for r in after["course_section"]] == [71]
@@ -48,10 +50,18 @@ def test_deletes_and_new_keys_reach_child_tables(spark):
 
 def test_no_changes_leave_tables_alone(spark):
     tables = inventory(spark)
-    after = changes.changed_tables(changes.marked_deletions(tables, {}), {})
+    after = changes.changed_tables(changes.marked_deletions(tables, {}))
     assert all(sorted(map(str, after[n].collect())) == sorted(map(str, tables[n].collect())) for n in tables)
 
 
+def test_very_many_changed_keys(spark):
+    tables = inventory(spark)
+    many = spark.range(1, 100_001).select(F.col("id").alias("old"), F.when(F.col("id") != 2, F.col("id") + 1_000_000).alias("new"))
+    after = changes.changed_tables(changes.marked_deletions(tables, {"course": many}))
+    assert sorted(r.canvas_id for r in after["course"].collect()) == [1_000_001, 1_000_003, 1_000_004]
+    assert sorted(str(r.course_id) for r in after["enrollment"].collect()) == ["1000001", "1000003", "1000003", "1000009", "None"]
+
+
 def test_tool_types_in_use_stay(spark):
     tools = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "canvas_id long, des string")
     placed = spark.createDataFrame([(0, 1), (1, 1), (2, 2)], "id long, placement_type_id long")
