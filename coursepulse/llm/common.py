@@ -12,16 +12,18 @@ from coursepulse.session import prepare, scratch_path
 
 #: Rows and bytes in one Arrow batch. Long documents make the second bound count.
 BATCH_ROWS = 2500
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 3 << 20
+#: Encoding repeats less work in larger batches, and needs little memory beside them.
+ENCODE_BYTES = 8 << 20
 
 BYTE_BPE = "byte_bpe_50k.json"
 
 
-def prepare_text(spark: SparkSession) -> SparkSession:
+def prepare_text(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> SparkSession:
     """Session settings for text jobs: Arrow batches of a bounded size."""
     prepare(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(batch_bytes))
     return spark
 
 

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.llm.common import prepare_text, table, tokenizer_path
+from coursepulse.llm.common import ENCODE_BYTES, prepare_text, table, tokenizer_path
 from coursepulse.llm.perfect_hash import PerfectHash
 from coursepulse.llm.tokens import encoder
 from coursepulse.session import scratch_path
@@ -178,6 +178,7 @@ def _records(shard: Shard, base: int) -> pa.RecordBatch:
 def indexed_token_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the documents' ids to indexed shards in the shared folder and read
     every document back through the index."""
-    docs = table(prepare_text(spark), folder, "documents")
+    docs = table(spark, folder, "documents")
+    prepare_text(spark, ENCODE_BYTES)
     shards = write_shards(docs, tokenizer_path(tokenizer_dir), scratch_path(spark, "token-ids"))
     return read_shards(spark, shards)

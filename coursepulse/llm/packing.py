@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.llm.common import table, tokenizer_path
+from coursepulse.llm.common import ENCODE_BYTES, prepare_text, table, tokenizer_path
 from coursepulse.llm.tokens import encoder
 
 PIECES = (
@@ -155,7 +155,9 @@ def _pieces(rows: list[tuple]) -> pa.RecordBatch:
 def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a
     checksum of its ids."""
-    pieces = pack_documents(table(spark, folder, "documents"), tokenizer_path(tokenizer_dir))
+    docs = table(spark, folder, "documents")
+    prepare_text(spark, ENCODE_BYTES)
+    pieces = pack_documents(docs, tokenizer_path(tokenizer_dir))
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
