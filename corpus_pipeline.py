@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.llm import exact, leaks, near, packing, toxicity
-from coursepulse.llm.common import prepare_text, table, tokenizer_path, written
+from coursepulse.llm.common import ENCODE_BYTES, prepare_text, table, tokenizer_path, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The pieces of the training sequences, with their ids."""
-    prepare_text(spark)
+    prepare_text(spark, ENCODE_BYTES)
     return packing.pack_documents(docs, tokenizer_path())
 
 
