@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from coursepulse.functions.html_forms import launch_form_fields as _form_fields
 from coursepulse.operators.scalars import max_time
 from coursepulse.operators.sinks import Store
-from coursepulse.plans import changes, history, media_use, rosters
+from coursepulse.plans import changes, gathering, history, media_use, rosters
 from coursepulse.plans import events as ev
 from coursepulse.plans import inventory as inv
 from coursepulse.plans import loads
@@ -175,6 +175,20 @@ def audit_page_chain(spark: SparkSession, folder: str, settings: Settings = DEFA
     return paging.audit_page_chain(_ctx(spark, folder, settings).accepted(("audit",)))
 
 
+def next_gathering_requests(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """All pages the next gathering run has to ask for. Page states and courses are
+    narrow and used several times, so they are worked out once."""
+    c = _ctx(spark, folder, settings)
+    states = paging.retry_backlog(c.t.api_pages).checkpoint(eager=True)
+    courses = c.courses().checkpoint(eager=True)
+    undated = inv.courses_needing_publish_date(courses, c.t.course_snapshot)
+    _, surveyed, tabs = c.placement_inputs()
+    meeting_tabs = pl.meeting_tabs(pl.kept_tabs(tabs, surveyed, c.t.tool_type), c.settings)
+    wanted = gathering.wanted_keys(states, courses, undated, surveyed, meeting_tabs, c.settings)
+    accepted = c.accepted(gathering.CONTINUED_RESOURCES)
+    return gathering.next_requests(states, wanted.checkpoint(eager=True), accepted)
+
+
 # --------------------------------------------------------------- inventory
 
 

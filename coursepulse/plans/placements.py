@@ -129,13 +129,17 @@ def unsupported_tool_tabs(tabs: DataFrame, tool_type: DataFrame) -> DataFrame:
     )
 
 
+def meeting_tabs(kept: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Kept tabs whose label, upper-cased, is the meeting tool's label, with the
+    ``request_key`` of their launch page and meetings."""
+    key = F.concat(F.col("course_id").cast("string"), F.lit(":"), F.col("tab_id"))
+    return kept.where(F.upper("label") == settings.meeting_label).withColumn("request_key", key)
+
+
 def zoom_meetings(accepted: DataFrame, placed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Meeting history of placements whose tab label, upper-cased, is the
-    meeting tool's label; ids from 0 by placement, page and position."""
-    zoom = placed.where(F.upper("label") == settings.meeting_label).select(
-        F.col("id").alias("lti_placement_id"),
-        F.concat(F.col("course_id").cast("string"), F.lit(":"), F.col("tab_id")).alias("request_key"),
-    )
+    """Meeting history of the meeting tool's placements; ids from 0 by placement,
+    page and position."""
+    zoom = meeting_tabs(placed, settings).select(F.col("id").alias("lti_placement_id"), "request_key")
     pages = resource_pages(accepted, "meetings").join(zoom, "request_key")
     items = explode_records(
         pages, schemas.MEETING_PAYLOAD, "result.list", keep=("lti_placement_id", "page_no")

@@ -16,7 +16,7 @@ JOBS = sorted(
 )
 # Reports over the fixed sample run, and those with a row for each table or request,
 # return their own rows even on empty tables.
-FIXED_ROWS = {"run_audit", "reset_loaded_tables", "load_marks", "stage_counts", "inventory_csv_export", "tool_type_changes"}
+FIXED_ROWS = {"next_gathering_requests", "run_audit", "reset_loaded_tables", "load_marks", "stage_counts", "inventory_csv_export", "tool_type_changes"}
 
 
 @pytest.fixture(scope="module")

@@ -11,7 +11,7 @@ from coursepulse import entrypoints as ep
 
 import sqlcheck
 
-MODULES = ["events_sql", "inventory_sql", "media_sql", "placements_sql", "runs_sql", "reports_sql", "rosters_sql", "media_use_sql", "changes_sql"]
+MODULES = ["events_sql", "inventory_sql", "media_sql", "placements_sql", "runs_sql", "reports_sql", "rosters_sql", "media_use_sql", "changes_sql", "gathering_sql"]
 
 
 def statements():
