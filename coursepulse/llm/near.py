@@ -247,18 +247,21 @@ def _pivot_links(large: DataFrame, sketches: DataFrame, least: float, block: int
     return _cells(own.unionByName(pivots), sketches).mapInArrow(run, "bucket long, a binary, b binary, tree boolean")
 
 
-def similar_links(nodes: DataFrame, docs: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
-    """Pairs (a, b) of ``nodes`` (signatures, one row for each node) with a similarity of
-    ``percent`` or more, all groups of similar nodes being connected.
+def similar_links(nodes: DataFrame, signed: DataFrame, docs: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
+    """Pairs (a, b) of ``nodes`` (one row for each node of ``signed``, the signatures)
+    with a similarity of ``percent`` or more, all groups of similar nodes being connected.
 
     In a bucket of more than ``block`` rows, most copies of one text are settled by a
     link to a pivot. Only the other rows are compared with the whole bucket.
     """
     least = percent / 100
     keys = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
-    sketches = nodes.select("node", "bands", "halved", "sketch", "sizes")
     crowded = written(keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
-    members = keys.join(crowded, "bucket")
+    members = written(keys.join(crowded, "bucket"), "bucket-rows")
+    # sketches are long, and most nodes share no bucket
+    sketches = signed.where("node is not null").select("node", "bands", "halved", "sketch", "sizes")
+    sketches = possible(sketches, ["node"], key_bits(members.select(slot("node").alias("slot"))))
+    sketches = written(sketches.dropDuplicates(["node"]), "sketches")
     whole = [F.lit(False).alias("settled"), F.lit(0).alias("i"), F.lit(0).alias("j")]
     cells = members.where(F.col("n") <= block).select("node", "band", "bucket", *whole)
     links = None
@@ -337,7 +340,7 @@ def _link_rows(found: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` with 100 * intersection >= percent * union on their full sets."""
     used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = written(nodes.select("node", "text_key", "doc_id").join(used, "node", "left_semi"), "pair-texts")
+    wanted = written(nodes.select("node", "best.text_key", "best.doc_id").join(used, "node", "left_semi"), "pair-texts")
     rows = docs.select(F.col("doc_id").alias("id"), F.xxhash64(clean_text()).alias("key"), clean_text().alias("text"))
     rows = possible(rows, ["key"], key_bits(wanted.select(slot("text_key").alias("slot"))))
     texts = rows.join(wanted, (F.col("key") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("doc_id")))
@@ -374,13 +377,10 @@ def near_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     signed = written(signatures(docs), "signatures")
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")
-    first = signed.where("node is not null").groupBy("node").agg(F.min(order).alias("best"))
-    chosen = first.select("node", "best.doc_id", "best.text_key")
-    same = ["node", "bands", "halved", "sketch", "sizes"]
-    nodes = signed.where("node is not null").select(*same).dropDuplicates(["node"]).join(chosen, "node")
+    nodes = signed.where("node is not null").groupBy("node").agg(F.min(order).alias("best"), F.first("bands").alias("bands"))
     nodes = written(nodes, "nodes")
-    label = components(similar_links(nodes, docs, percent))
-    grouped = written(first.join(label, "node", "left").select("node", "best", F.coalesce("label", "node").alias("label")), "labels")
+    label = components(similar_links(nodes, signed, docs, percent))
+    grouped = written(nodes.join(label, "node", "left").select("node", "best", F.coalesce("label", "node").alias("label")), "labels")
     least = grouped.groupBy("label").agg(F.min("best").alias("least"))
     found = grouped.join(least, "label").select("node", "least")
     rows = signed.select("doc_id", "n_shingles", "text_key", "node").join(found, "node", "left")

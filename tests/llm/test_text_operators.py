@@ -105,12 +105,13 @@ def variants():
 
 def near_groups(spark, rows, percent, block):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    nodes = common.written(near.signatures(docs), "test").dropDuplicates(["node"])
-    links = near.similar_links(nodes, docs, percent, block)
+    signed = common.written(near.signatures(docs), "test")
+    nodes = signed.dropDuplicates(["node"]).select("node", "bands", F.struct("doc_id", "text_key").alias("best"))
+    links = near.similar_links(nodes, signed, docs, percent, block)
     label = {bytes(r.node): bytes(r.label) for r in components(links).collect()}
     groups = collections.defaultdict(set)
     for r in nodes.collect():
-        groups[label.get(bytes(r.node), bytes(r.node))].add(r.doc_id)
+        groups[label.get(bytes(r.node), bytes(r.node))].add(r.best.doc_id)
     return nodes.count(), links.count(), {frozenset(g) for g in groups.values()}
 
 
