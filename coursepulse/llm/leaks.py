@@ -31,6 +31,13 @@ WINDOW = 64
 #: count if the one before or after is equal too.
 SHIFTS = (-2, -1, 1, 2)
 
+#: Words on both sides of a hit that a comparison may look at.
+AROUND = WINDOW + max(SHIFTS) + 1
+
+#: Places of a text that are searched together, so what is held at once doesn't grow
+#: with a text's length.
+PIECE = 1024
+
 #: An item has leaked if this share of its words, or of a window of them, stands in a text.
 MIN_OVERLAP = 0.5
 
@@ -43,8 +50,8 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[ \t-\r]+"), lambda w: w != "")
 
 
-def _seeds(rows: DataFrame, seeds: tuple[str, ...], at: str) -> DataFrame:
-    """A row for each seed at each place of ``words``: its hash ``seed`` and first word ``at``."""
+def _seeds(rows: DataFrame, seeds: tuple[str, ...], at: str, places: str = "sequence(0, size(words) - 1)") -> DataFrame:
+    """A row for each seed at each of the ``places`` in ``words``: its hash ``seed`` and first word ``at``."""
     hashes = [
         F.when(
             F.size("words") >= F.col(at) + len(seed),
@@ -52,22 +59,52 @@ def _seeds(rows: DataFrame, seeds: tuple[str, ...], at: str) -> DataFrame:
         )
         for seed in seeds
     ]
-    places = rows.where(F.size("words") > 0).withColumn(at, F.explode(F.expr("sequence(0, size(words) - 1)")))
+    places = rows.where(F.size("words") > 0).withColumn(at, F.explode(F.expr(places)))
     return places.withColumn("seed", F.explode(F.array(*hashes)))
 
 
+def _pieces(texts: DataFrame, around: int) -> DataFrame:
+    """Cuts ``words`` into pieces. Each stands for ``PIECE`` places of the text, from
+    ``first`` to ``last`` in its own words, and has ``around`` more words on both sides."""
+    begin = lambda k: F.greatest(k * PIECE - around, F.lit(0))
+    piece = lambda k: F.struct(
+        F.slice("words", begin(k) + 1, F.lit(PIECE + 2 * around)).alias("words"),
+        (k * PIECE - begin(k)).alias("first"),
+        (F.least((k + 1) * PIECE, F.size("words")) - 1 - begin(k)).alias("last"),
+    )
+    numbers = F.expr(f"sequence(0, int((size(words) - 1) div {PIECE}))")
+    return texts.select("doc_id", "text_key", F.explode(F.transform(numbers, piece)).alias("piece")).select("doc_id", "text_key", "piece.*")
+
+
+def _near_hit(hits: DataFrame) -> DataFrame:
+    """``hits`` (item_at, doc_at) with only those words of ``words`` and ``item`` that are
+    compared, and one more on both sides: places from ``low`` to ``high`` of ``item``."""
+    low = F.greatest(F.lit(0), F.least(F.col("item_at") - WINDOW // 2, F.size("item") - WINDOW))
+    begin, doc_begin = F.greatest(low - 1, F.lit(0)), F.greatest(F.col("doc_at") - AROUND, F.lit(0))
+    return hits.select(
+        "doc_id",
+        "text_key",
+        "item_id",
+        F.size("item").alias("item_words"),
+        F.slice("item", begin + 1, F.lit(WINDOW + 2)).alias("item"),
+        F.slice("words", doc_begin + 1, F.lit(2 * AROUND + 1)).alias("words"),
+        (F.col("item_at") - begin).alias("item_at"),
+        (F.col("doc_at") - doc_begin).alias("doc_at"),
+        (low - begin).alias("low"),
+        (F.least(low + WINDOW, F.size("item")) - 1 - begin).alias("high"),
+    )
+
+
 def _equal_words() -> Column:
-    """How many words of ``item`` stand in ``words`` around a hit (item_at, doc_at)."""
+    """How many words of ``item`` from ``low`` to ``high`` stand in ``words`` around a hit."""
     word = lambda i, shift=0: f"get(words, doc_at - item_at + {i} + {shift}) <=> get(item, {i})"
     inside = lambda i: f"{i} between 0 and size(item) - 1"
     moved = " or ".join(
         f"({word('i', d)} and (({inside('i - 1')} and {word('i - 1', d)}) or ({inside('i + 1')} and {word('i + 1', d)})))"
         for d in SHIFTS
     )
-    moved = f"(size(item) >= {MIN_WORDS} and ({moved}))"
-    first = f"greatest(0, least(item_at - {WINDOW // 2}, size(item) - {WINDOW}))"
-    places = f"sequence({first}, least({first} + {WINDOW}, size(item)) - 1)"
-    return F.expr(f"size(filter({places}, i -> {word('i')} or {moved}))")
+    moved = f"(item_words >= {MIN_WORDS} and ({moved}))"
+    return F.expr(f"size(filter(sequence(low, high), i -> {word('i')} or {moved}))")
 
 
 def leaked_items(
@@ -93,6 +130,7 @@ def leaked_items(
     tiny = sorted(r[0] for r in items.select(F.size("words")).where(F.size("words").between(1, least - 1)).distinct().collect())
     whole = tuple("1" * n for n in tiny)
     texts = docs.select("doc_id", F.xxhash64(clean_text()).alias("text_key"), F.split(F.lower(clean_text()), r"[ \t-\r]+").alias("words"))
+    texts = _pieces(texts, max(AROUND, *map(len, seeds)))
     found = None
     for block in range(blocks):
         own = items.where(F.pmod("hash", F.lit(blocks)) == block)
@@ -101,8 +139,8 @@ def leaked_items(
             probes = probes.unionByName(_seeds(own.where(F.size("words") == len(seed)), (seed,), "item_at"))
         probes = probes.select("seed", "item_id", "item_at", "hash")
         wordings = own.select("hash", F.col("words").alias("item")).dropDuplicates(["hash"])
-        hits = _seeds(texts, seeds + whole, "doc_at").join(F.broadcast(probes), "seed").join(F.broadcast(wordings), "hash")
-        part = hits.select("doc_id", "text_key", "item_id", F.size("item").alias("item_words"), _equal_words().alias("equal_words"))
+        hits = _seeds(texts, seeds + whole, "doc_at", "sequence(first, last)").join(F.broadcast(probes), "seed").join(F.broadcast(wordings), "hash")
+        part = _near_hit(hits).select("doc_id", "text_key", "item_id", "item_words", _equal_words().alias("equal_words"))
         found = part if found is None else found.unionByName(part)
     best = found.groupBy("doc_id", "text_key", "item_id").agg(F.max("item_words").alias("item_words"), F.max("equal_words").alias("equal_words"))
     best = best.withColumn("overlap", F.col("equal_words") / F.least("item_words", F.lit(WINDOW)))

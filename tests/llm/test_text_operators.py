@@ -333,6 +333,15 @@ def test_leaks_of_parts_and_short_items(spark):
     assert sorted(r.doc_id for r in leaks.without_leaks(docs, benchmark, least_words=4).collect()) == [4, 5, 6]
 
 
+def test_leaks_in_texts_much_longer_than_items(spark):
+    item = words(77, 30)
+    across = [*words(3, leaks.PIECE - 15), *item, *words(4, 40)]  # quoted where two pieces meet
+    rows = [(1, " ".join(item * 1500)), (2, " ".join(across)), (3, " ".join(words(5, 5000)))]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = leaks.leaked_items(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.equal_words) for r in found) == [(1, 7, 30), (2, 7, 30)]
+
+
 # 350 toxic texts are few to learn from; always answering "ordinary" would be right in 88 of 100 cases.
 @pytest.mark.parametrize(
     "job, label, least", [(toxicity.toxicity_scores, "toxic", 0.93), (quality.quality_scores, "quality", 0.97)]
