@@ -6,9 +6,11 @@ bucket. There, odd sketches tell how similar two sets are: each of a set's small
 hashes flips a bit of a bitmap, so the bits that differ between two bitmaps count
 the hashes that only one set has. Pairs well above the threshold are reported only
 where they join groups not yet linked, so a bucket of copies gives a tree of links
-and not all pairs; pairs near the threshold all go on. Every reported pair is then
-compared on its full sets. If that rejects a pair which joined two groups, its bucket
-is compared again without it, until every link that holds a group together is true.
+and not all pairs. Of pairs near the threshold, a bucket with many first reports the
+closest one of each row. Every reported pair is then compared on its full sets. Where
+that rejects a pair which joined two groups, or pairs near the threshold were left, the
+bucket is compared again, with all pairs between rows not truly linked by then, until
+every link that holds a group together is true.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ BITS, SAMPLE = 2048, 1024
 #: after their rows have been linked to a few of them, the pivots.
 BLOCK = 4096
 PIVOTS = 8
+#: Pairs near the threshold that a bucket reports at once, for each of its rows.
+CLOSE = 4
 #: Pairs go on from so many times the estimate's error below the threshold.
 MARGIN = 1.5
 
@@ -115,8 +119,9 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 class Bucket:
-    """Candidates of one bucket, one row each: nodes, band keys, sketches, and whether
-    a row is ``settled``, which means linked with all other settled ones already."""
+    """Candidates of one bucket, one row each: nodes, band keys, sketches, the ``group`` of
+    rows known to be linked, and whether a row is ``settled``, which means linked with
+    all other settled ones already."""
 
     def __init__(self, rows: pa.Table):
         n, whole = len(rows), rows.combine_chunks()
@@ -125,6 +130,8 @@ class Bucket:
         self.bands, self.sizes, self.halved = numbers("bands"), numbers("sizes"), whole["halved"].to_numpy()
         self.maps = np.frombuffer(b"".join(whole["sketch"].to_pylist()), np.uint64).reshape(n, 2, -1)
         self.settled = whole["settled"].to_numpy()
+        self.group = whole["label"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+        self.group[np.isin(self.group, self.group[self.settled])] = n
         self.unlike = whole["unlike"].to_pylist()
 
     def similar(self, i: int, rows: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -150,28 +157,37 @@ class Bucket:
             found = np.where([self.nodes[j] in known for j in rows], -np.inf, found)
         return found, off
 
-    def links(self, least: float) -> Iterator[tuple]:
-        """Pairs to confirm, and whether each joins two groups because it is surely
-        similar. Rows already in one group aren't compared any more."""
-        group, close = np.arange(len(self.nodes)), []
+    def links(self, least: float, every: bool) -> Iterator[tuple]:
+        """Pairs to confirm; whether each joins two groups because it is surely similar;
+        and whether pairs near the threshold are left, of which there are none with
+        ``every``. Rows already in one group aren't compared any more. Where an estimate
+        of a row was wrong, none of its pairs counts as sure."""
+        group, close = self.group.copy(), []
+        doubted = np.array([bool(u) for u in self.unlike])
         small = np.min_scalar_type(len(group))  # there may be very many close pairs
-        group[self.settled] = len(group)
         for i in range(len(group) - 1):
             rows = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
             if not len(rows):
                 continue
             found, off = self.compared(i, rows, least)
-            for j in rows[found >= least + off]:
+            sure = (found >= least + off) & ~doubted[rows] & ~doubted[i]
+            for j in rows[sure]:
                 if group[i] != group[j]:
                     group[group == group[j]] = group[i]
-                    yield self.nodes[i], self.nodes[j], True
-            close.append((i, rows[(found >= least - MARGIN * off) & (found < least + off)].astype(small)))
-        for i, others in close:
-            others = others[group[others] != group[i]]
-            # a pair that shares an earlier band was looked at there
+                    yield self.nodes[i], self.nodes[j], True, False
+            near = (found >= least - MARGIN * off) & ~sure
+            close.append((i, rows[near].astype(small), found[near].astype(np.float16)))
+        apart = []
+        for i, others, found in close:
+            # a pair that shares an earlier band is looked at there
             earlier = (self.bands[others, : self.band] == self.bands[i, : self.band]).any(axis=1)
-            for j in others[~earlier]:
-                yield self.nodes[i], self.nodes[j], False
+            open_ = (group[others] != group[i]) & ~earlier
+            if open_.any():
+                apart.append((i, others[open_], found[open_]))
+        left = not every and sum(len(others) for _, others, _ in apart) > CLOSE * len(group)
+        for i, others, found in apart:
+            for j in others[[found.argmax()]] if left else others:
+                yield self.nodes[i], self.nodes[j], False, left
 
     def attached(self, least: float) -> tuple[list[tuple], list[tuple]]:
         """With the pivots as the first, settled rows: the links that hold their largest
@@ -198,10 +214,10 @@ CELL = ["bucket", "i", "j"]
 def _cells(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """The rows of each cell (``CELL``) side by side in one partition, settled ones first."""
     if "unlike" not in members.columns:
-        members = members.withColumn("unlike", F.lit(None).cast("array<binary>"))
+        members = members.withColumn("unlike", F.lit(None).cast("array<binary>")).withColumn("label", F.col("node"))
     used = possible(sketches, ["node"], key_bits(members.select(slot("node").alias("slot"))))
     rows = members.join(used, "node").repartition(*CELL).sortWithinPartitions(*CELL, F.desc("settled"), "node")
-    return rows.select(*CELL, "band", "node", "settled", "bands", "halved", "sketch", "sizes", "unlike")
+    return rows.select(*CELL, "band", "node", "settled", "bands", "halved", "sketch", "sizes", "unlike", "label")
 
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Bucket]]:
@@ -274,29 +290,34 @@ def similar_links(nodes: DataFrame, signed: DataFrame, docs: DataFrame, percent:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple] = []
         for cell, rows in _buckets(batches):
-            for link in rows.links(least):
+            for link in rows.links(least, every):
                 found.append((*map(int, cell), *link))
                 if len(found) == 10_000:
                     yield _link_rows(found, LINK)
                     found = []
         yield _link_rows(found, LINK)
 
-    refuted = None
+    refuted, seen, every = None, None, False
     while True:
-        tried = _cells(cells, sketches).mapInArrow(run, "bucket long, i int, j int, a binary, b binary, joins boolean")
+        tried = _cells(cells, sketches).mapInArrow(run, "bucket long, i int, j int, a binary, b binary, joins boolean, left boolean")
         tried = written(tried, "pairs")
-        true = written(confirmed(_pairs(tried), nodes, docs, percent), "true-pairs")
+        new = _pairs(tried) if seen is None else _pairs(tried).join(seen, ["a", "b"], "left_anti")
+        true = written(confirmed(new, nodes, docs, percent), "true-pairs")
         links = true if links is None else links.unionByName(true)
-        both = true.unionByName(true.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         wrong = written(tried.where("joins").join(both, ["a", "b"], "left_anti").select(*CELL, "a", "b"), "refuted-pairs")
-        if wrong.isEmpty():
+        unfinished = wrong.select(*CELL).unionByName(tried.where("left").select(*CELL))
+        if unfinished.isEmpty():
             return links.distinct()
         refuted = wrong if refuted is None else refuted.unionByName(wrong)
+        seen = _pairs(tried) if seen is None else seen.unionByName(_pairs(tried))
         unlike = refuted.select(F.col("a").alias("node"), F.col("b").alias("other"))
         unlike = unlike.unionByName(unlike.select(F.col("other").alias("node"), F.col("node").alias("other")))
         unlike = unlike.groupBy("node").agg(F.collect_set("other").alias("unlike"))
-        again = cells.select(*CELL, "node", "band", "settled").join(wrong.select(*CELL).distinct(), CELL, "left_semi")
-        cells = written(again.join(unlike, "node", "left"), "cells")
+        if not every:
+            cells = cells.join(components(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
+        again = cells.select(*CELL, "node", "band", "settled", "label").join(unfinished.distinct(), CELL, "left_semi")
+        cells, every = written(again.join(unlike, "node", "left"), "cells"), True
 
 
 def _pairs(links: DataFrame) -> DataFrame:
@@ -328,7 +349,7 @@ def _open_cells(large: DataFrame, settled: DataFrame, block: int) -> DataFrame:
     return rows.select("node", "band", "bucket", "settled", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
 
-LINK = pa.schema([("bucket", pa.int64()), ("i", pa.int32()), ("j", pa.int32()), ("a", pa.binary()), ("b", pa.binary()), ("joins", pa.bool_())])
+LINK = pa.schema([("bucket", pa.int64()), ("i", pa.int32()), ("j", pa.int32()), ("a", pa.binary()), ("b", pa.binary()), ("joins", pa.bool_()), ("left", pa.bool_())])
 PIVOT_LINK = pa.schema([("bucket", pa.int64()), ("a", pa.binary()), ("b", pa.binary()), ("tree", pa.bool_())])
 
 

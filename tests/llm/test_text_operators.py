@@ -129,6 +129,26 @@ def test_large_buckets_are_compared_in_blocks(spark):
     assert len(groups) == len(expected_groups(rows, 80))
 
 
+def test_many_pairs_near_the_threshold_are_not_all_confirmed(spark, monkeypatch):
+    base, rows, tried = words(9, 150), [], []
+    for i in range(233):
+        changed = list(base)
+        # changes at different places leave a similarity of 0.87, and of 0.81 to the last three texts
+        for k in [5 + 6 * (i % 20)] if i < 230 else [126, 135]:
+            changed[k] = f"new{i}"
+        rows.append((i, " ".join(changed)))
+    confirmed = near.confirmed
+
+    def counted(pairs, *others):
+        tried.append(pairs.count())
+        return confirmed(pairs, *others)
+
+    monkeypatch.setattr(near, "confirmed", counted)
+    nodes, _, groups = near_groups(spark, rows, 86, near.BLOCK)
+    assert groups == expected_groups(rows, 86) and len(groups) == 2
+    assert len(tried) > 1 and sum(tried) < near.BANDS * nodes  # over 15,000 pairs are near the threshold
+
+
 @pytest.mark.parametrize("block", [8, near.BLOCK])
 def test_wrong_estimates_lose_no_links(spark, monkeypatch, block):
     similar = near.Bucket.similar
