@@ -23,6 +23,22 @@ _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: The end of a line, where a space is put in so that texts are cut there too.
 _LINE_END = f"([^{_SPACES}])\n"
 
+#: Words given to the tokenizer at once. Each result takes far more memory than its ids.
+_ENCODE_WORDS = 2048
+
+
+def _pieces(texts: pa.Array) -> pa.Array:
+    """Each text's words. Only texts with a space beside other white space are split
+    one by one, as Python's strings take much memory."""
+    runs = pc.match_substring_regex(texts, _SPACE_RUN)
+    plain = texts.filter(pc.invert(runs))
+    pieces = pc.split_pattern(pc.replace_substring_regex(plain, _LINE_END, "\\1 \n"), " ")
+    if len(plain) == len(texts):
+        return pieces
+    split = pa.array([_LONE_SPACE.split(t) for t in texts.filter(runs).to_pylist()], pieces.type)
+    order = np.argsort(runs.to_numpy(zero_copy_only=False), kind="stable")
+    return pa.concat_arrays([pieces, split]).take(pa.array(np.argsort(order)))
+
 
 class WordEncoder:
     """Holds a tokenizer and the ids of up to ``memo`` words of at most 64 characters."""
@@ -39,8 +55,11 @@ class WordEncoder:
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as native unsigned 32-bit integers."""
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
+        found: list[bytes] = []
+        for i in range(0, len(texts), _ENCODE_WORDS):
+            part = self._tokenizer.encode_batch_fast(texts[i : i + _ENCODE_WORDS], add_special_tokens=False)
+            found.extend(array("I", x.ids).tobytes() for x in part)
+        return found
 
     def _words(self, words: list[str]) -> list[bytes]:
         """Ids of each word with a space before it, unless it begins with a line feed."""
@@ -64,11 +83,9 @@ class WordEncoder:
         than texts). A null text has no ids."""
         if not len(texts):
             return np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        pa.default_memory_pool().release_unused()  # of the last batch; a worker lives long
         texts = pc.fill_null(texts, "")
-        if pc.any(pc.match_substring_regex(texts, _SPACE_RUN)).as_py():
-            pieces = pa.array([_LONE_SPACE.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
-        else:
-            pieces = pc.split_pattern(pc.replace_substring_regex(texts, _LINE_END, "\\1 \n"), " ")
+        pieces = _pieces(texts)
         bounds = pieces.offsets.to_numpy().astype(np.int64)
         words = pieces.values[bounds[0] : bounds[-1]]
         bounds = bounds - bounds[0]

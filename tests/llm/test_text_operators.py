@@ -205,6 +205,21 @@ def test_word_encoder_equals_the_tokenizer(texts):
         assert found[bounds[i] : bounds[i + 1]].tolist() == tokenizer().encode(text or "", add_special_tokens=False).ids
 
 
+def test_word_encoder_holds_few_results_at_once():
+    encoder, sizes = WordEncoder(common.tokenizer_path()), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return tokenizer().encode_batch_fast(texts, **options)
+
+    encoder._tokenizer = Counted()
+    text = " ".join(f"word{i}" for i in range(10_000))
+    found, _ = encoder.encode(pa.array([text]))
+    assert found.tolist() == tokenizer().encode(text, add_special_tokens=False).ids
+    assert sum(sizes) >= 10_000 and max(sizes) <= 2048
+
+
 def test_packing_places_every_token_once(docs, empty):
     pieces = packing.pack_documents(docs, common.tokenizer_path(), limits=packing.Limits(64, 4, 64)).collect()
     texts = collections.defaultdict(list)
