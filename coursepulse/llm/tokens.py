@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,43 +40,60 @@ def _pieces(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([pieces, split]).take(pa.array(np.argsort(order)))
 
 
+def _binaries(lists: list[list[int]]) -> pa.LargeBinaryArray:
+    """Each list as native unsigned 32-bit integers."""
+    ends = np.cumsum([0, *map(len, lists)], dtype=np.int64)
+    data = np.fromiter(chain.from_iterable(lists), np.uint32, int(ends[-1]))
+    return pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends * 4), pa.py_buffer(data)])
+
+
 class WordEncoder:
-    """Holds a tokenizer and the ids of up to ``memo`` words of at most 64 characters."""
+    """Holds a tokenizer and the ids of up to ``memo`` words of at most 64 characters,
+    or of the last batch's words if these are more.
+
+    They are Arrow arrays, which hold far more words in the same memory than Python
+    objects do, so fewer words are encoded again."""
 
-    def __init__(self, path: str, memo: int = 200_000):
+    def __init__(self, path: str, memo: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._memo: dict[str, bytes] = {}
+        self._known, self._known_ids = pa.array([], pa.large_string()), _binaries([])
         self._limit = memo
-        self._ends = dict(zip(".,", self._encoded([".", ","])))
+        self._ends = pa.concat_arrays([_binaries([[]]), self._encoded([".", ","])])
 
-    def _encoded(self, texts: list[str]) -> list[bytes]:
+    def _encoded(self, texts: list[str]) -> pa.LargeBinaryArray:
         """Ids of each text, as native unsigned 32-bit integers."""
-        found: list[bytes] = []
+        found = [_binaries([])]
         for i in range(0, len(texts), _ENCODE_WORDS):
             part = self._tokenizer.encode_batch_fast(texts[i : i + _ENCODE_WORDS], add_special_tokens=False)
-            found.extend(array("I", x.ids).tobytes() for x in part)
-        return found
+            found.append(_binaries([x.ids for x in part]))
+        return pa.concat_arrays(found)
 
-    def _words(self, words: list[str]) -> list[bytes]:
+    def _words(self, words: pa.Array) -> pa.LargeBinaryArray:
         """Ids of each word with a space before it, unless it begins with a line feed."""
-        memo, ends = self._memo, self._ends
-        found = list(map(memo.get, words))
-        missing = [i for i, ids in enumerate(found) if ids is None]
+        words = words.cast(pa.large_string())
         # A full stop or comma after a letter or digit is a token of its own.
-        stems = [w[:-1] if w[-1:] in ends and w[-2:-1].isalnum() else w for w in map(words.__getitem__, missing)]
-        new = list({w for w in stems if w not in memo})
-        fresh = dict(zip(new, self._encoded([w if w[:1] == "\n" else " " + w for w in new])))
-        for i, stem in zip(missing, stems):
-            ids = fresh.get(stem) or memo.get(stem, b"")
-            found[i] = ids if len(stem) == len(words[i]) else ids + ends[words[i][-1]]
-        if len(memo) + len(fresh) > self._limit:
-            memo.clear()
-        memo.update((w, ids) for w, ids in fresh.items() if len(w) <= 64)
-        return found
+        ended = pc.match_substring_regex(words, r"[\pL\pN][.,]$")
+        coded = pc.if_else(ended, pc.ascii_rtrim(words, ".,"), words).dictionary_encode()
+        stems = coded.dictionary
+        places = pc.index_in(stems, value_set=self._known)
+        unknown = places.is_null()
+        new = stems.filter(unknown)
+        strings = new.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
+        fresh = self._encoded([w if w[:1] == "\n" else " " + w for w in strings])
+        places = pc.replace_with_mask(places, unknown, pa.array(len(self._known) + np.arange(len(new)), pa.int32()))
+        ids = pa.concat_arrays([self._known_ids, fresh]).take(places)
+        if len(self._known) + len(new) > self._limit:
+            self._known, self._known_ids = self._known[:0], self._known_ids[:0]
+            new, fresh = stems, ids
+        short = pc.less_equal(pc.utf8_length(new), 64)
+        self._known = pa.concat_arrays([self._known, new.filter(short)])
+        self._known_ids = pa.concat_arrays([self._known_ids, fresh.filter(short)])
+        end = pc.if_else(ended, pc.if_else(pc.ends_with(words, "."), 1, 2), 0)
+        return pc.binary_join_element_wise(ids.take(coded.indices), self._ends.take(end), self._ends[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and where each text's ids begin (one more entry
@@ -93,7 +110,7 @@ class WordEncoder:
         codes = coded.indices.to_numpy().copy()
         first = words.take(pa.array(bounds[:-1])).to_pylist()  # without a space before them
         codes[bounds[:-1]] = len(coded.dictionary) + np.arange(len(first))
-        parts = pa.array(self._words(coded.dictionary.to_pylist()) + self._encoded(first), pa.large_binary())
+        parts = pa.concat_arrays([self._words(coded.dictionary), self._encoded(first)])
         placed = parts.take(pa.array(codes))
         _, ends, data = placed.buffers()
         ids = np.frombuffer(data, np.uint32) if data and data.size else np.zeros(0, np.uint32)

@@ -220,6 +220,17 @@ def test_word_encoder_holds_few_results_at_once():
     assert sum(sizes) >= 10_000 and max(sizes) <= 2048
 
 
+def test_word_encoder_remembers_the_last_words_when_full():
+    encoder, encoded = WordEncoder(common.tokenizer_path(), memo=150), []
+    encode = encoder._encoded
+    encoder._encoded = lambda texts: encoded.extend(texts) or encode(texts)
+    often, new = ([f"{kind}{i}" for i in range(100)] for kind in ("often", "new"))
+    for text in (often, often + new, often):
+        encoded.clear()
+        encoder.encode(pa.array([" ".join(["first", *text])]))
+    assert encoded == ["first"]
+
+
 def test_packing_places_every_token_once(docs, empty):
     pieces = packing.pack_documents(docs, common.tokenizer_path(), limits=packing.Limits(64, 4, 64)).collect()
     texts = collections.defaultdict(list)
